@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import classify as c
 from shoplens.operators import facts
+from shoplens.plans.facts import SALES_FACT_CTE, VENDOR_LINES_CTE
 from shoplens.sources.tables import RetailTables
 
 
@@ -94,3 +95,123 @@ def inventory_abc(spark: SparkSession, root: str) -> DataFrame:
     per = c.item_values(layers, "product_id", "remaining_value")
     return c.running_share(per, "value", ["product_id"]).select(
         "product_id", "value", "cumulative_percentage", "abc_class")
+
+
+
+# --- reference SQL (DuckDB dialect) ---
+
+
+def _abc_ctes(name: str, source: str, value: str, order: str, partition: str = "") -> str:
+    """CTEs defining ``name``: ``source`` rows with running share and ABC class."""
+    over = f"PARTITION BY {partition}" if partition else ""
+    return f"""
+{name}_r AS (
+  SELECT *, SUM({value}) OVER ({over} ORDER BY {value} DESC NULLS LAST, {order}
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _cum,
+         SUM({value}) OVER ({over}) AS _total,
+         ROW_NUMBER() OVER ({over} ORDER BY {value} DESC NULLS LAST, {order}) AS _rank
+  FROM {source}),
+{name} AS (
+  SELECT *, CASE WHEN {value} IS NULL THEN NULL ELSE CAST(_cum AS DECIMAL(28,4)) END AS cumulative_value,
+    CASE WHEN {value} IS NULL OR _total = 0 THEN NULL
+         ELSE CAST(_cum AS DOUBLE) * 100.0 / CAST(_total AS DOUBLE) END AS cumulative_percentage,
+    CASE WHEN {value} IS NULL OR _total = 0 THEN 'C'
+         WHEN (_total > 0 AND _cum * 100 <= _total * 80) OR (_total < 0 AND _cum * 100 >= _total * 80) THEN 'A'
+         WHEN (_total > 0 AND _cum * 100 <= _total * 95) OR (_total < 0 AND _cum * 100 >= _total * 95) THEN 'B'
+         ELSE 'C' END AS abc_class
+  FROM {name}_r)"""
+
+
+def _xyz_ctes(grain: str, keys: str = "product_id") -> str:
+    """CTE ``xyz`` over ``fact``: per-period totals, mean, deviation, CV and class."""
+    return f"""
+periods AS (SELECT {keys}, date_trunc('{grain}', date_order) AS period,
+                   COALESCE(SUM(price_subtotal), 0) AS total FROM fact GROUP BY ALL),
+stats AS (SELECT {keys}, AVG(CAST(total AS DOUBLE)) AS mean, STDDEV_SAMP(CAST(total AS DOUBLE)) AS std
+          FROM periods GROUP BY ALL),
+xyz_cv AS (
+  SELECT *, CASE WHEN std IS NULL OR mean = 0 OR NOT isfinite(std / mean) THEN 2.0 ELSE std / mean END AS cv
+  FROM stats),
+xyz AS (
+  SELECT *, CASE WHEN round(cv, 9) <= 0.5 THEN 'X' WHEN round(cv, 9) <= 1.0 THEN 'Y' ELSE 'Z' END AS xyz_class
+  FROM xyz_cv)"""
+
+
+ITEMS_CTE = f"""{SALES_FACT_CTE},
+items AS (SELECT product_id, CAST(SUM(price_subtotal) AS DECIMAL(28,4)) AS value FROM fact GROUP BY 1),
+{_abc_ctes("abc", "items", "value", "product_id")}"""
+
+ABC_CLASSIFY_SQL = f"""WITH {_abc_ctes("abc", "pos_order", "amount_total", "id")}
+SELECT id, amount_total, cumulative_value, cumulative_percentage, abc_class FROM abc"""
+
+ABC_BY_ITEM_SQL = f"""WITH {ITEMS_CTE}
+SELECT product_id, value, cumulative_value, cumulative_percentage, abc_class FROM abc"""
+
+ABC_SUMMARY_SQL = f"""WITH {ITEMS_CTE},
+k AS (SELECT * FROM (VALUES ('A'), ('B'), ('C')) v(class)),
+g AS (SELECT k.class, COUNT(abc.product_id) AS n, CAST(COALESCE(SUM(abc.value), 0) AS DECIMAL(28,4)) AS v
+      FROM k LEFT JOIN abc ON abc.abc_class = k.class GROUP BY k.class)
+SELECT class, n AS count,
+       COALESCE(round_even(100.0 * n / NULLIF(SUM(n) OVER (), 0), 1), 0.0) AS count_percentage,
+       v AS value,
+       COALESCE(round_even(100.0 * CAST(v AS DOUBLE) / NULLIF(CAST(SUM(v) OVER () AS DOUBLE), 0), 1), 0.0)
+         AS value_percentage
+FROM g"""
+
+XYZ_CLASSIFY_SQL = f"""WITH {SALES_FACT_CTE},{_xyz_ctes("month")}
+SELECT product_id, mean, std, cv, xyz_class FROM xyz"""
+
+XYZ_BY_QUARTER_SQL = f"""WITH {SALES_FACT_CTE},{_xyz_ctes("quarter")}
+SELECT product_id, mean, std, cv, xyz_class FROM xyz"""
+
+XYZ_SUMMARY_SQL = f"""WITH {SALES_FACT_CTE},{_xyz_ctes("month")},
+k AS (SELECT * FROM (VALUES ('X'), ('Y'), ('Z')) v(class)),
+g AS (SELECT k.class, COUNT(xyz.product_id) AS n, AVG(xyz.cv) AS avg_cv
+      FROM k LEFT JOIN xyz ON xyz.xyz_class = k.class GROUP BY k.class)
+SELECT class, n AS count,
+       COALESCE(round_even(100.0 * n / NULLIF(SUM(n) OVER (), 0), 1), 0.0) AS count_percentage,
+       COALESCE(round_even(avg_cv, 2), 0.0) AS avg_cv
+FROM g"""
+
+ITEM_CLASSES_CTE = f"""{ITEMS_CTE},{_xyz_ctes("month")},
+both_classes AS (
+  SELECT abc.product_id, abc.abc_class, xyz.xyz_class, abc.abc_class || xyz.xyz_class AS abc_xyz_class
+  FROM abc JOIN xyz ON xyz.product_id = abc.product_id)"""
+
+ABC_XYZ_CLASSIFY_SQL = f"WITH {ITEM_CLASSES_CTE} SELECT * FROM both_classes"
+
+ABC_XYZ_MATRIX_SQL = f"""WITH {ITEM_CLASSES_CTE},
+k AS (SELECT * FROM (VALUES ('A'), ('B'), ('C')) v(abc_class))
+SELECT k.abc_class,
+       COUNT(*) FILTER (WHERE b.xyz_class = 'X') AS x,
+       COUNT(*) FILTER (WHERE b.xyz_class = 'Y') AS y,
+       COUNT(*) FILTER (WHERE b.xyz_class = 'Z') AS z
+FROM k LEFT JOIN both_classes b ON b.abc_class = k.abc_class GROUP BY k.abc_class"""
+
+ABC_XYZ_CLASSIFY_ROWS_SQL = f"""WITH {SALES_FACT_CTE},
+{_abc_ctes("abc_rows", "fact", "price_subtotal", "product_id, line_id")},
+{_xyz_ctes("month")}
+SELECT r.line_id, r.product_id, r.abc_class, xyz.xyz_class, r.abc_class || xyz.xyz_class AS abc_xyz_class
+FROM abc_rows r JOIN xyz ON xyz.product_id = r.product_id"""
+
+PARETO_CURVE_SQL = f"""WITH {ITEMS_CTE}
+SELECT CAST(_rank AS BIGINT) AS rank, product_id, value, cumulative_percentage, abc_class AS zone FROM abc"""
+
+ABC_XYZ_BY_WAREHOUSE_SQL = f"""WITH {SALES_FACT_CTE},
+wh_items AS (SELECT warehouse_id, product_id, CAST(SUM(price_subtotal) AS DECIMAL(28,4)) AS value
+             FROM fact GROUP BY 1, 2),
+{_abc_ctes("abc", "wh_items", "value", "product_id", partition="warehouse_id")},
+{_xyz_ctes("month", keys="warehouse_id, product_id")}
+SELECT abc.warehouse_id, abc.product_id, abc.abc_class, xyz.xyz_class, abc.abc_class || xyz.xyz_class AS abc_xyz_class
+FROM abc JOIN xyz ON xyz.warehouse_id = abc.warehouse_id AND xyz.product_id = abc.product_id"""
+
+VENDOR_ABC_SQL = f"""WITH {VENDOR_LINES_CTE},
+per AS (SELECT vendor_id, vendor, CAST(SUM(price_subtotal) AS DECIMAL(28,4)) AS value FROM vlines GROUP BY 1, 2),
+{_abc_ctes("abc", "per", "value", "vendor_id")}
+SELECT vendor_id, vendor, value, cumulative_percentage, abc_class FROM abc"""
+
+INVENTORY_ABC_SQL = f"""WITH per AS (
+  SELECT product_id, CAST(SUM(remaining_value) AS DECIMAL(28,4)) AS value
+  FROM stock_valuation_layer GROUP BY 1),
+{_abc_ctes("abc", "per", "value", "product_id")}
+SELECT product_id, value, cumulative_percentage, abc_class FROM abc"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.functions.expressions import ci_equals, in_years
 from shoplens.operators import facts
 from shoplens.operators import filters as f
+from shoplens.plans.facts import FACT_COLUMNS_SQL, SALES_FACT_CTE
 from shoplens.sources.tables import RetailTables
 
 
@@ -66,3 +67,48 @@ def dedupe_columns(spark: SparkSession, root: str) -> DataFrame:
     return f.dedupe_columns(joined.select(*[t.pos_order[c] for c in t.pos_order.columns],
                                           *[t.pos_payment[c] for c in t.pos_payment.columns]))
 
+
+
+# --- reference SQL (DuckDB dialect) ---
+
+FILTER_CI_EQUALS_SQL = "SELECT * FROM pos_payment WHERE lower(card_type) = lower('visa')"
+
+FILTER_CI_LIKE_SQL = "SELECT * FROM pos_order_line WHERE contains(lower(full_product_name), lower('lamp'))"
+
+FILTER_PERIOD_SQL = """
+SELECT * FROM pos_order
+WHERE date_order >= TIMESTAMP '2022-01-01 00:00:00' AND date_order < TIMESTAMP '2023-01-01 00:00:00'"""
+
+FILTER_ENTITIES_SQL = f"""
+WITH {SALES_FACT_CTE}
+SELECT {FACT_COLUMNS_SQL} FROM fact
+WHERE lower(warehouse) IN (lower('north depot'), lower('RIVERSIDE'))
+  AND lower(category) IN (lower('lighting'), lower('Fans'))
+  AND date_order >= TIMESTAMP '2023-01-01 00:00:00' AND date_order < TIMESTAMP '2024-01-01 00:00:00'"""
+
+RELAX_FILTERS_SQL = f"""
+WITH {SALES_FACT_CTE},
+strict AS (
+  SELECT line_id FROM fact
+  WHERE lower(category) = lower('lighting') AND lower(warehouse) = lower('Nowhere Mall')
+    AND date_order >= TIMESTAMP '2023-01-01 00:00:00' AND date_order < TIMESTAMP '2024-01-01 00:00:00')
+SELECT line_id, 'none' AS relaxation FROM strict
+UNION ALL
+SELECT line_id, 'filters' AS relaxation FROM fact
+WHERE lower(category) = lower('lighting') AND NOT EXISTS (SELECT 1 FROM strict)"""
+
+COERCE_NUMERIC_SQL = r"""
+WITH t AS (SELECT id, regexp_replace(barcode, '^\s+|\s+$', '', 'g') AS b FROM product_template),
+v AS (SELECT id, CASE WHEN regexp_full_match(b, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                      THEN TRY_CAST(b AS DOUBLE) END AS barcode_value FROM t)
+SELECT id, barcode_value FROM v WHERE barcode_value IS NOT NULL AND isfinite(barcode_value)"""
+
+MONTH_BUCKET_SQL = """
+SELECT id, date_order, CAST(date_trunc('month', date_order) AS DATE) AS month FROM pos_order"""
+
+DEDUPE_COLUMNS_SQL = """
+SELECT o.id, o.name, o.date_order, o.user_id, o.amount_tax, o.amount_total, o.amount_paid, o.amount_return,
+       o.create_date, o.location_id, p.id AS id_1, p.name AS name_1, p.pos_order_id, p.amount,
+       p.payment_date, p.card_type, p.payment_status, p.create_date AS create_date_1,
+       p.location_id AS location_id_1, p.customer_name
+FROM pos_order o JOIN pos_payment p ON p.pos_order_id = o.id"""

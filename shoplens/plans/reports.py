@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import facts
 from shoplens.operators import reports as r
+from shoplens.plans.facts import PAYMENTS_CTE, SALES_FACT_CTE, STOCK_CTE, VENDOR_LINES_CTE
 from shoplens.sources.tables import RetailTables
 
 
@@ -108,3 +109,129 @@ def top_n_per_category(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
 def monthly_sales_by_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue, orders and share of the month per warehouse."""
     return r.monthly_sales_by_warehouse(_fact(spark, root))
+
+
+# --- reference SQL (DuckDB dialect) ---
+
+MEASURES_SQL = """
+  CAST(SUM(price_subtotal) AS DECIMAL(28,4)) AS revenue,
+  CAST(SUM(qty) AS DECIMAL(28,4)) AS quantity,
+  CAST(COALESCE(SUM(price_subtotal), 0) - COALESCE(SUM(total_cost), 0) AS DECIMAL(28,4)) AS profit,
+  CASE WHEN SUM(price_subtotal) = 0 THEN NULL
+       ELSE CAST(CAST(COALESCE(SUM(price_subtotal), 0) - COALESCE(SUM(total_cost), 0) AS DECIMAL(28,4)) AS DOUBLE)
+            / CAST(SUM(price_subtotal) AS DOUBLE) END AS margin"""
+
+TOTAL_SALES_SQL = f"""
+WITH {SALES_FACT_CTE}
+SELECT CAST(SUM(price_subtotal) AS DECIMAL(28,4)) AS total_sales, COUNT(*) AS lines FROM fact
+WHERE lower(warehouse) = lower('North Depot') AND lower(category) = lower('Lighting')
+  AND date_order >= TIMESTAMP '2023-01-01 00:00:00' AND date_order < TIMESTAMP '2024-01-01 00:00:00'"""
+
+SALES_REPORT_SQL = f"""
+WITH {SALES_FACT_CTE}
+SELECT categ_id, category, CAST(date_trunc('month', date_order) AS DATE) AS month, {MEASURES_SQL},
+       COUNT(DISTINCT order_id) AS orders
+FROM fact GROUP BY categ_id, category, CAST(date_trunc('month', date_order) AS DATE)"""
+
+SALES_BY_WAREHOUSE_SQL = f"""
+WITH {SALES_FACT_CTE}
+SELECT warehouse_id, warehouse, {MEASURES_SQL}, COUNT(DISTINCT order_id) AS orders, COUNT(*) AS lines
+FROM fact GROUP BY warehouse_id, warehouse"""
+
+VENDOR_SALES_SQL = f"""
+WITH {VENDOR_LINES_CTE}
+SELECT vendor_id, vendor, {MEASURES_SQL} FROM vlines GROUP BY vendor_id, vendor"""
+
+VENDOR_SALES_IN_CATEGORY_SQL = f"""
+WITH {VENDOR_LINES_CTE}
+SELECT vendor_id, vendor, {MEASURES_SQL} FROM vlines WHERE lower(category) = lower('lighting')
+GROUP BY vendor_id, vendor"""
+
+SALES_BY_PAYMENT_METHOD_SQL = f"""
+WITH {PAYMENTS_CTE}
+SELECT payment_method, CAST(SUM(amount) AS DECIMAL(28,4)) AS total_amount,
+       COUNT(DISTINCT payment_id) AS transactions
+FROM pay GROUP BY payment_method"""
+
+INVENTORY_POSITION_SQL = f"""
+WITH {STOCK_CTE}
+SELECT product_id, product_name, location_id, location,
+       CAST(SUM(quantity) AS DECIMAL(28,4)) AS on_hand,
+       CAST(SUM(reserved_quantity) AS DECIMAL(28,4)) AS reserved,
+       CAST(SUM(quantity) - SUM(reserved_quantity) AS DECIMAL(28,4)) AS available
+FROM stock GROUP BY product_id, product_name, location_id, location"""
+
+INVENTORY_VALUATION_SQL = """
+WITH per AS (
+  SELECT product_id, CAST(SUM(remaining_qty) AS DECIMAL(28,4)) AS remaining_qty,
+         CAST(SUM(remaining_value) AS DECIMAL(28,4)) AS remaining_value
+  FROM stock_valuation_layer GROUP BY product_id)
+SELECT per.product_id, t.name AS product_name, per.remaining_qty, per.remaining_value
+FROM per LEFT JOIN product_product p ON p.id = per.product_id
+LEFT JOIN product_template t ON t.id = p.product_tmpl_id"""
+
+SALES_TIME_SERIES_SQL = f"""
+WITH {SALES_FACT_CTE}
+SELECT CAST(date_trunc('week', date_order) AS DATE) AS period_start,
+       CAST(SUM(price_subtotal) AS DECIMAL(28,4)) AS revenue, CAST(SUM(qty) AS DECIMAL(28,4)) AS quantity,
+       COUNT(DISTINCT order_id) AS orders
+FROM fact GROUP BY 1"""
+
+PRODUCT_PERFORMANCE_SQL = f"""
+WITH {SALES_FACT_CTE}
+SELECT product_tmpl_id, product_name, {MEASURES_SQL}, COUNT(DISTINCT order_id) AS orders
+FROM fact WHERE lower(product_name) IN (lower('reusable shopping bag'), lower('Eco Kettle'))
+GROUP BY product_tmpl_id, product_name"""
+
+CUSTOMER_INSIGHTS_SQL = rf"""
+WITH {PAYMENTS_CTE},
+named AS (
+  SELECT *, lower(regexp_replace(regexp_replace(customer_name, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g'))
+         AS customer
+  FROM pay)
+SELECT customer, COUNT(DISTINCT pos_order_id) AS orders, CAST(SUM(amount) AS DECIMAL(28,4)) AS spend,
+       CAST(SUM(amount) AS DOUBLE) / COUNT(DISTINCT pos_order_id) AS avg_order_value,
+       MIN(payment_date) AS first_purchase, MAX(payment_date) AS last_purchase
+FROM named WHERE customer IS NOT NULL AND customer <> '' GROUP BY customer"""
+
+COMPARE_SEGMENTS_SQL = f"""
+WITH {SALES_FACT_CTE},
+seg AS (
+  SELECT warehouse_id, warehouse,
+    CAST(COALESCE(SUM(price_subtotal) FILTER (WHERE year(date_order) = 2023), 0) AS DECIMAL(28,4)) AS revenue_a,
+    CAST(COALESCE(SUM(price_subtotal) FILTER (WHERE year(date_order) = 2024), 0) AS DECIMAL(28,4)) AS revenue_b
+  FROM fact WHERE year(date_order) IN (2023, 2024) GROUP BY warehouse_id, warehouse)
+SELECT *, CAST(revenue_b - revenue_a AS DECIMAL(28,4)) AS difference,
+       CASE WHEN revenue_a = 0 THEN NULL ELSE CAST(revenue_b AS DOUBLE) / CAST(revenue_a AS DOUBLE) END AS ratio
+FROM seg"""
+
+RANK_TOP_N_SQL = f"""
+WITH {SALES_FACT_CTE},
+per AS (SELECT product_id, CAST(SUM(price_subtotal) AS DECIMAL(28,4)) AS revenue FROM fact GROUP BY 1)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY revenue DESC, product_id) AS INTEGER) AS rank, product_id, revenue
+FROM per WHERE revenue IS NOT NULL QUALIFY rank <= 10"""
+
+RANK_BOTTOM_N_SQL = f"""
+WITH {SALES_FACT_CTE},
+per AS (SELECT product_id, CAST(SUM(qty) AS DECIMAL(28,4)) AS units FROM fact GROUP BY 1)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY units ASC, product_id) AS INTEGER) AS rank, product_id, units
+FROM per QUALIFY rank <= 10"""
+
+TOP_N_PER_CATEGORY_SQL = f"""
+WITH {SALES_FACT_CTE},
+per AS (SELECT categ_id, category, product_id, CAST(SUM(price_subtotal) AS DECIMAL(28,4)) AS revenue
+        FROM fact GROUP BY 1, 2, 3)
+SELECT categ_id, category,
+       CAST(ROW_NUMBER() OVER (PARTITION BY categ_id ORDER BY revenue DESC, product_id) AS INTEGER) AS rank,
+       product_id, revenue
+FROM per WHERE revenue IS NOT NULL QUALIFY rank <= 3"""
+
+MONTHLY_SALES_BY_WAREHOUSE_SQL = f"""
+WITH {SALES_FACT_CTE},
+per AS (SELECT warehouse_id, warehouse, CAST(date_trunc('month', date_order) AS DATE) AS month,
+               CAST(SUM(price_subtotal) AS DECIMAL(28,4)) AS revenue, COUNT(DISTINCT order_id) AS orders
+        FROM fact GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN SUM(revenue) OVER (PARTITION BY month) = 0 THEN NULL
+               ELSE 100.0 * CAST(revenue AS DOUBLE) / CAST(SUM(revenue) OVER (PARTITION BY month) AS DOUBLE)
+          END AS month_share
+FROM per"""
