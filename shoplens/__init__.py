@@ -14,3 +14,11 @@ The package is layered:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run inside Python workers (grouped forecasts, bucket lookups)
+# are shipped by value, so executors do not need this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
