@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.expressions import month_start
 from shoplens.operators import classify as c
 from shoplens.operators import facts
 from shoplens.plans.facts import SALES_FACT_CTE, VENDOR_LINES_CTE
+from shoplens.session import output_path, reliable_checkpoint
 from shoplens.sources.tables import RetailTables
 
 
@@ -215,3 +217,28 @@ INVENTORY_ABC_SQL = f"""WITH per AS (
   FROM stock_valuation_layer GROUP BY 1),
 {_abc_ctes("abc", "per", "value", "product_id")}
 SELECT product_id, value, cumulative_percentage, abc_class FROM abc"""
+
+
+def abc_xyz_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Classify every variant and write ABC and XYZ detail and summary tables and the matrix.
+
+    Sales are reduced once to one row per variant and month, checkpointed, and
+    every output is computed from that; each table is replaced on rerun. The
+    returned classes are read back from the written detail tables.
+    """
+    base = target or output_path(spark, "abc_xyz_job", root)
+    fact = _fact(spark, root)
+    monthly = reliable_checkpoint(
+        fact.groupBy("product_id", month_start("date_order").alias("month"))
+            .agg(F.sum("price_subtotal").alias("sales")))
+    abc = c.abc_by_item(monthly, "product_id", "sales").drop("rank")
+    abc.write.mode("overwrite").parquet(f"{base}/abc_detail")
+    abc = spark.read.parquet(f"{base}/abc_detail")
+    c.abc_summary(abc).write.mode("overwrite").parquet(f"{base}/abc_summary")
+    xyz = c.xyz_classify(monthly, "product_id", "sales", "month")
+    xyz.write.mode("overwrite").parquet(f"{base}/xyz_detail")
+    xyz = spark.read.parquet(f"{base}/xyz_detail")
+    c.xyz_summary(xyz).write.mode("overwrite").parquet(f"{base}/xyz_summary")
+    classes = c.combine_classes(abc, xyz, ["product_id"])
+    c.abc_xyz_matrix(classes).write.mode("overwrite").parquet(f"{base}/abc_xyz_matrix")
+    return classes.select("product_id", "abc_class", "xyz_class", "abc_xyz_class")

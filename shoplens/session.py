@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +27,17 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def output_path(spark: SparkSession, name: str) -> str:
-    """Default location of a named job output below :func:`shared_dir`."""
-    return f"{shared_dir(spark)}/shoplens/{name}"
+def output_path(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Default location of a named job output below :func:`shared_dir`.
+
+    With ``source`` (the folder a job reads), the location also depends on a
+    digest of it, so jobs over different inputs never share state or targets.
+    """
+    base = f"{shared_dir(spark)}/shoplens/{name}"
+    if source is None:
+        return base
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{base}/{digest}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
