@@ -14,20 +14,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BINS = 1024
-COLLECT_AT_MOST = 20_000
+COLLECT_AT_MOST = 5_000
 
 
 def select_ranks(df: DataFrame, wanted: dict[str, list[int]]) -> dict[tuple[str, int], float]:
     """Exact ``k``-th smallest (0-based) non-NULL double for each column and rank.
 
     ``wanted`` maps a column name to ranks ``0 <= k < count``. Returns
-    ``{(column, k): value}``.
+    ``{(column, k): value}``. Searches that share a value range share one
+    histogram, so the first pass costs one histogram per column.
     """
     columns = list(wanted)
     stats = df.agg(*[F.min(F.col(c).cast("double")).alias(f"lo_{i}") for i, c in enumerate(columns)],
                    *[F.max(F.col(c).cast("double")).alias(f"hi_{i}") for i, c in enumerate(columns)]).first()
-    # Open searches: (column, rank) -> [lo, hi, values below lo]
-    open_ = {(c, k): [stats[f"lo_{i}"], stats[f"hi_{i}"], 0]
+    # Open searches: (column, rank) -> (lo, hi, values below lo)
+    open_ = {(c, k): (stats[f"lo_{i}"], stats[f"hi_{i}"], 0)
              for i, c in enumerate(columns) for k in sorted(set(wanted[c]))}
     found: dict[tuple[str, int], float] = {}
     while open_:
@@ -37,44 +38,45 @@ def select_ranks(df: DataFrame, wanted: dict[str, list[int]]) -> dict[tuple[str,
                 del open_[key]
         if not open_:
             break
-        targets = list(open_.items())
+        ranges = sorted({(c, lo, hi) for (c, _), (lo, hi, _) in open_.items()})
+        index = {r: t for t, r in enumerate(ranges)}
         entries = []
-        for t, ((c, _), (lo, hi, _)) in enumerate(targets):
+        for t, (c, lo, hi) in enumerate(ranges):
             v = F.col(c).cast("double")
-            width = (hi - lo) / BINS
-            b = F.least(F.floor((v - F.lit(lo)) / F.lit(width)), F.lit(BINS - 1)).cast("int")
+            b = F.least(F.floor((v - F.lit(lo)) / F.lit((hi - lo) / BINS)), F.lit(BINS - 1)).cast("int")
             entries.append(F.when((v >= F.lit(lo)) & (v <= F.lit(hi)),
                                   F.struct(F.lit(t).alias("t"), b.alias("b"), v.alias("v"))))
         hits = df.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
-        hist = (hits.groupBy("e.t", "e.b")
-                    .agg(F.count(F.lit(1)).alias("n"), F.min("e.v").alias("lo"), F.max("e.v").alias("hi"))
-                    .collect())
-        per_target: dict[int, list] = {}
-        for row in hist:
-            per_target.setdefault(row["t"], []).append(row)
-        small = []
-        for t, (key, (lo, hi, below)) in enumerate(targets):
+        hist: dict[int, list] = {}
+        for row in (hits.groupBy("e.t", "e.b")
+                        .agg(F.count(F.lit(1)).alias("n"), F.min("e.v").alias("lo"), F.max("e.v").alias("hi"))
+                        .collect()):
+            hist.setdefault(row["t"], []).append((row["b"], row["n"], row["lo"], row["hi"]))
+        small = {}
+        for key, (lo, hi, below) in list(open_.items()):
             need = key[1] - below
-            for row in sorted(per_target.get(t, []), key=lambda r: r["b"]):
-                if need < row["n"]:
-                    open_[key] = [row["lo"], row["hi"], below]
-                    if row["lo"] != row["hi"] and row["n"] <= COLLECT_AT_MOST:
-                        small.append((key, row["lo"], row["hi"], below))
+            for _, n, b_lo, b_hi in sorted(hist.get(index[(key[0], lo, hi)], [])):
+                if need < n:
+                    open_[key] = (b_lo, b_hi, below)
+                    if b_lo != b_hi and n <= COLLECT_AT_MOST:
+                        small.setdefault((key[0], b_lo, b_hi), []).append(key)
                     break
-                need -= row["n"]
-                below += row["n"]
+                need -= n
+                below += n
         if small:
             picks = []
-            for t, (key, lo, hi, _) in enumerate(small):
-                v = F.col(key[0]).cast("double")
+            bins = list(small)
+            for t, (c, lo, hi) in enumerate(bins):
+                v = F.col(c).cast("double")
                 picks.append(F.when((v >= F.lit(lo)) & (v <= F.lit(hi)),
                                     F.struct(F.lit(t).alias("t"), v.alias("v"))))
-            rows = (df.select(F.explode(F.filter(F.array(*picks), lambda e: e.isNotNull())).alias("e"))
-                      .select("e.t", "e.v").collect())
             values: dict[int, list[float]] = {}
-            for r in rows:
+            for r in (df.select(F.explode(F.filter(F.array(*picks), lambda e: e.isNotNull())).alias("e"))
+                        .select("e.t", "e.v").collect()):
                 values.setdefault(r["t"], []).append(r["v"])
-            for t, (key, _, _, below) in enumerate(small):
-                found[key] = sorted(values[t])[key[1] - below]
-                del open_[key]
+            for t, rng in enumerate(bins):
+                ordered = sorted(values[t])
+                for key in small[rng]:
+                    found[key] = ordered[key[1] - open_[key][2]]
+                    del open_[key]
     return found

@@ -106,11 +106,12 @@ def density_curve(df: DataFrame, column: str, points: int = DENSITY_POINTS) -> D
         return spark.createDataFrame(rows, "j int, x double, density double")
     h = s * n ** (-1 / 5)
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    sums = df.where(v.isNotNull()).agg(
-        *[F.sum(F.exp(-0.5 * ((F.lit(g) - v) / F.lit(h)) ** 2)).alias(f"d{j}") for j, g in enumerate(grid)])
-    pairs = F.array(*[F.struct(F.lit(j).alias("j"), F.lit(g).alias("x"),
-                               (F.col(f"d{j}") * F.lit(norm)).alias("density"))
-                      for j, g in enumerate(grid)])
+    v_sql = f"CAST(`{column}` AS DOUBLE)"
+    sums = df.where(v.isNotNull()).selectExpr(
+        *[f"sum(exp(-0.5 * pow(({g!r} - {v_sql}) / {h!r}, 2))) AS d{j}" for j, g in enumerate(grid)])
+    pairs = F.expr("array(" + ", ".join(
+        f"named_struct('j', {j}, 'x', CAST({g!r} AS DOUBLE), 'density', d{j} * {norm!r})"
+        for j, g in enumerate(grid)) + ")")
     return sums.select(F.inline(pairs))
 
 

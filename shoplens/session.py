@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,9 +54,29 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Per-session memory of facts about immutable inputs (size checks, table reads).
+_MEMO: "weakref.WeakKeyDictionary[SparkSession, dict]" = weakref.WeakKeyDictionary()
+
+
+def session_memo(spark: SparkSession) -> dict:
+    """A dictionary that lives as long as ``spark``, for facts about its inputs."""
+    memo = _MEMO.get(spark)
+    if memo is None:
+        memo = _MEMO[spark] = {}
+    return memo
+
+
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds no more than ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` holds no more than ``max_rows`` rows (reads at most one more).
+
+    The answer is remembered for the session by the plan's semantic hash, so
+    a dimension is counted once however many jobs join it.
+    """
+    memo = session_memo(df.sparkSession)
+    key = ("rows<=", df.semanticHash(), max_rows)
+    if key not in memo:
+        memo[key] = df.limit(max_rows + 1).count() <= max_rows
+    return memo[key]
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.session import session_memo
 from shoplens.sources.schema import RETAIL_TABLES, schema_of
 
 
@@ -26,15 +27,19 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read one retail table and verify it against its declared schema.
 
     Column names, order and types must match exactly; nothing is coerced.
-    Only file footers are read for the check.
+    Only file footers are read for the check, once per session and path.
     """
-    declared = schema_of(table)
-    df = spark.read.parquet(table_path(root, table))
-    if _shape(df.schema) != _shape(declared):
-        raise SchemaMismatch(
-            f"{table}: stored columns {_shape(df.schema)} differ from declared {_shape(declared)}"
-        )
-    return df
+    memo = session_memo(spark)
+    key = ("table", table_path(root, table))
+    if key not in memo:
+        declared = schema_of(table)
+        df = spark.read.parquet(table_path(root, table))
+        if _shape(df.schema) != _shape(declared):
+            raise SchemaMismatch(
+                f"{table}: stored columns {_shape(df.schema)} differ from declared {_shape(declared)}"
+            )
+        memo[key] = df
+    return memo[key]
 
 
 class RetailTables:
