@@ -39,7 +39,7 @@ def stock_fact(spark: SparkSession, root: str) -> DataFrame:
 # --- reference SQL (DuckDB dialect) over the tables registered under their names ---
 
 #: The sales fact: distinct order lines inner-joined to order, warehouse, variant,
-#: template and category. Other reference queries build on these two views.
+#: template and category. Other SQL constants build on these two views.
 SALES_FACT_CTE = """
 lines AS (SELECT DISTINCT * FROM pos_order_line),
 fact AS (
