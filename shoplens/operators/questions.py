@@ -30,18 +30,20 @@ def name_key(c):
 def sales_cube(fact: DataFrame, res_partner: DataFrame) -> DataFrame:
     """Net sales per warehouse, category, vendor and year name keys, with all roll-ups.
 
-    ``gid`` tells the grouping set apart (bit set = rolled up, warehouse as the
-    highest bit), so a real NULL key (a line without a vendor) never stands in
-    for "any".
+    Lines are first summed per warehouse, category, vendor id and year, a table
+    bounded by the dimensions; names are normalised and the 16 grouping sets
+    expanded on that small table only. ``gid`` tells the grouping set apart
+    (bit set = rolled up, warehouse as the highest bit), so a real NULL key (a
+    line without a vendor) never stands in for "any".
     """
+    grain = (fact.groupBy("warehouse", "category", "vendor_id", F.year("date_order").alias("y"))
+                 .agg(F.sum("price_subtotal").alias("total")))
     vendors = (res_partner.where(F.col("supplier_rank") > 0)
                .select(F.col("id").alias("vendor_id"), F.col("display_name").alias("vendor")))
-    lines = (fact.join(broadcast_if_small(vendors), "vendor_id", "left")
-                 .select(name_key(F.col("warehouse")).alias("w"), name_key(F.col("category")).alias("c"),
-                         name_key(F.col("vendor")).alias("v"), F.year("date_order").alias("y"),
-                         "price_subtotal"))
-    return lines.cube(*DIMENSIONS).agg(F.grouping_id().alias("gid"),
-                                       F.sum("price_subtotal").alias("total"))
+    keyed = (grain.join(broadcast_if_small(vendors), "vendor_id", "left")
+                  .select(name_key(F.col("warehouse")).alias("w"), name_key(F.col("category")).alias("c"),
+                          name_key(F.col("vendor")).alias("v"), "y", "total"))
+    return keyed.cube(*DIMENSIONS).agg(F.grouping_id().alias("gid"), F.sum("total").alias("total"))
 
 
 def question_filters(chat: DataFrame) -> DataFrame:
@@ -74,11 +76,12 @@ def answer_questions(chat: DataFrame, fact: DataFrame, res_partner: DataFrame) -
     bit = {"w": 8, "c": 4, "v": 2, "y": 1}
     gid = sum((F.when(F.col(d).isNull() | (F.size(F.col(d)) == 0) if d != "y" else F.col(d).isNull(),
                       bit[d]).otherwise(0) for d in DIMENSIONS), F.lit(0))
-    terms = q.select("id", gid.alias("gid"), *[_terms(d).alias(d) for d in DIMENSIONS])
+    terms = q.select("id", "query_type", gid.alias("gid"), *[_terms(d).alias(d) for d in DIMENSIONS])
     for d in DIMENSIONS:
-        terms = terms.withColumn(d, F.explode(d))
+        # An empty year range stays as one row with a NULL year; it matches no sales.
+        terms = terms.withColumn(d, F.explode_outer(d))
     cube = sales_cube(fact, res_partner)
     cond = [terms["gid"] == cube["gid"]] + [terms[d].eqNullSafe(cube[d]) for d in DIMENSIONS]
-    totals = (terms.join(cube, cond, "inner")
-                   .groupBy(terms["id"]).agg(money(F.sum("total")).alias("total_sales")))
-    return q.select("id", "query_type").join(totals, "id", "left")
+    return (terms.join(cube, cond, "left")
+                 .groupBy(terms["id"], terms["query_type"])
+                 .agg(money(F.sum(cube["total"])).alias("total_sales")))
