@@ -47,18 +47,20 @@ def _order(value: str, ties: Sequence[str]) -> list[Column]:
 
 
 def running_share(df: DataFrame, value: str, ties: Sequence[str],
-                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                  rows_per_bucket: int = ROWS_PER_BUCKET, materialized: bool = False) -> DataFrame:
     """Add ``rank``, ``cumulative_value``, ``cumulative_percentage`` and ``abc_class``.
 
     Rows sort by ``value`` descending with NULLs last, then by ``ties``
-    ascending; the running sum includes the current row. Up to
-    ``rows_per_bucket`` rows this is one window. Beyond it the input is
-    checkpointed, cut into ordered buckets (see
+    ascending; the running sum includes the current row. The input is
+    checkpointed once (unless ``materialized`` says it already is), so it is
+    evaluated a single time. Up to ``rows_per_bucket`` rows the running sum is
+    one window. Beyond it the rows are cut into ordered buckets (see
     :mod:`shoplens.functions.ordering`), each bucket is totalled, and a
     window per bucket adds the totals of the buckets before it.
     """
     ties = list(ties)
     order = _order(value, ties)
+    df = df if materialized else reliable_checkpoint(df)
     n = df.count()
     v = F.col(value)
     if n <= rows_per_bucket:
@@ -68,7 +70,7 @@ def running_share(df: DataFrame, value: str, ties: Sequence[str],
                  .withColumn("_cum", F.sum(v).over(running))
                  .withColumn("_total", F.sum(v).over(whole)))
     else:
-        base = reliable_checkpoint(df)
+        base = df
         words = descending_value_words(base, value) + ascending_tie_words(base, ties)
         keyed = base.select("*", *words)
         names = [f"_k{i}" for i in range(len(words))]
@@ -204,15 +206,34 @@ def combine_classes(abc: DataFrame, xyz: DataFrame, keys: Sequence[str]) -> Data
     return both.withColumn("abc_xyz_class", F.concat("abc_class", "xyz_class"))
 
 
+def item_months(df: DataFrame, item: str, value: str, date: str) -> DataFrame:
+    """Sum of ``value`` per item and calendar month, checkpointed: both analyses start here.
+
+    An item's ABC value is the sum of its monthly sums and its XYZ series are
+    the monthly sums (0 where all values were NULL), so one pass over the
+    input serves both.
+    """
+    per = df.groupBy(item, period_start(date, "month").alias("_month")).agg(F.sum(value).alias("_sales"))
+    return reliable_checkpoint(per)
+
+
 def abc_xyz_classify(df: DataFrame, item: str, value: str, date: str) -> DataFrame:
     """Item-level ABC-XYZ: one class pair per item present in both analyses."""
-    return combine_classes(abc_by_item(df, item, value), xyz_classify(df, item, value, date), [item])
+    monthly = item_months(df, item, value, date)
+    abc = abc_by_item(monthly, item, "_sales")
+    xyz = xyz_classify(monthly, item, "_sales", "_month")
+    return combine_classes(abc, xyz, [item])
 
 
 def abc_xyz_rows(df: DataFrame, item: str, value: str, date: str, row_key: str) -> DataFrame:
-    """Row-level ABC-XYZ: each row's own ABC class with its item's XYZ class."""
-    abc = running_share(df.select(row_key, item, value), value, [item, row_key])
-    xyz = xyz_classify(df, item, value, date).select(item, "xyz_class")
+    """Row-level ABC-XYZ: each row's own ABC class with its item's XYZ class.
+
+    The rows are checkpointed once and feed both the row-level running share
+    and the item-level XYZ statistics.
+    """
+    rows = reliable_checkpoint(df.select(row_key, item, value, date))
+    abc = running_share(rows.select(row_key, item, value), value, [item, row_key], materialized=True)
+    xyz = xyz_classify(rows, item, value, date).select(item, "xyz_class")
     return (abc.join(xyz, item, "inner")
                .select(row_key, item, "abc_class", "xyz_class",
                        F.concat("abc_class", "xyz_class").alias("abc_xyz_class")))
