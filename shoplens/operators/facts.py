@@ -28,10 +28,13 @@ LINE_MEASURES = ("qty", "price_unit", "price_subtotal", "total_cost")
 def unique_by_order(lines: DataFrame, columns) -> DataFrame:
     """Order lines, each id once, hash-partitioned by ``order_id``.
 
-    The partitioning is the one the following join on ``order_id`` needs, so
-    the de-duplication costs no extra shuffle.
+    Rows that share an id are exact copies, so removing repeated whole rows
+    keeps each id once; grouping on the selected columns stays a hash
+    aggregation (a keyed ``first()`` over text would need a sort). The
+    partitioning is the one the following join on ``order_id`` needs, so the
+    de-duplication costs no extra shuffle.
     """
-    return lines.select(*columns).repartition("order_id").dropDuplicates(["order_id", "id"])
+    return lines.select(*columns).repartition("order_id").distinct()
 
 
 def product_dim(product_product: DataFrame, product_template: DataFrame,
@@ -100,12 +103,16 @@ def payment_method(card_type: str = "card_type"):
 
 
 def payment_fact(pos_payment: DataFrame, pos_order: DataFrame) -> DataFrame:
-    """Payments, each id once, joined to their orders, with a normalised method."""
+    """Payments, each id once, joined to their orders, with a normalised method.
+
+    Payments sharing an id are exact copies; they are removed inside the
+    partitioning on ``pos_order_id`` that the join needs.
+    """
     payments = (pos_payment
                 .select(F.col("id").alias("payment_id"), "pos_order_id", "payment_date", "amount",
                         "payment_status", "customer_name", "card_type")
                 .repartition("pos_order_id")
-                .dropDuplicates(["pos_order_id", "payment_id"]))
+                .distinct())
     orders = pos_order.select(F.col("id").alias("pos_order_id"), "date_order")
     return (payments.join(orders, "pos_order_id", "inner")
                     .select("payment_id", "pos_order_id", "date_order", "payment_date", "amount",
