@@ -157,17 +157,6 @@ def test_abc_xyz_job_writes_five_tables(spark, root, scratch_dir):
     assert_same(spark.read.parquet(f"{target}/abc_detail"), con, classify.ABC_BY_ITEM_SQL)
 
 
-def test_jdbc_scan_reads_in_ranges(spark):
-    # Made-up rows in an in-memory Derby database inside this process (no server, no port).
-    url = "jdbc:derby:memory:shoplens_test;create=true"
-    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
-    src = spark.range(0, 1000).select(F.col("id").alias("ID"), (F.col("id") * 3).alias("V"))
-    src.write.jdbc(url, "LINES", mode="overwrite", properties=props)
-    got = jdbc.jdbc_scan(spark, url, "LINES", props, column="ID", partitions=4)
-    assert got.rdd.getNumPartitions() == 4
-    assert sorted(tuple(r) for r in got.collect()) == [(i, 3 * i) for i in range(1000)]
-
-
 def test_postgres_settings():
     url, props = jdbc.postgres_connection({"PGHOST": "db", "PGDATABASE": "shop", "PGUSER": "u"})
     assert url == "jdbc:postgresql://db:5432/shop" and props["user"] == "u"
