@@ -105,3 +105,16 @@ def forecast_arima111(levels: list[np.ndarray], horizon: int):
         phi[idx], theta[idx], sigma2[idx] = f_phi, f_theta, f_sigma2
     ok = usable & np.all(np.isfinite(out), axis=1) & np.isfinite(sigma2)
     return ok, out, phi, theta, sigma2
+
+
+def forecast_variance(phi: np.ndarray, theta: np.ndarray, sigma2: np.ndarray, horizon: int) -> np.ndarray:
+    """h-step forecast error variance of the levels, ``(B, horizon)``.
+
+    The ARMA(1,1) weights are ``psi_0 = 1`` and ``psi_i = (phi + theta) phi^(i-1)``;
+    differencing once sums them, and the variance h steps ahead is
+    ``sigma^2 * sum_(j<h) (sum_(i<=j) psi_i)^2``.
+    """
+    i = np.arange(horizon)
+    psi = np.where(i[None, :] == 0, 1.0, (phi + theta)[:, None] * phi[:, None] ** np.maximum(i - 1, 0)[None, :])
+    level_psi = np.cumsum(psi, axis=1)
+    return sigma2[:, None] * np.cumsum(level_psi ** 2, axis=1)

@@ -79,3 +79,26 @@ def test_arima_falls_back_per_series(spark):
     assert [r["forecast"] for r in short] == pytest.approx([7.0, 8.0, 9.0])
     hist = fc.forecast_with_history(df, ["k"], 3)
     assert hist.where("kind = 'history'").count() == 32 and hist.where("kind = 'forecast'").count() == 6
+
+
+def test_arima_interval_matches_simulation():
+    rng = np.random.default_rng(21)
+    phi, theta, sigma2 = np.array([0.5]), np.array([0.3]), np.array([2.0])
+    var = arima.forecast_variance(phi, theta, sigma2, 3)[0]
+    # Simulate three future steps of the differenced process from a known state.
+    e = rng.normal(scale=np.sqrt(2.0), size=(200_000, 4))
+    w1 = e[:, 1] + theta[0] * e[:, 0] * 0
+    w2 = phi[0] * w1 + e[:, 2] + theta[0] * e[:, 1]
+    w3 = phi[0] * w2 + e[:, 3] + theta[0] * e[:, 2]
+    levels = np.cumsum(np.stack([w1, w2, w3], axis=1), axis=1)
+    assert var == pytest.approx(levels.var(axis=0), rel=0.02)
+
+
+def test_arima_output_has_intervals(spark):
+    rng = np.random.default_rng(8)
+    pts = [(f"{2020 + m // 12}-{m % 12 + 1:02d}-01", float(v))
+           for m, v in enumerate(np.cumsum(rng.normal(size=40)) + 50)]
+    out = fc.forecast_arima(series(spark, pts), ["k"], 3).orderBy("month").collect()
+    widths = [r["upper_ci"] - r["lower_ci"] for r in out]
+    assert all(w > 0 for w in widths) and widths == sorted(widths)
+    assert all(r["lower_ci"] < r["forecast"] < r["upper_ci"] for r in out)
