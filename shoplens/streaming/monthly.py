@@ -1,44 +1,56 @@
-"""Monthly revenue per warehouse maintained over a stream of order lines."""
+"""Monthly revenue per warehouse maintained over a stream of order lines.
+
+Lines are de-duplicated on id in streaming state (kept across restarts by
+the checkpoint), so every line counts once however often it is replayed.
+Each micro-batch is then joined to the orders it needs only: the orders
+table is read with a filter on the batch's range of order ids, which Parquet
+row-group statistics turn into skipped reads, since order ids rise as orders
+arrive. The batch's contribution per (month, warehouse) is written under its
+batch id, replacing that folder if the batch is replayed, and the current
+totals are the sum of all contributions. No watermark is set: a late line
+counts in its order's month however late it arrives.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.expressions import money, month_start
 
 
-def monthly_sales_stream(lines: DataFrame, pos_order: DataFrame) -> DataFrame:
-    """Streaming aggregate: revenue and distinct lines per order month and line warehouse.
+def unique_line_stream(lines: DataFrame) -> DataFrame:
+    """The order-line stream with each id once, reduced to the columns the totals need."""
+    return lines.dropDuplicates(["id"]).select("id", "order_id", "warehouse_id", "price_subtotal")
+
 
-    Lines are de-duplicated on id in state, joined to the (static) orders and
-    grouped by the order's month, so a late line lands in its own month. No
-    watermark is set: nothing is dropped for lateness, and the group state
-    (months x warehouses) stays small.
-    """
-    orders = pos_order.select(F.col("id").alias("order_id"), "date_order")
-    unique = lines.dropDuplicates(["id"]).select("id", "order_id", "warehouse_id", "price_subtotal")
-    return (unique.join(orders, "order_id", "inner")
-                  .groupBy(month_start("date_order").alias("month"), "warehouse_id")
-                  .agg(F.sum("price_subtotal").alias("revenue"), F.count(F.lit(1)).alias("lines")))
+def batch_contribution(batch: DataFrame, pos_order: DataFrame) -> DataFrame:
+    """Revenue and line count per order month and line warehouse for one batch of unique lines."""
+    lo, hi = batch.agg(F.min("order_id"), F.max("order_id")).first()
+    if lo is None:
+        return batch.sparkSession.createDataFrame(
+            [], "month date, warehouse_id bigint, revenue decimal(28,4), lines bigint")
+    orders = (pos_order.where(F.col("id").between(lo, hi))
+              .select(F.col("id").alias("order_id"), "date_order"))
+    return (batch.join(orders, "order_id", "inner")
+                 .groupBy(month_start("date_order").alias("month"), "warehouse_id")
+                 .agg(money(F.sum("price_subtotal")).alias("revenue"), F.count(F.lit(1)).alias("lines")))
 
 
 def maintain_monthly_sales(lines: DataFrame, pos_order: DataFrame, target: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Run :func:`monthly_sales_stream` and record every updated group in ``target``.
-
-    Each micro-batch writes its updated groups under ``batch_id=<n>``,
-    replacing that folder if the batch is replayed after a failure, so the
-    table is idempotent; :func:`current_monthly_sales` reads the latest value
-    of every group.
-    """
+    """Stream ``lines`` and record each micro-batch's updated groups under ``target``."""
     def record(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id))
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("batch_id").parquet(target))
+        batch.persist()
+        try:
+            (batch_contribution(batch, pos_order).withColumn("batch_id", F.lit(batch_id))
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id").parquet(target))
+        finally:
+            batch.unpersist()
 
-    writer = (monthly_sales_stream(lines, pos_order).writeStream.outputMode("update")
+    writer = (unique_line_stream(lines).writeStream.outputMode("append")
               .foreachBatch(record).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -46,9 +58,7 @@ def maintain_monthly_sales(lines: DataFrame, pos_order: DataFrame, target: str,
 
 
 def current_monthly_sales(spark: SparkSession, target: str) -> DataFrame:
-    """The latest recorded value of every (month, warehouse) group."""
-    updates = spark.read.parquet(target)
-    latest = Window.partitionBy("month", "warehouse_id").orderBy(F.col("batch_id").desc())
-    return (updates.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
-                   .select("month", "warehouse_id", money("revenue").alias("revenue"),
-                           F.col("lines").cast("long").alias("lines")))
+    """Totals per (month, warehouse): the sum of every recorded batch contribution."""
+    return (spark.read.parquet(target)
+                 .groupBy("month", "warehouse_id")
+                 .agg(money(F.sum("revenue")).alias("revenue"), F.sum("lines").cast("long").alias("lines")))
