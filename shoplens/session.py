@@ -22,12 +22,20 @@ def shared_dir(spark: SparkSession) -> str:
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
+        base = _context_checkpoint_dir(spark)
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/")
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep it server-side.
+        return None
+
+
 def output_path(spark: SparkSession, name: str, source: str | None = None) -> str:
     """Default location of a named job output below :func:`shared_dir`.
 
@@ -42,8 +50,12 @@ def output_path(spark: SparkSession, name: str, source: str | None = None) -> st
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``DataFrame.checkpoint`` at the shared folder if nothing is set."""
-    sc = spark.sparkContext
+    """Point ``DataFrame.checkpoint`` at the shared folder if the context has no folder yet."""
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep it server-side.
+        return
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{shared_dir(spark)}/shoplens/_rdd")
 
