@@ -1,12 +1,14 @@
 """Fact tables: order lines, payments, stock and vendors joined to their dimensions.
 
-Join strategy. Order lines and orders are both large, so they meet in a
-shuffle on ``order_id``; the line copies are removed inside that same shuffle
-(copies agree in every column, so de-duplicating on ``(order_id, id)`` is
-de-duplicating on ``id``). Products, categories, warehouses and partners are
-dimensions: they are broadcast after a row-count check, which also keeps the
-very frequent products (a shopping bag is on about a tenth of all lines) away
-from any single shuffle partition.
+Join strategy. Copied rows agree in every column, so they are removed with a
+whole-row ``distinct``, whose partial aggregation collapses copies inside
+each map task before anything is shuffled; even a group of copies holding a
+third of all rows then sends one row per task. Order lines and orders are
+both large, so they meet in a shuffle on ``order_id``, where adaptive
+execution splits an oversized order. Products, categories, warehouses and
+partners are dimensions: they are broadcast after a row-count check, which
+also keeps the very frequent products (a shopping bag is on about a tenth of
+all lines) away from any single shuffle partition.
 """
 
 from __future__ import annotations
@@ -25,16 +27,15 @@ SALES_FACT_COLUMNS = (
 LINE_MEASURES = ("qty", "price_unit", "price_subtotal", "total_cost")
 
 
-def unique_by_order(lines: DataFrame, columns) -> DataFrame:
-    """Order lines, each id once, hash-partitioned by ``order_id``.
+def unique_rows(df: DataFrame, columns) -> DataFrame:
+    """Rows of ``df`` reduced to ``columns``, each distinct row once.
 
-    Rows that share an id are exact copies, so removing repeated whole rows
-    keeps each id once; grouping on the selected columns stays a hash
-    aggregation (a keyed ``first()`` over text would need a sort). The
-    partitioning is the one the following join on ``order_id`` needs, so the
-    de-duplication costs no extra shuffle.
+    Rows that share an id are exact copies, so this keeps each id once. The
+    whole-row ``distinct`` is a hash aggregation with a map-side partial step
+    (a keyed ``first()`` over text would need a sort, and de-duplicating after
+    a shuffle on another key would send a large group of copies to one task).
     """
-    return lines.select(*columns).repartition("order_id").distinct()
+    return df.select(*columns).distinct()
 
 
 def product_dim(product_product: DataFrame, product_template: DataFrame,
@@ -67,7 +68,7 @@ def sales_lines(pos_order_line: DataFrame, pos_order: DataFrame, product_product
     line and leaves the missing side NULL. The result carries ``vendor_id`` on
     top of :data:`SALES_FACT_COLUMNS`; unused columns are pruned by Spark.
     """
-    lines = unique_by_order(pos_order_line, ["id", "order_id", "product_id", *LINE_MEASURES])
+    lines = unique_rows(pos_order_line, ["id", "order_id", "product_id", *LINE_MEASURES])
     lines = lines.withColumnRenamed("id", "line_id")
     orders = orders_with_warehouse(pos_order, stock_warehouse, how)
     products = product_dim(product_product, product_template, product_category, how)
@@ -105,14 +106,12 @@ def payment_method(card_type: str = "card_type"):
 def payment_fact(pos_payment: DataFrame, pos_order: DataFrame) -> DataFrame:
     """Payments, each id once, joined to their orders, with a normalised method.
 
-    Payments sharing an id are exact copies; they are removed inside the
-    partitioning on ``pos_order_id`` that the join needs.
+    Payments sharing an id are exact copies; they collapse map-side in a
+    whole-row ``distinct`` before the join shuffles on ``pos_order_id``.
     """
-    payments = (pos_payment
-                .select(F.col("id").alias("payment_id"), "pos_order_id", "payment_date", "amount",
-                        "payment_status", "customer_name", "card_type")
-                .repartition("pos_order_id")
-                .distinct())
+    payments = unique_rows(pos_payment.withColumnRenamed("id", "payment_id"),
+                           ["payment_id", "pos_order_id", "payment_date", "amount", "payment_status",
+                            "customer_name", "card_type"])
     orders = pos_order.select(F.col("id").alias("pos_order_id"), "date_order")
     return (payments.join(orders, "pos_order_id", "inner")
                     .select("payment_id", "pos_order_id", "date_order", "payment_date", "amount",

@@ -45,7 +45,8 @@ def upsert(incoming: DataFrame, target: str, key: str = "id", version: str = "wr
     spark = incoming.sparkSession
     columns = incoming.columns
     bucket = F.floor(F.col(key) / F.lit(bucket_width)).cast("long").alias("key_range")
-    fresh = incoming.select(*columns, bucket, F.lit(1).alias("_src"))
+    # Exact copies collapse map-side first, so a large group of copies never meets in one task.
+    fresh = incoming.distinct().select(*columns, bucket, F.lit(1).alias("_src"))
     if _exists(spark, target):
         ranges = [r[0] for r in fresh.select("key_range").distinct().collect()]
         current = (spark.read.parquet(target).where(F.col("key_range").isin(ranges))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.facts import unique_by_order
+from shoplens.operators.facts import unique_rows
 from shoplens.session import broadcast_if_small, reliable_checkpoint
 
 REASONS = ("missing_order", "missing_product", "null_amount")
@@ -14,7 +14,7 @@ REASONS = ("missing_order", "missing_product", "null_amount")
 def check_order_lines(pos_order_line: DataFrame, pos_order: DataFrame,
                       product_product: DataFrame) -> DataFrame:
     """Every distinct line with ``reason``: the first failed rule, NULL when it passes."""
-    lines = unique_by_order(pos_order_line, pos_order_line.columns)
+    lines = unique_rows(pos_order_line, pos_order_line.columns)
     orders = pos_order.select(F.col("id").alias("order_id"), F.lit(True).alias("_has_order"))
     products = product_product.select(F.col("id").alias("product_id"), F.lit(True).alias("_has_product"))
     checked = (lines.join(orders, "order_id", "left")
