@@ -23,8 +23,8 @@ from shoplens.session import reliable_checkpoint
 
 #: Rows per ordered bucket of the running total; at or below it one window runs.
 ROWS_PER_BUCKET = 1_000_000
-#: Sampled keys per bucket when choosing cut points.
-SAMPLES_PER_BUCKET = 16
+#: Sampled keys per bucket when choosing cut points (balance only, never the answer).
+SAMPLES_PER_BUCKET = 8
 
 A_SHARE, B_SHARE = 80, 95
 X_CV, Y_CV = 0.5, 1.0
@@ -76,8 +76,10 @@ def running_share(df: DataFrame, value: str, ties: Sequence[str],
         names = [f"_k{i}" for i in range(len(words))]
         buckets = -(-n // rows_per_bucket)
         fraction = min(1.0, buckets * SAMPLES_PER_BUCKET / n)
-        rows = keyed.select(*names).sample(False, fraction, seed=7).collect()
-        sample = np.array([tuple(r) for r in rows], dtype=key_dtype(len(names)))
+        picked = keyed.select(*names).sample(False, fraction, seed=7).toArrow()
+        sample = np.empty(picked.num_rows, dtype=key_dtype(len(names)))
+        for name in names:
+            sample[name] = picked.column(name).to_numpy()
         bounds = cut_points(sample, buckets)
         bucketed = keyed.withColumn("_b", bucket_of(bounds)(*[F.col(c) for c in names])).drop(*names)
         before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

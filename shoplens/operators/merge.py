@@ -48,8 +48,10 @@ def upsert(incoming: DataFrame, target: str, key: str = "id", version: str = "wr
     # Exact copies collapse map-side first, so a large group of copies never meets in one task.
     fresh = incoming.distinct().select(*columns, bucket, F.lit(1).alias("_src"))
     if _exists(spark, target):
-        ranges = [r[0] for r in fresh.select("key_range").distinct().collect()]
-        current = (spark.read.parquet(target).where(F.col("key_range").isin(ranges))
+        # A semi-join on the partition column: dynamic partition pruning reads only the
+        # ranges the incoming rows touch.
+        touched = fresh.select("key_range").distinct()
+        current = (spark.read.parquet(target).join(touched, "key_range", "left_semi")
                    .select(*columns, "key_range", F.lit(0).alias("_src")))
         fresh = current.unionByName(fresh)
     merged = reliable_checkpoint(latest_per_key(fresh, key, version, prefer="_src").drop("_src"))
