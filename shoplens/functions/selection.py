@@ -17,19 +17,22 @@ BINS = 1024
 COLLECT_AT_MOST = 5_000
 
 
-def select_ranks(df: DataFrame, wanted: dict[str, list[int]]) -> dict[tuple[str, int], float]:
+def select_ranks(df: DataFrame, wanted: dict[str, list[int]],
+                 ranges: dict[str, tuple[float, float]] | None = None) -> dict[tuple[str, int], float]:
     """Exact ``k``-th smallest (0-based) non-NULL double for each column and rank.
 
-    ``wanted`` maps a column name to ranks ``0 <= k < count``. Returns
+    ``wanted`` maps a column name to ranks ``0 <= k < count``; ``ranges`` may
+    give each column's known minimum and maximum, saving one pass. Returns
     ``{(column, k): value}``. Searches that share a value range share one
     histogram, so the first pass costs one histogram per column.
     """
     columns = list(wanted)
-    stats = df.agg(*[F.min(F.col(c).cast("double")).alias(f"lo_{i}") for i, c in enumerate(columns)],
-                   *[F.max(F.col(c).cast("double")).alias(f"hi_{i}") for i, c in enumerate(columns)]).first()
+    if ranges is None:
+        stats = df.agg(*[F.min(F.col(c).cast("double")).alias(f"lo_{i}") for i, c in enumerate(columns)],
+                       *[F.max(F.col(c).cast("double")).alias(f"hi_{i}") for i, c in enumerate(columns)]).first()
+        ranges = {c: (stats[f"lo_{i}"], stats[f"hi_{i}"]) for i, c in enumerate(columns)}
     # Open searches: (column, rank) -> (lo, hi, values below lo)
-    open_ = {(c, k): (stats[f"lo_{i}"], stats[f"hi_{i}"], 0)
-             for i, c in enumerate(columns) for k in sorted(set(wanted[c]))}
+    open_ = {(c, k): (ranges[c][0], ranges[c][1], 0) for c in columns for k in sorted(set(wanted[c]))}
     found: dict[tuple[str, int], float] = {}
     while open_:
         for key, (lo, hi, _) in list(open_.items()):

@@ -33,18 +33,22 @@ def describe_numeric(df: DataFrame, columns: Sequence[str],
                      probs: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
     """Count, mean, sample deviation, min, linearly interpolated quartiles and max per column.
 
-    Quartiles are exact: the order statistics around each position
-    ``p * (n - 1)`` are found by :func:`~shoplens.functions.selection.select_ranks`.
+    One aggregation gives the moments and ranges of every column; quartiles
+    are exact, from the order statistics around each position ``p * (n - 1)``
+    found by :func:`~shoplens.functions.selection.select_ranks`. The result
+    has one row per column.
     """
     spark = df.sparkSession
-    stats = df.agg(*[F.count(c).alias(f"n_{i}") for i, c in enumerate(columns)]).first()
-    wanted: dict[str, list[int]] = {}
-    for i, c in enumerate(columns):
-        n = stats[f"n_{i}"]
-        if n:
-            wanted[c] = sorted({k for p in probs for k in _quantile_ranks(n, p)[:2]})
-    values = select_ranks(df, wanted) if wanted else {}
-    quart = []
+    stats = df.agg(*[agg(F.col(c).cast("double")).alias(f"{name}_{i}")
+                     for i, c in enumerate(columns)
+                     for name, agg in (("n", F.count), ("mean", F.avg), ("std", F.stddev_samp),
+                                       ("min", F.min), ("max", F.max))]).first()
+    wanted = {c: sorted({k for p in probs for k in _quantile_ranks(stats[f"n_{i}"], p)[:2]})
+              for i, c in enumerate(columns) if stats[f"n_{i}"]}
+    ranges = {c: (stats[f"min_{i}"], stats[f"max_{i}"]) for i, c in enumerate(columns) if c in wanted}
+    values = select_ranks(df, wanted, ranges) if wanted else {}
+    names = [f"q{int(round(p * 100))}" for p in probs]
+    rows = []
     for i, c in enumerate(columns):
         n = stats[f"n_{i}"]
         qs = []
@@ -55,20 +59,10 @@ def describe_numeric(df: DataFrame, columns: Sequence[str],
             lo_k, hi_k, frac = _quantile_ranks(n, p)
             lo, hi = values[(c, lo_k)], values[(c, hi_k)]
             qs.append(lo + frac * (hi - lo))
-        quart.append((c, *qs))
-    names = [f"q{int(round(p * 100))}" for p in probs]
-    qdf = spark.createDataFrame(quart, ["column", *[f"{nm}" for nm in names]]) \
-        if quart else None
-    moments = df.agg(*[F.struct(F.lit(c).alias("column"), F.count(c).alias("count"),
-                                F.avg(F.col(c).cast("double")).alias("mean"),
-                                F.stddev_samp(F.col(c).cast("double")).alias("std"),
-                                F.min(F.col(c).cast("double")).alias("min"),
-                                F.max(F.col(c).cast("double")).alias("max")).alias(f"s{i}")
-                       for i, c in enumerate(columns)])
-    rows = moments.select(F.inline(F.array(*[F.col(f"s{i}") for i in range(len(columns))])))
-    out = rows.join(F.broadcast(qdf), "column", "left")
-    return out.select("column", "count", "mean", "std", "min",
-                      *[F.col(nm).cast("double").alias(nm) for nm in names], "max")
+        rows.append((c, n, stats[f"mean_{i}"], stats[f"std_{i}"], stats[f"min_{i}"], *qs, stats[f"max_{i}"]))
+    schema = ("column string, count bigint, mean double, std double, min double, "
+              + ", ".join(f"{nm} double" for nm in names) + ", max double")
+    return spark.createDataFrame(rows, schema)
 
 
 def histogram(df: DataFrame, column: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
@@ -177,11 +171,16 @@ def top_n_with_others(df: DataFrame, label: str, value: str, n: int = TOP_N) ->
 
 
 def result_preview(df: DataFrame, order: Sequence[str], rows: int = PREVIEW_ROWS) -> DataFrame:
-    """The first ``rows`` rows as JSON records, with the full row and column counts."""
-    total_rows = df.count()
-    head = df.orderBy(*order).limit(rows)
+    """The first ``rows`` rows as JSON records, with the full row and column counts.
+
+    Meant for reports (aggregates): the row count is a window over the whole
+    report, computed in the same pass as the ordered head.
+    """
     record = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
+    counted = df.select(record.alias("record"), *order,
+                        F.count(F.lit(1)).over(Window.partitionBy()).alias("total_rows"))
+    head = counted.orderBy(*order).limit(rows)
     w = Window.orderBy(*order)
-    return head.select(F.row_number().over(w).alias("row_number"), record.alias("record"),
-                       F.lit(total_rows).cast("long").alias("total_rows"),
+    return head.select(F.row_number().over(w).alias("row_number"), "record",
+                       F.col("total_rows").cast("long").alias("total_rows"),
                        F.lit(len(df.columns)).alias("total_columns"))
