@@ -40,7 +40,7 @@ def ci_contains(c: str | Column, text: str) -> Column:
 
 def squash(c: str | Column) -> Column:
     """Trim all surrounding white space and make inner runs a single space."""
-    return F.regexp_replace(F.regexp_replace(col_of(c), r"^\s+|\s+$", ""), r"\s+", " ")
+    return F.regexp_replace(F.regexp_replace(col_of(c), r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " ")
 
 
 # --- calendar ------------------------------------------------------------

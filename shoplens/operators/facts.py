@@ -100,7 +100,7 @@ def vendor_fact(fact: DataFrame, res_partner: DataFrame) -> DataFrame:
 
 def payment_method(card_type: str = "card_type"):
     """Normalised payment method: surrounding white space removed, lower-cased."""
-    return F.lower(F.regexp_replace(F.col(card_type), r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(F.col(card_type), r"(?U)^\s+|\s+$", ""))
 
 
 def payment_fact(pos_payment: DataFrame, pos_order: DataFrame) -> DataFrame:
