@@ -12,7 +12,7 @@ from shoplens.streaming import ingest, monthly, source
 def order_line_stream_ingest(spark: SparkSession, root: str, target: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream order lines into an append-only table, each id once; return the table."""
-    base = target or output_path(spark, "order_line_stream_ingest", root)
+    base = target or output_path(spark, "order_line_ingest", root)
     lines = source.stream_table(spark, root, "pos_order_line", max_files_per_trigger)
     ingest.ingest_unique_lines(lines, f"{base}/table", f"{base}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{base}/table").select(*lines.columns)
