@@ -82,7 +82,8 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` holds no more than ``max_rows`` rows (reads at most one more).
 
     The answer is remembered for the session by the plan's semantic hash, so
-    a dimension is counted once however many jobs join it.
+    a dimension is counted once however many jobs join it
+    (:func:`shoplens.sources.tables.refresh_tables` forgets it).
     """
     memo = session_memo(df.sparkSession)
     key = ("rows<=", df.semanticHash(), max_rows)

@@ -27,7 +27,9 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read one retail table and verify it against its declared schema.
 
     Column names, order and types must match exactly; nothing is coerced.
-    Only file footers are read for the check, once per session and path.
+    Only file footers are read for the check. Like Spark's table cache, the
+    checked reader is kept for the session; call :func:`refresh_tables`
+    after the stored files change.
     """
     memo = session_memo(spark)
     key = ("table", table_path(root, table))
@@ -42,6 +44,11 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return memo[key]
 
 
+def refresh_tables(spark: SparkSession) -> None:
+    """Forget the session's checked readers and size checks, so files are listed again."""
+    session_memo(spark).clear()
+
+
 class RetailTables:
     """Lazily loaded retail tables below one folder, one attribute per table."""
 

@@ -36,6 +36,19 @@ def test_schema_mismatch_fails(spark, root, scratch_dir):
         read_table(spark, scratch_dir, "stock_warehouse")
 
 
+def test_refresh_sees_replaced_files(spark, scratch_dir):
+    from shoplens.sources.tables import refresh_tables
+    folder = os.path.join(scratch_dir, "stock_warehouse.parquet")
+    # Made-up warehouse rows, written twice to the same place.
+    rows = "SELECT CAST({i} AS BIGINT) AS id, 'W{i}' AS name, CAST(NULL AS BIGINT) AS partner_id, " \
+           "CAST(1 AS BIGINT) AS view_location_id, TIMESTAMP_NTZ'2020-01-01 00:00:00' AS create_date"
+    spark.sql(rows.format(i=1)).write.parquet(folder)
+    assert read_table(spark, scratch_dir, "stock_warehouse").count() == 1
+    spark.sql(rows.format(i=1) + " UNION ALL " + rows.format(i=2)).write.mode("overwrite").parquet(folder)
+    refresh_tables(spark)
+    assert read_table(spark, scratch_dir, "stock_warehouse").count() == 2
+
+
 def test_sql_query_binds_parameters(spark, root):
     got = io.sql_query(spark, root, "SELECT COUNT(*) AS n, COUNT(*) AS n FROM pos_order WHERE id <= :k",
                        {"k": 10})
