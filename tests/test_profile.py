@@ -20,7 +20,7 @@ def root(request):
 
 
 @pytest.mark.parametrize("name", ["chart_series", "top_n_with_others", "approx_top_products", "histogram",
-                                  "describe_numeric", "correlation_matrix"])
+                                  "describe_numeric", "correlation_matrix", "pivot_matrix"])
 def test_reference_sql(spark, root, name):
     assert_same(getattr(jobs, name)(spark, root), duck(root), getattr(jobs, f"{name.upper()}_SQL"))
 
