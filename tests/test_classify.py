@@ -98,3 +98,15 @@ def test_bucketed_running_total_property(spark, values):
     rows = [(k1, i, None if v is None else D(v)) for i, (k1, v) in enumerate(values)]
     df = spark.createDataFrame(rows, "k1 long, k2 long, value decimal(18,4)").repartition(3)
     assert _running(df, 7) == _running(df, 10_000)
+
+
+def test_bucketed_running_total_with_text_ties(spark):
+    # Made-up rows: text item keys, many equal values; cut points fall back to the value alone.
+    rows = [(f"item-{k % 50:03d}", k, D(7) if k % 4 == 0 else D(k % 31)) for k in range(1500)]
+    df = spark.createDataFrame(rows, "k1 string, k2 long, value decimal(18,4)")
+    small = c.running_share(df, "value", ["k1", "k2"], rows_per_bucket=100)
+    whole = c.running_share(df, "value", ["k1", "k2"], rows_per_bucket=10_000)
+
+    def key(out):
+        return sorted((r["k1"], r["k2"], r["rank"], r["cumulative_value"], r["abc_class"]) for r in out.collect())
+    assert key(small) == key(whole)

@@ -102,3 +102,14 @@ def test_arima_output_has_intervals(spark):
     widths = [r["upper_ci"] - r["lower_ci"] for r in out]
     assert all(w > 0 for w in widths) and widths == sorted(widths)
     assert all(r["lower_ci"] < r["forecast"] < r["upper_ci"] for r in out)
+
+
+def test_history_with_linear_method(spark):
+    pts = [("2023-01-01", 10), ("2023-02-01", 20), ("2023-03-01", 30)]
+    out = fc.forecast_with_history(series(spark, pts), ["k"], 2, method="linear").collect()
+    history = [r for r in out if r["kind"] == "history"]
+    ahead = sorted((str(r["month"]), r["forecast"]) for r in out if r["kind"] == "forecast")
+    assert len(history) == 3 and all(r["forecast"] is None for r in history)
+    assert ahead == [("2023-04-01", pytest.approx(40.0)), ("2023-05-01", pytest.approx(50.0))]
+    with pytest.raises(ValueError):
+        fc.forecast_with_history(series(spark, pts), ["k"], 2, method="seasonal")
