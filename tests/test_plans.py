@@ -75,3 +75,10 @@ def test_copies_collapse_before_the_join_shuffle(spark, sf001):
     # The whole-row distinct aggregates partially before its own exchange.
     partial = [i for i, ln in enumerate(lines) if "HashAggregate(keys=[" in ln and "functions=[]" in ln]
     assert len(partial) >= 2, plan
+
+
+@pytest.mark.parametrize("job", [reports.top_n_per_category, text.conversation_context])
+def test_per_group_limits_cut_before_the_shuffle(spark, sf001, job):
+    plan = plan_of(job(spark, sf001))
+    # One limit before the exchange (partial) and one after it (final).
+    assert plan.count("WindowGroupLimit") >= 2, plan
