@@ -16,26 +16,14 @@ BROADCAST_MAX_ROWS = 2_000_000
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
-    It is the session's ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory), else the SQL warehouse directory. Both are meant to live on
-    storage that every executor can reach.
+    It is the session's ``spark.checkpoint.dir``, else the SQL warehouse
+    directory; both are settings meant to name storage that every executor
+    can reach, so the folder is the same in every session with those settings.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = _context_checkpoint_dir(spark)
-    if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir")
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/")
 
 
-def _context_checkpoint_dir(spark: SparkSession) -> str | None:
-    try:
-        return spark.sparkContext.getCheckpointDir()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) keep it server-side.
-        return None
-
-
 def output_path(spark: SparkSession, name: str, source: str | None = None) -> str:
     """Default location of a named job output below :func:`shared_dir`.
 

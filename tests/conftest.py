@@ -31,8 +31,8 @@ def spark():
                .config("spark.sql.warehouse.dir", f"{scratch}/warehouse"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
 
 
