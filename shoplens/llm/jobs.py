@@ -11,6 +11,7 @@ from shoplens.llm import (
     chunk_dedup,
     decontamination,
     line_dedup,
+    near_duplicates,
     pages,
     quality,
     sentencepieces,
@@ -94,3 +95,8 @@ def recounted_tokens(revised: DataFrame) -> DataFrame:
     counted = token_counts.count_tokens(revised.select("doc_id", "text", "edits"), ranks)
     updated = token_counts.recount_tokens(counted.withColumnRenamed("n_tokens", "n_tokens_before"), ranks)
     return updated.select("doc_id", "n_tokens_before", "n_tokens", "n_encoded", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_duplicates.group_near_duplicates(_table(spark, root, "documents"))
