@@ -15,21 +15,18 @@ from shoplens.llm.storage import stored
 SHINGLE = 5
 # Two documents link if the shared shingles are this many percent of all of theirs.
 PERCENT = 75
-# Candidates agree on all minima of a band. At 75 % similarity, two documents share none of
-# the bands with a chance of 3 in 10**10; at more, with less.
+# Candidates agree on all hash minima of a band. At 75 % similarity, two documents share none
+# of the bands with a chance of 3 in 10**10, or 3 in 10**9 for the fine ones; at more, with less.
 BANDS, MINIMA = 40, 3
+FINE_BANDS, FINE_MINIMA = 100, 6
 # Coordinates of the points that bound the overlap of two documents.
 GROUPS = 128
-# Bands with more documents are searched from a few pivots at a time.
-SMALL_BAND = 12
-PIVOTS = 6
+# Documents of a band outside its main component that are compared with all others at once.
+PROBES = 50
 
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 LOWER_VALUES = BYTE_VALUES.copy()
 LOWER_VALUES[ord("A") : ord("Z") + 1] = BYTE_VALUES[ord("a") : ord("z") + 1]
-_RANDOM = np.random.default_rng(5)
-FACTORS = _RANDOM.integers(0, 2**63, BANDS * MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-SHIFTS = _RANDOM.integers(0, 2**63, BANDS * MINIMA, dtype=np.uint64)
 
 
 def shingle_set(text: bytes) -> np.ndarray:
@@ -47,15 +44,19 @@ def shingle_set(text: bytes) -> np.ndarray:
     return np.unique(found)
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """One key for each band of hash minima."""
-    least = np.full(BANDS * MINIMA, 2**64 - 1, np.uint64)
+def band_keys(shingles: np.ndarray, bands: int = BANDS, minima: int = MINIMA) -> np.ndarray:
+    """One key for each band of hash minima; none for an empty set."""
+    if not len(shingles):
+        return np.empty(0, np.int64)
+    random = np.random.default_rng(minima).integers(0, 2**63, (2, bands * minima), dtype=np.uint64)
+    factors, shifts = random[0] * np.uint64(2) + np.uint64(1), random[1]
+    least = np.full(bands * minima, 2**64 - 1, np.uint64)
     for i in range(0, len(shingles), 2048):
-        np.minimum(least, (shingles[i : i + 2048, None] * FACTORS + SHIFTS).min(axis=0), out=least)
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for column in least.reshape(BANDS, MINIMA).T:
+        np.minimum(least, (shingles[i : i + 2048, None] * factors + shifts).min(axis=0), out=least)
+    keys = np.arange(bands, dtype=np.uint64)
+    for column in least.reshape(bands, minima).T:
         keys = mix(keys + column)
-    return keys
+    return keys.view(np.int64)
 
 
 def _lists(values: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
@@ -80,7 +81,7 @@ def _each_text(docs: DataFrame, extra: str, make) -> DataFrame:
 def _signatures(sets: list[np.ndarray]) -> dict[str, pa.Array]:
     totals = [x.sum(dtype=np.uint64) for x in sets], [np.bitwise_xor.reduce(x) if len(x) else np.uint64(0) for x in sets]
     a, b = (pa.array(np.array(x, np.uint64).view(np.int64)) for x in totals)
-    keys = _lists([band_keys(x).view(np.int64) if len(x) else np.empty(0, np.int64) for x in sets], pa.int64())
+    keys = _lists([band_keys(x) for x in sets], pa.int64())
     return {"a": a, "b": b, "keys": keys}
 
 
@@ -129,38 +130,50 @@ def join_components(labels: DataFrame, links: DataFrame) -> DataFrame:
         labels = stored(moved.select("doc_id", F.coalesce("to", "component").alias("component")))
 
 
+def fine_bands(sets: DataFrame) -> DataFrame:
+    """Bands (key, doc_id) of more minima, which keep apart documents that share a passage only."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles = [np.array(x, np.int64).view(np.uint64) for x in batch.column("shingles").to_pylist()]
+            keys = _lists([band_keys(x, FINE_BANDS, FINE_MINIMA) for x in shingles], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), keys], ["doc_id", "keys"])
+
+    kind = sets.schema["doc_id"].dataType.simpleString()
+    return sets.select("doc_id", "shingles").mapInArrow(run, f"doc_id {kind}, keys array<long>").select(F.explode("keys").alias("key"), "doc_id")
+
+
 def link_bands(bands: DataFrame, sets: DataFrame) -> DataFrame:
     """Components (doc_id, component) of the documents in ``bands`` (key, doc_id).
 
     First every document is compared with the smallest one that shares a band, which joins
-    most copies. After that only bands over several components matter: small ones are
-    compared pair by pair, large ones from a few pivots, which then leave the band as they
-    have met all others. So a large group of copies never yields all of its pairs, and none
-    that could join two components goes without comparison.
+    most copies. After that only bands over several components matter: there, the documents
+    outside the band's main component are compared with all that are not in their own. So a
+    large group of copies never yields all of its pairs. Bands with many such documents come
+    from passages that unlike documents share; their documents are dealt to finer bands, and
+    what stays together there is compared in growing turns until nothing is left.
     """
     leaders = bands.groupBy("key").agg(F.min("doc_id").alias("a"))
     first = bands.join(leaders, "key").groupBy(F.col("doc_id").alias("b")).agg(F.min("a").alias("a")).where("a != b")
     labels = sets.select("doc_id", F.col("doc_id").alias("component")).distinct()
     labels = join_components(labels, stored(linked_pairs(first, sets)))
-    turn = 0
+    probes = PROBES
     while True:
-        turn += 1
         placed = bands.join(labels, "doc_id")
-        pivots = [F.min_by("doc_id", F.xxhash64("doc_id", F.lit(turn * PIVOTS + i))) for i in range(PIVOTS)]
-        mixed = placed.groupBy("key").agg(
-            F.count("*").alias("size"), F.min("component").alias("x"), F.max("component").alias("y"), F.array_distinct(F.array(*pivots)).alias("pivots")
-        )
-        bands = stored(placed.join(mixed.where("x != y").drop("x", "y"), "key"))
-        if bands.isEmpty():
+        parts = placed.groupBy("key", "component").agg(F.count("*").alias("size"))
+        mains = parts.groupBy("key").agg(F.max_by("component", "size").alias("main"), (F.sum("size") - F.max("size")).alias("rest"))
+        mixed = stored(placed.join(mains.where("rest > 0"), "key"))
+        if mixed.isEmpty():
             return labels
-        small = bands.where(F.col("size") <= SMALL_BAND)
-        one, other = small.alias("l"), small.alias("r")
-        near = one.join(other, F.col("l.key") == F.col("r.key")).where("l.component != r.component and l.doc_id < r.doc_id")
-        large = bands.where(F.col("size") > SMALL_BAND)
-        far = large.select(F.explode("pivots").alias("a"), F.col("doc_id").alias("b")).where("a != b")
-        pairs = near.select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).union(far).distinct()
+        chosen = F.pmod(F.xxhash64("doc_id", F.lit(probes)), "rest") < (0 if probes == PROBES else probes)
+        probed = (F.col("component") != F.col("main")) & ((F.col("rest") <= probes) | chosen)
+        one, other = mixed.where(probed).alias("l"), mixed.alias("r")
+        met = one.join(other, F.col("l.key") == F.col("r.key")).where("l.component != r.component")
+        pairs = met.select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct()
         labels = join_components(labels, stored(linked_pairs(pairs, sets)))
-        bands = large.where(~F.array_contains("pivots", F.col("doc_id"))).select("key", "doc_id")
+        left = mixed.where((F.col("rest") > probes) & ~probed).select("key", "doc_id")
+        bands = stored(fine_bands(sets.join(left.select("doc_id").distinct(), "doc_id", "left_semi"))) if probes == PROBES else left
+        probes *= 4
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
