@@ -16,6 +16,7 @@ from shoplens.llm import (
     quality,
     sentencepieces,
     sharding,
+    substring_dedup,
     token_counts,
 )
 
@@ -100,3 +101,15 @@ def recounted_tokens(revised: DataFrame) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_duplicates.group_near_duplicates(_table(spark, root, "documents"))
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings of earlier ones."""
+    found = substring_dedup.drop_repeated_strings(_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_removed",
+        "n_spans",
+        _digest(F.col("kept")).alias("kept_sha256"),
+    )

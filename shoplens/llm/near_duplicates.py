@@ -23,6 +23,8 @@ FINE_BANDS, FINE_MINIMA = 100, 6
 GROUPS = 128
 # Documents of a band outside its main component that are compared with all others at once.
 PROBES = 50
+# Turns in which those documents first meet one random member of each main component only.
+MEETINGS = 1
 
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 LOWER_VALUES = BYTE_VALUES.copy()
@@ -143,34 +145,51 @@ def fine_bands(sets: DataFrame) -> DataFrame:
     return sets.select("doc_id", "shingles").mapInArrow(run, f"doc_id {kind}, keys array<long>").select(F.explode("keys").alias("key"), "doc_id")
 
 
+def mixed_bands(bands: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
+    """The rows of bands over several components, with their component and the band's ``main``
+    one, a random member of that (``lead``) and the number of documents outside it (``rest``)."""
+    placed = bands.join(labels, "doc_id")
+    lead = F.max_by("doc_id", F.xxhash64("doc_id", F.lit(turn))).alias("lead")
+    parts = placed.groupBy("key", "component").agg(F.count("*").alias("size"), lead)
+    main = F.max_by(F.struct("component", "lead"), "size").alias("main")
+    mains = parts.groupBy("key").agg(main, (F.sum("size") - F.max("size")).alias("rest")).where("rest > 0")
+    mains = mains.select("key", F.col("main.component").alias("main"), "main.lead", "rest")
+    return stored(placed.join(mains, "key"))
+
+
 def link_bands(bands: DataFrame, sets: DataFrame) -> DataFrame:
     """Components (doc_id, component) of the documents in ``bands`` (key, doc_id).
 
     First every document is compared with the smallest one that shares a band, which joins
-    most copies. After that only bands over several components matter: there, the documents
-    outside the band's main component are compared with all that are not in their own. So a
-    large group of copies never yields all of its pairs. Bands with many such documents come
-    from passages that unlike documents share; their documents are dealt to finer bands, and
-    what stays together there is compared in growing turns until nothing is left.
+    most copies, and then a few times with a random member of each band's main component.
+    After that only bands over several components matter: there, the documents outside the
+    main component are compared with all that are not in their own. So a large group of
+    copies never yields all of its pairs. Bands with many such documents come from passages
+    that unlike documents share; their documents are dealt to finer bands, and what stays
+    together there is compared in growing turns until nothing is left.
     """
-    leaders = bands.groupBy("key").agg(F.min("doc_id").alias("a"))
-    first = bands.join(leaders, "key").groupBy(F.col("doc_id").alias("b")).agg(F.min("a").alias("a")).where("a != b")
+
+    def merge(labels: DataFrame, a: Column, b: Column, met: DataFrame) -> DataFrame:
+        pairs = met.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+        return join_components(labels, stored(linked_pairs(pairs, sets)))
+
+    leaders = bands.groupBy("key").agg(F.min("doc_id").alias("lead"))
+    first = bands.join(leaders, "key").groupBy("doc_id").agg(F.min("lead").alias("lead")).where("doc_id != lead")
     labels = sets.select("doc_id", F.col("doc_id").alias("component")).distinct()
-    labels = join_components(labels, stored(linked_pairs(first, sets)))
+    labels = merge(labels, F.col("doc_id"), F.col("lead"), first)
+    for turn in range(MEETINGS):
+        outside = mixed_bands(bands, labels, turn).where("component != main")
+        labels = merge(labels, F.col("doc_id"), F.col("lead"), outside)
     probes = PROBES
     while True:
-        placed = bands.join(labels, "doc_id")
-        parts = placed.groupBy("key", "component").agg(F.count("*").alias("size"))
-        mains = parts.groupBy("key").agg(F.max_by("component", "size").alias("main"), (F.sum("size") - F.max("size")).alias("rest"))
-        mixed = stored(placed.join(mains.where("rest > 0"), "key"))
+        mixed = mixed_bands(bands, labels, probes)
         if mixed.isEmpty():
             return labels
         chosen = F.pmod(F.xxhash64("doc_id", F.lit(probes)), "rest") < (0 if probes == PROBES else probes)
         probed = (F.col("component") != F.col("main")) & ((F.col("rest") <= probes) | chosen)
         one, other = mixed.where(probed).alias("l"), mixed.alias("r")
         met = one.join(other, F.col("l.key") == F.col("r.key")).where("l.component != r.component")
-        pairs = met.select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct()
-        labels = join_components(labels, stored(linked_pairs(pairs, sets)))
+        labels = merge(labels, F.col("l.doc_id"), F.col("r.doc_id"), met)
         left = mixed.where((F.col("rest") > probes) & ~probed).select("key", "doc_id")
         bands = stored(fine_bands(sets.join(left.select("doc_id").distinct(), "doc_id", "left_semi"))) if probes == PROBES else left
         probes *= 4
