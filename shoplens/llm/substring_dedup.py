@@ -17,7 +17,7 @@ from shoplens.llm.suffix_array import suffix_array
 
 LENGTH = 50
 # Each string belongs to the least hash of its substrings of this many bytes, its anchor.
-ANCHOR = 16
+ANCHOR = 24
 # Bytes that one suffix array sorts, more only if one anchor has more.
 BLOCK = 1_000_000
 
