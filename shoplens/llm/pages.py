@@ -26,6 +26,8 @@ MARKED = set(
     " sidebar signup social sponsor sponsored subscribe widget".split()
 )
 WORDS = re.compile("[a-z]+")
+# A page that was cut off may end inside a tag.
+CUT_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")
 # An open paragraph ends where another block starts.
 CLOSES_P = BLOCKS - {"body", "td", "th", "tr", "tbody", "thead", "tfoot", "caption"}
 
@@ -81,7 +83,7 @@ class _Blocks(HTMLParser):
 def main_text(html: str | None) -> str:
     """The article's blocks, one a line; those of the whole page if it marks no article."""
     parser = _Blocks()
-    parser.feed(html or "")
+    parser.feed(CUT_TAG.sub("", html or ""))
     parser.close()
     parser.end_block()
     inside = [text for article, text in parser.blocks if article]
