@@ -11,21 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import money, period_start
-from shoplens.functions.ordering import (
-    ascending_tie_words, bucket_of, cut_points, descending_value_words, key_dtype,
-)
 from shoplens.session import reliable_checkpoint
 
-#: Rows per ordered bucket of the running total; at or below it one window runs.
-ROWS_PER_BUCKET = 1_000_000
-#: Sampled keys per bucket when choosing cut points (balance only, never the answer).
-SAMPLES_PER_BUCKET = 8
-
 A_SHARE, B_SHARE = 80, 95
 X_CV, Y_CV = 0.5, 1.0
 CV_STAND_IN = 2.0
@@ -46,55 +37,32 @@ def _order(value: str, ties: Sequence[str]) -> list[Column]:
     return [F.col(value).desc_nulls_last(), *[F.col(t).asc_nulls_first() for t in ties]]
 
 
-def running_share(df: DataFrame, value: str, ties: Sequence[str],
-                  rows_per_bucket: int = ROWS_PER_BUCKET, materialized: bool = False) -> DataFrame:
+def running_share(df: DataFrame, value: str, ties: Sequence[str]) -> DataFrame:
     """Add ``rank``, ``cumulative_value``, ``cumulative_percentage`` and ``abc_class``.
 
     Rows sort by ``value`` descending with NULLs last, then by ``ties``
-    ascending; the running sum includes the current row. The input is
-    checkpointed once (unless ``materialized`` says it already is), so it is
-    evaluated a single time. Up to ``rows_per_bucket`` rows the running sum is
-    one window. Beyond it the rows are cut into ordered buckets (see
-    :mod:`shoplens.functions.ordering`), each bucket is totalled, and a
-    window per bucket adds the totals of the buckets before it.
+    ascending; the running sum includes the current row. The rows
+    are dealt to ordered ranges, so equal values spread by their ties; each range is totalled,
+    and a window per range adds the totals of the ranges before it.
     """
     ties = list(ties)
     order = _order(value, ties)
-    df = df if materialized else reliable_checkpoint(df)
-    n = df.count()
     v = F.col(value)
-    if n <= rows_per_bucket:
-        whole = Window.partitionBy()
-        running = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = (df.withColumn("rank", F.row_number().over(whole.orderBy(*order)).cast("long"))
-                 .withColumn("_cum", F.sum(v).over(running))
-                 .withColumn("_total", F.sum(v).over(whole)))
-    else:
-        base = df
-        words = descending_value_words(base, value) + ascending_tie_words(base, ties)
-        keyed = base.select("*", *words)
-        names = [f"_k{i}" for i in range(len(words))]
-        buckets = -(-n // rows_per_bucket)
-        fraction = min(1.0, buckets * SAMPLES_PER_BUCKET / n)
-        picked = keyed.select(*names).sample(False, fraction, seed=7).toArrow()
-        sample = np.empty(picked.num_rows, dtype=key_dtype(len(names)))
-        for name in names:
-            sample[name] = picked.column(name).to_numpy()
-        bounds = cut_points(sample, buckets)
-        bucketed = keyed.withColumn("_b", bucket_of(bounds)(*[F.col(c) for c in names])).drop(*names)
-        before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-        # One row per bucket: at most len(bounds) + 1 rows, so the broadcast is bounded.
-        offsets = (bucketed.groupBy("_b").agg(F.sum(v).alias("_bs"), F.count(F.lit(1)).alias("_bn"))
-                   .select("_b",
-                           F.coalesce(F.sum("_bs").over(before), F.lit(0)).alias("_off"),
-                           F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_rank_off"),
-                           F.sum("_bs").over(Window.partitionBy()).alias("_total")))
-        inside = Window.partitionBy("_b").orderBy(*order)
-        running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = (bucketed.join(F.broadcast(offsets), "_b")
-               .withColumn("rank", (F.col("_rank_off") + F.row_number().over(inside)).cast("long"))
-               .withColumn("_cum", F.col("_off") + F.sum(v).over(running))
-               .drop("_b", "_off", "_rank_off"))
+    # Checkpointing fixes which row lies in which range before the ranges are totalled.
+    ranges = reliable_checkpoint(df.repartitionByRange(*order).withColumn("_b", F.spark_partition_id()))
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range.
+    offsets = (ranges.groupBy("_b").agg(F.sum(v).alias("_bs"), F.count(F.lit(1)).alias("_bn"))
+               .select("_b",
+                       F.coalesce(F.sum("_bs").over(before), F.lit(0)).alias("_off"),
+                       F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_rank_off"),
+                       F.sum("_bs").over(Window.partitionBy()).alias("_total")))
+    inside = Window.partitionBy("_b").orderBy(*order)
+    running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = (ranges.join(F.broadcast(offsets), "_b")
+           .withColumn("rank", (F.col("_rank_off") + F.row_number().over(inside)).cast("long"))
+           .withColumn("_cum", F.col("_off") + F.sum(v).over(running))
+           .drop("_b", "_off", "_rank_off"))
     cum = F.when(v.isNotNull(), money(F.col("_cum")))
     return (out.withColumn("cumulative_value", cum)
                .withColumn("cumulative_percentage",
@@ -234,7 +202,7 @@ def abc_xyz_rows(df: DataFrame, item: str, value: str, date: str, row_key: str)
     and the item-level XYZ statistics.
     """
     rows = reliable_checkpoint(df.select(row_key, item, value, date))
-    abc = running_share(rows.select(row_key, item, value), value, [item, row_key], materialized=True)
+    abc = running_share(rows.select(row_key, item, value), value, [item, row_key])
     xyz = xyz_classify(rows, item, value, date).select(item, "xyz_class")
     return (abc.join(xyz, item, "inner")
                .select(row_key, item, "abc_class", "xyz_class",

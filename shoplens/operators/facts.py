@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.session import broadcast_if_small
 
 SALES_FACT_COLUMNS = (
     "line_id", "order_id", "date_order", "warehouse_id", "warehouse", "product_id",
@@ -45,18 +44,20 @@ def product_dim(product_product: DataFrame, product_template: DataFrame,
     templates = product_template.select(
         F.col("id").alias("product_tmpl_id"), F.col("name").alias("product_name"),
         "categ_id", "vendor_id")
-    categories = product_category.select(F.col("id").alias("categ_id"), F.col("name").alias("category"))
+    categories = product_category.select(F.col("id").alias("_categ"), F.col("name").alias("category"))
+    known = F.col("categ_id") == F.col("_categ")
     return (variants
-            .join(broadcast_if_small(templates), "product_tmpl_id", how)
-            .join(broadcast_if_small(categories), "categ_id", how))
+            .join(templates, "product_tmpl_id", how)
+            .join(categories, known, how)
+            .drop("categ_id").withColumnRenamed("_categ", "categ_id"))
 
 
 def orders_with_warehouse(pos_order: DataFrame, stock_warehouse: DataFrame,
                           how: str = "inner") -> DataFrame:
     orders = pos_order.select(F.col("id").alias("order_id"), "date_order",
-                              F.col("location_id").alias("warehouse_id"))
+                              "location_id")
     warehouses = stock_warehouse.select(F.col("id").alias("warehouse_id"), F.col("name").alias("warehouse"))
-    return orders.join(broadcast_if_small(warehouses), "warehouse_id", how)
+    return orders.join(warehouses, F.col("location_id") == F.col("warehouse_id"), how).drop("location_id")
 
 
 def sales_lines(pos_order_line: DataFrame, pos_order: DataFrame, product_product: DataFrame,
@@ -73,7 +74,7 @@ def sales_lines(pos_order_line: DataFrame, pos_order: DataFrame, product_product
     orders = orders_with_warehouse(pos_order, stock_warehouse, how)
     products = product_dim(product_product, product_template, product_category, how)
     fact = (lines.join(orders, "order_id", how)
-                 .join(broadcast_if_small(products), "product_id", how))
+                 .join(products, "product_id", how))
     return fact.select(*SALES_FACT_COLUMNS, "vendor_id")
 
 
@@ -93,7 +94,7 @@ def vendor_fact(fact: DataFrame, res_partner: DataFrame) -> DataFrame:
     """Attach the vendor (a partner with ``supplier_rank > 0``) of each line's template."""
     vendors = (res_partner.where(F.col("supplier_rank") > 0)
                .select(F.col("id").alias("vendor_id"), F.col("display_name").alias("vendor")))
-    return (fact.join(broadcast_if_small(vendors), "vendor_id", "inner")
+    return (fact.join(vendors, "vendor_id", "inner")
                 .select("line_id", "vendor_id", "vendor", "categ_id", "category", "date_order",
                         "qty", "price_subtotal", "total_cost"))
 
@@ -129,8 +130,8 @@ def stock_fact(stock_quant: DataFrame, stock_location: DataFrame, product_produc
     variants = product_product.select(F.col("id").alias("product_id"), "product_tmpl_id")
     templates = product_template.select(F.col("id").alias("product_tmpl_id"),
                                         F.col("name").alias("product_name"))
-    products = variants.join(broadcast_if_small(templates), "product_tmpl_id").drop("product_tmpl_id")
-    return (quants.join(broadcast_if_small(locations), "location_id")
-                  .join(broadcast_if_small(products), "product_id")
+    products = variants.join(templates, "product_tmpl_id").drop("product_tmpl_id")
+    return (quants.join(locations, "location_id")
+                  .join(products, "product_id")
                   .select("quant_id", "product_id", "product_name", "location_id", "location", "usage",
                           "quantity", "reserved_quantity"))

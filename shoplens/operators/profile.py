@@ -67,7 +67,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str],
 
 def histogram(df: DataFrame, column: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Counts in ``bins`` equal-width bins over ``[min, max]``; empty bins are 0."""
-    v = F.col(column).cast("double")
+    v, exact = F.col(column).cast("double"), F.col(column).cast("decimal(28,4)")
     lo, hi = df.agg(F.min(v), F.max(v)).first()
     spark = df.sparkSession
     if lo is None:
@@ -76,7 +76,11 @@ def histogram(df: DataFrame, column: str, bins: int = HISTOGRAM_BINS) -> DataFra
     if width == 0:
         b = F.lit(1)
     else:
-        b = F.least(F.floor((v - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(bins))
+        # Whole-number division of decimals: a value on an edge opens its bin, free of rounding.
+        least, most = df.agg(F.min(exact), F.max(exact)).first()
+        steps = ((exact - F.lit(least)) * bins).cast("decimal(38,4)")
+        spread = F.lit(most - least).cast("decimal(38,4)")
+        b = F.least(((steps - steps % spread) / spread).cast("int") + 1, F.lit(bins))
     counts = df.where(v.isNotNull()).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return (grid.join(F.broadcast(counts), "bin", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.facts import unique_rows
-from shoplens.session import broadcast_if_small, reliable_checkpoint
+from shoplens.session import reliable_checkpoint
 
 REASONS = ("missing_order", "missing_product", "null_amount")
 
@@ -18,7 +18,7 @@ def check_order_lines(pos_order_line: DataFrame, pos_order: DataFrame,
     orders = pos_order.select(F.col("id").alias("order_id"), F.lit(True).alias("_has_order"))
     products = product_product.select(F.col("id").alias("product_id"), F.lit(True).alias("_has_product"))
     checked = (lines.join(orders, "order_id", "left")
-                    .join(broadcast_if_small(products), "product_id", "left"))
+                    .join(products, "product_id", "left"))
     reason = (F.when(F.col("_has_order").isNull(), REASONS[0])
                .when(F.col("_has_product").isNull(), REASONS[1])
                .when(F.col("price_subtotal").isNull(), REASONS[2]))

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import money
 from shoplens.operators import text
-from shoplens.session import broadcast_if_small
 
 DIMENSIONS = ("w", "c", "v", "y")
 
@@ -40,7 +39,7 @@ def sales_cube(fact: DataFrame, res_partner: DataFrame) -> DataFrame:
                  .agg(F.sum("price_subtotal").alias("total")))
     vendors = (res_partner.where(F.col("supplier_rank") > 0)
                .select(F.col("id").alias("vendor_id"), F.col("display_name").alias("vendor")))
-    keyed = (grain.join(broadcast_if_small(vendors), "vendor_id", "left")
+    keyed = (grain.join(vendors, "vendor_id", "left")
                   .select(name_key(F.col("warehouse")).alias("w"), name_key(F.col("category")).alias("c"),
                           name_key(F.col("vendor")).alias("v"), "y", "total"))
     return keyed.cube(*DIMENSIONS).agg(F.grouping_id().alias("gid"), F.sum("total").alias("total"))

@@ -17,7 +17,6 @@ from shoplens.functions.expressions import (
     ci_equals, ci_in, in_years, money, month_start, period_start, ratio, sales_sums,
     squash, with_profit,
 )
-from shoplens.session import broadcast_if_small
 
 REPORT_COLUMNS = ("revenue", "quantity", "profit", "margin")
 
@@ -83,11 +82,11 @@ def inventory_valuation(stock_valuation_layer: DataFrame, product_product: DataF
         money(F.sum("remaining_qty")).alias("remaining_qty"),
         money(F.sum("remaining_value")).alias("remaining_value"))
     names = (product_product.select(F.col("id").alias("product_id"), "product_tmpl_id")
-             .join(broadcast_if_small(product_template.select(
-                 F.col("id").alias("product_tmpl_id"), F.col("name").alias("product_name"))),
+             .join(product_template.select(
+                 F.col("id").alias("product_tmpl_id"), F.col("name").alias("product_name")),
                  "product_tmpl_id", "inner")
              .drop("product_tmpl_id"))
-    return (per_product.join(broadcast_if_small(names), "product_id", "left")
+    return (per_product.join(names, "product_id", "left")
                        .select("product_id", "product_name", "remaining_qty", "remaining_value"))
 
 

@@ -114,8 +114,9 @@ def classify_intent(chat: DataFrame) -> DataFrame:
 
 def _entity_patterns(kind: str) -> tuple[str, str]:
     preps, triggers = ENTITY_WORDS[kind]
-    first = (rf"{FLAGS}(?:{_alt(preps)})\s+(?:the\s+)?(?:{_alt(triggers)})\s+(?:named|called)?\s+"
-             + NAME)
+    # Locations alone may be introduced as "store named ..."; they need a second space then.
+    called = r"(?:named|called)?\s+" if kind == "locations" else ""
+    first = rf"{FLAGS}(?:{_alt(preps)})\s+(?:the\s+)?(?:{_alt(triggers)})\s+{called}" + NAME
     second = rf"{FLAGS}(?:{_alt(triggers)})\s+" + NAME
     return first, second
 
@@ -186,6 +187,11 @@ def _as_text(v):
     return v if isinstance(v, str) else json.dumps(v)
 
 
+def _no_constant(name: str):
+    """NaN and Infinity are no JSON, though Python reads them."""
+    raise ValueError(name)
+
+
 def read_intent(text: str | None) -> dict:
     """Strict JSON reading of one intent text (the per-row helper behind the UDF)."""
     empty = {"parsed": False, "query_type": None, "locations": None, "categories": None,
@@ -193,8 +199,9 @@ def read_intent(text: str | None) -> dict:
     if text is None:
         return empty
     try:
-        obj = json.loads(text)
-    except ValueError:
+        obj = json.loads(text, parse_constant=_no_constant)
+        json.dumps(obj, ensure_ascii=False).encode()  # a lone surrogate is no text
+    except (ValueError, RecursionError):
         return empty
     if not isinstance(obj, dict):
         return empty

@@ -1,4 +1,4 @@
-"""Session helpers: shared storage locations and size-checked broadcasts."""
+"""Session helpers: shared storage locations and checkpoints."""
 
 from __future__ import annotations
 
@@ -6,11 +6,6 @@ import hashlib
 import weakref
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Dimension tables up to this many rows are broadcast; larger ones are joined
-# by shuffle, where adaptive execution can still split a skewed key.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -54,7 +49,7 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-# Per-session memory of facts about immutable inputs (size checks, table reads).
+# Per-session memory of facts about immutable inputs (table reads).
 _MEMO: "weakref.WeakKeyDictionary[SparkSession, dict]" = weakref.WeakKeyDictionary()
 
 
@@ -64,26 +59,3 @@ def session_memo(spark: SparkSession) -> dict:
     if memo is None:
         memo = _MEMO[spark] = {}
     return memo
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds no more than ``max_rows`` rows (reads at most one more).
-
-    The answer is remembered for the session by the plan's semantic hash, so
-    a dimension is counted once however many jobs join it
-    (:func:`shoplens.sources.tables.refresh_tables` forgets it).
-    """
-    memo = session_memo(df.sparkSession)
-    key = ("rows<=", df.semanticHash(), max_rows)
-    if key not in memo:
-        memo[key] = df.limit(max_rows + 1).count() <= max_rows
-    return memo[key]
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count.
-
-    Above the bound the join is left to the planner, which shuffles both sides
-    and, with adaptive execution, splits skewed partitions.
-    """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df

@@ -78,35 +78,43 @@ def test_abc_xyz_item_and_row_level(spark):
     assert matrix == {"A": (0, 0, 1), "B": (0, 0, 0), "C": (1, 0, 0)}
 
 
-def _running(df, rows_per_bucket):
-    out = c.running_share(df, "value", ["k1", "k2"], rows_per_bucket=rows_per_bucket)
-    return sorted((r["k1"], r["k2"], r["rank"], r["cumulative_value"], r["abc_class"]) for r in out.collect())
+def _running(df):
+    out = c.running_share(df, "value", ["k1", "k2"]).collect()
+    return sorted((r["rank"], r["k1"], r["k2"], r["cumulative_value"], r["abc_class"]) for r in out)
 
 
-def test_bucketed_running_total_equals_one_window(spark):
+def _one_by_one(rows):
+    """The same running totals, added up in plain Python."""
+    rows = sorted(rows, key=lambda r: (r[2] is None, -(r[2] or 0), r[0], r[1]))
+    total = sum(v for _, _, v in rows if v is not None)
+    out, cum = [], 0
+    for rank, (k1, k2, v) in enumerate(rows, 1):
+        cum += v or 0
+        share = 100 * cum / total if total else None
+        label = "C" if v is None or share is None else "A" if share <= 80 else "B" if share <= 95 else "C"
+        out.append((rank, k1, k2, None if v is None else cum, label))
+    return out
+
+
+def test_running_total_with_a_hot_value(spark):
     # Made-up values with a hot repeated value (a third of the rows), ties in the first key and NULLs.
     rows = [(k % 5, k, D(2.5) if k % 3 == 0 else (None if k % 17 == 0 else D(k % 97) - D(20)))
             for k in range(3000)]
     df = spark.createDataFrame(rows, "k1 long, k2 long, value decimal(18,4)")
-    assert _running(df, 200) == _running(df, 10_000)
+    assert _running(df) == _one_by_one(rows)
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(st.integers(0, 3), st.one_of(st.none(), st.integers(-50, 200))),
                 min_size=1, max_size=60))
-def test_bucketed_running_total_property(spark, values):
+def test_running_total_property(spark, values):
     rows = [(k1, i, None if v is None else D(v)) for i, (k1, v) in enumerate(values)]
     df = spark.createDataFrame(rows, "k1 long, k2 long, value decimal(18,4)").repartition(3)
-    assert _running(df, 7) == _running(df, 10_000)
+    assert _running(df) == _one_by_one(rows)
 
 
-def test_bucketed_running_total_with_text_ties(spark):
-    # Made-up rows: text item keys, many equal values; cut points fall back to the value alone.
+def test_running_total_with_text_ties(spark):
+    # Made-up rows: text item keys and many equal values.
     rows = [(f"item-{k % 50:03d}", k, D(7) if k % 4 == 0 else D(k % 31)) for k in range(1500)]
     df = spark.createDataFrame(rows, "k1 string, k2 long, value decimal(18,4)")
-    small = c.running_share(df, "value", ["k1", "k2"], rows_per_bucket=100)
-    whole = c.running_share(df, "value", ["k1", "k2"], rows_per_bucket=10_000)
-
-    def key(out):
-        return sorted((r["k1"], r["k2"], r["rank"], r["cumulative_value"], r["abc_class"]) for r in out.collect())
-    assert key(small) == key(whole)
+    assert _running(df) == _one_by_one(rows)

@@ -144,7 +144,7 @@ def test_streaming_monthly_sales_survives_restart(spark, root, scratch_dir):
     paths = _split_source(spark, root, os.path.join(scratch_dir, "src"), 3)
     table_root = os.path.join(scratch_dir, "tables")
     os.makedirs(table_root)
-    os.link(os.path.join(root, "pos_order.parquet"), os.path.join(table_root, "pos_order.parquet"))
+    os.symlink(os.path.join(root, "pos_order.parquet"), os.path.join(table_root, "pos_order.parquet"))
     staged = os.path.join(table_root, "pos_order_line.parquet")
     target = os.path.join(scratch_dir, "monthly")
     _stage(paths, 1, staged)
