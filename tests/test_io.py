@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import os
 
 import pytest
@@ -64,7 +65,7 @@ def test_export_round_trip_and_replace(spark, root, scratch_dir):
     assert years and all(os.path.isdir(os.path.join(target, d)) for d in years)
     with open(next(os.path.join(target, years[0], f) for f in os.listdir(os.path.join(target, years[0]))
                    if f.endswith(".csv")), encoding="utf-8") as fh:
-        assert fh.readline().strip() == "warehouse_id,warehouse,month,revenue"
+        assert next(csv.reader(fh)) == ["warehouse_id", "warehouse", "month", "revenue"]
     before = rows_of(first)
     assert rows_of(io.export_result(spark, root, target)) == before
 
