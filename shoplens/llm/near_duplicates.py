@@ -16,9 +16,8 @@ SHINGLE = 5
 # Two documents link if the shared shingles are this many percent of all of theirs.
 PERCENT = 75
 # Candidates agree on all hash minima of a band. At 75 % similarity, two documents share none
-# of the bands with a chance of 3 in 10**10, or 3 in 10**9 for the fine ones; at more, with less.
+# of the bands with a chance of 3 in 10**10; at more, with less.
 BANDS, MINIMA = 40, 3
-FINE_BANDS, FINE_MINIMA = 100, 6
 # Coordinates of the points that bound the overlap of two documents.
 GROUPS = 128
 # Documents of a band outside its main component that are compared with all others at once.
@@ -46,17 +45,17 @@ def shingle_set(text: bytes) -> np.ndarray:
     return np.unique(found)
 
 
-def band_keys(shingles: np.ndarray, bands: int = BANDS, minima: int = MINIMA) -> np.ndarray:
+def band_keys(shingles: np.ndarray) -> np.ndarray:
     """One key for each band of hash minima; none for an empty set."""
     if not len(shingles):
         return np.empty(0, np.int64)
-    random = np.random.default_rng(minima).integers(0, 2**63, (2, bands * minima), dtype=np.uint64)
+    random = np.random.default_rng(MINIMA).integers(0, 2**63, (2, BANDS * MINIMA), dtype=np.uint64)
     factors, shifts = random[0] * np.uint64(2) + np.uint64(1), random[1]
-    least = np.full(bands * minima, 2**64 - 1, np.uint64)
+    least = np.full(BANDS * MINIMA, 2**64 - 1, np.uint64)
     for i in range(0, len(shingles), 2048):
         np.minimum(least, (shingles[i : i + 2048, None] * factors + shifts).min(axis=0), out=least)
-    keys = np.arange(bands, dtype=np.uint64)
-    for column in least.reshape(bands, minima).T:
+    keys = np.arange(BANDS, dtype=np.uint64)
+    for column in least.reshape(BANDS, MINIMA).T:
         keys = mix(keys + column)
     return keys.view(np.int64)
 
@@ -132,17 +131,23 @@ def join_components(labels: DataFrame, links: DataFrame) -> DataFrame:
         labels = stored(moved.select("doc_id", F.coalesce("to", "component").alias("component")))
 
 
-def fine_bands(sets: DataFrame) -> DataFrame:
-    """Bands (key, doc_id) of more minima, which keep apart documents that share a passage only."""
+def overlap_limits(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each of the ``members``, ``least_n`` and the most shingles it can share with others of them.
+
+    Shingles that no other member has can't be shared. Ids with several texts have the size of
+    the smallest one, and all shingles of the largest count as shared.
+    """
+    inside = sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    holders = inside.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+    alone = holders.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("alone"))
+    sizes = inside.groupBy("doc_id").agg(F.min("n").alias("least_n"), F.max("n").alias("most_n"), F.count("*").alias("texts"))
+    own = F.when(F.col("texts") == 1, F.coalesce("alone", F.lit(0))).otherwise(0)
+    return stored(sizes.join(alone, "doc_id", "left").select("doc_id", "least_n", (F.col("most_n") - own).alias("sharable")))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shingles = [np.array(x, np.int64).view(np.uint64) for x in batch.column("shingles").to_pylist()]
-            keys = _lists([band_keys(x, FINE_BANDS, FINE_MINIMA) for x in shingles], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), keys], ["doc_id", "keys"])
 
-    kind = sets.schema["doc_id"].dataType.simpleString()
-    return sets.select("doc_id", "shingles").mapInArrow(run, f"doc_id {kind}, keys array<long>").select(F.explode("keys").alias("key"), "doc_id")
+def can_link(sharable: Column, n: Column, other_n: Column) -> Column:
+    """Whether ``sharable`` common shingles would do for two documents of these sizes."""
+    return (100 + PERCENT) * sharable >= PERCENT * (n + other_n)
 
 
 def mixed_bands(bands: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
@@ -164,9 +169,9 @@ def link_bands(bands: DataFrame, sets: DataFrame) -> DataFrame:
     most copies, and then a few times with a random member of each band's main component.
     After that only bands over several components matter: there, the documents outside the
     main component are compared with all that are not in their own. So a large group of
-    copies never yields all of its pairs. Bands with many such documents come from passages
-    that unlike documents share; their documents are dealt to finer bands, and what stays
-    together there is compared in growing turns until nothing is left.
+    copies never yields all of its pairs. Documents leave a band before that if too few of
+    their shingles occur in any other document there: those that share a passage only, or
+    that were edited too much. Bands with many documents left are compared in growing turns.
     """
 
     def merge(labels: DataFrame, a: Column, b: Column, met: DataFrame) -> DataFrame:
@@ -177,6 +182,11 @@ def link_bands(bands: DataFrame, sets: DataFrame) -> DataFrame:
     first = bands.join(leaders, "key").groupBy("doc_id").agg(F.min("lead").alias("lead")).where("doc_id != lead")
     labels = sets.select("doc_id", F.col("doc_id").alias("component")).distinct()
     labels = merge(labels, F.col("doc_id"), F.col("lead"), first)
+    bands = mixed_bands(bands, labels, 0).select("key", "doc_id")
+    bands = bands.join(overlap_limits(bands, sets), "doc_id")
+    smallest = bands.groupBy("key").agg(F.min("least_n").alias("smallest"))
+    likely = can_link(F.col("sharable"), F.col("least_n"), F.col("smallest"))
+    bands = stored(bands.join(smallest, "key").where(likely).drop("smallest"))
     for turn in range(MEETINGS):
         outside = mixed_bands(bands, labels, turn).where("component != main")
         labels = merge(labels, F.col("doc_id"), F.col("lead"), outside)
@@ -185,13 +195,14 @@ def link_bands(bands: DataFrame, sets: DataFrame) -> DataFrame:
         mixed = mixed_bands(bands, labels, probes)
         if mixed.isEmpty():
             return labels
-        chosen = F.pmod(F.xxhash64("doc_id", F.lit(probes)), "rest") < (0 if probes == PROBES else probes)
+        chosen = F.pmod(F.xxhash64("doc_id", F.lit(probes)), "rest") < probes
         probed = (F.col("component") != F.col("main")) & ((F.col("rest") <= probes) | chosen)
         one, other = mixed.where(probed).alias("l"), mixed.alias("r")
-        met = one.join(other, F.col("l.key") == F.col("r.key")).where("l.component != r.component")
+        sizes = F.col("l.least_n"), F.col("r.least_n")
+        likely = can_link(F.least("l.sharable", "r.sharable"), *sizes)
+        met = one.join(other, (F.col("l.key") == F.col("r.key")) & (F.col("l.component") != F.col("r.component")) & likely)
         labels = merge(labels, F.col("l.doc_id"), F.col("r.doc_id"), met)
-        left = mixed.where((F.col("rest") > probes) & ~probed).select("key", "doc_id")
-        bands = stored(fine_bands(sets.join(left.select("doc_id").distinct(), "doc_id", "left_semi"))) if probes == PROBES else left
+        bands = mixed.where((F.col("rest") > probes) & ~probed).select(bands.columns)
         probes *= 4
 
 
