@@ -95,11 +95,15 @@ def _enough(shared: Column) -> Column:
     return 100 * shared >= PERCENT * (F.col("n") + F.col("other_n") - shared)
 
 
+def _overlap_bound(counts: Column, other: Column) -> Column:
+    """Two sets have at most the smaller count of each group in common."""
+    return F.aggregate(F.zip_with(counts, other, lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
+
+
 def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough.
 
-    Documents have at most as many shingles in common as the sum of the smaller count in each
-    group. Only pairs that this bound leaves are compared shingle by shingle.
+    Only pairs that the bound of their counts leaves are compared shingle by shingle.
     """
 
     def both(pairs: DataFrame, column: str) -> DataFrame:
@@ -107,8 +111,7 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         other = sets.select(F.col("doc_id").alias("b"), F.col("n").alias("other_n"), F.col(column).alias("other"))
         return pairs.join(one, "a").join(other, "b")
 
-    bound = F.aggregate(F.zip_with("counts", "other", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
-    likely = both(pairs, "counts").where(_enough(bound)).select("a", "b").distinct()
+    likely = both(pairs, "counts").where(_enough(_overlap_bound(F.col("counts"), F.col("other")))).select("a", "b").distinct()
     return both(likely, "shingles").where(_enough(F.size(F.array_intersect("shingles", "other")))).select("a", "b").distinct()
 
 
@@ -197,9 +200,14 @@ def link_bands(bands: DataFrame, sets: DataFrame) -> DataFrame:
             return labels
         chosen = F.pmod(F.xxhash64("doc_id", F.lit(probes)), "rest") < probes
         probed = (F.col("component") != F.col("main")) & ((F.col("rest") <= probes) | chosen)
-        one, other = mixed.where(probed).alias("l"), mixed.alias("r")
-        sizes = F.col("l.least_n"), F.col("r.least_n")
-        likely = can_link(F.least("l.sharable", "r.sharable"), *sizes)
+        keys = mixed.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+        points = sets.select("doc_id", "n", "counts").join(keys, "doc_id")
+        one = mixed.where(probed).join(points, "doc_id").alias("l")
+        other = mixed.join(points.withColumnRenamed("n", "other_n"), "doc_id").alias("r")
+        # Each pair meets in its first common band only, and the cheapest condition comes first.
+        likely = can_link(F.least("l.sharable", "r.sharable"), F.col("l.least_n"), F.col("r.least_n"))
+        likely = likely & (F.col("l.key") == F.array_min(F.array_intersect("l.keys", "r.keys")))
+        likely = likely & _enough(_overlap_bound(F.col("l.counts"), F.col("r.counts")))
         met = one.join(other, (F.col("l.key") == F.col("r.key")) & (F.col("l.component") != F.col("r.component")) & likely)
         labels = merge(labels, F.col("l.doc_id"), F.col("r.doc_id"), met)
         bands = mixed.where((F.col("rest") > probes) & ~probed).select(bands.columns)
