@@ -18,6 +18,8 @@ from shoplens.llm.suffix_array import suffix_array
 LENGTH = 50
 # Each string belongs to the least hash of its substrings of this many bytes, its anchor.
 ANCHOR = 24
+# Segments without a string of this many bytes in common with another document aren't sorted.
+COMMON = 36
 # Bytes that one suffix array sorts, more only if one anchor has more.
 BLOCK = 1_000_000
 
@@ -87,6 +89,22 @@ def shared_segments(table: DataFrame) -> DataFrame:
     return table.repartition("anchor").mapInArrow(run, "anchor long, digest long, doc_id long, start int, size int, first boolean")
 
 
+def with_common_string(texts: list[bytes], docs: np.ndarray) -> np.ndarray:
+    """Which texts have a string of ``COMMON`` bytes that a text of another document has, by hash."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    sizes = np.array([len(x) for x in texts])
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    at = np.flatnonzero(np.arange(len(data)) + COMMON <= np.cumsum(sizes)[owner])
+    hashes = span_hashes(prefix_sums(data), at, at + COMMON)
+    order = np.argsort(hashes)
+    owner, hashes = owner[at[order]], hashes[order]
+    groups = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+    common = np.minimum.reduceat(docs[owner], groups) != np.maximum.reduceat(docs[owner], groups)
+    found = np.zeros(len(texts), bool)
+    found[owner[np.repeat(common, np.diff([*groups, len(owner)]))]] = True
+    return found
+
+
 def covered_starts(texts: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
     """For each text, the starts of its 50-byte strings that a text of a smaller document has.
 
@@ -133,6 +151,10 @@ def compare_segments(variants: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in blocks(batches):
             _, docs, starts, texts = zip(*rows, strict=True)
+            likely = np.flatnonzero(with_common_string(texts, np.array(docs)))
+            if not len(likely):
+                continue
+            docs, starts, texts = ([column[i] for i in likely] for column in (docs, starts, texts))
             spans = []
             for doc, start, found in zip(docs, starts, covered_starts(texts, np.array(docs)), strict=True):
                 for run in np.split(found, np.flatnonzero(np.diff(found) != 1) + 1) if len(found) else []:
