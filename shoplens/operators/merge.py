@@ -10,23 +10,16 @@ about to be replaced.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplens.session import reliable_checkpoint
+from shoplens.sources.tables import stored_table
 
 BUCKET_WIDTH = 1_000_000
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def latest_per_key(df: DataFrame, key: str, version: str, prefer: str | None = None) -> DataFrame:
     """One row per ``key``: the latest ``version``; on ties the lowest ``prefer`` wins."""
     order = [F.col(version).desc()] + ([F.col(prefer).asc()] if prefer else [])
@@ -47,11 +40,12 @@ def upsert(incoming: DataFrame, target: str, key: str = "id", version: str = "wr
     bucket = F.floor(F.col(key) / F.lit(bucket_width)).cast("long").alias("key_range")
     # Exact copies collapse map-side first, so a large group of copies never meets in one task.
     fresh = incoming.distinct().select(*columns, bucket, F.lit(1).alias("_src"))
-    if _exists(spark, target):
+    stored = stored_table(spark, target)
+    if stored is not None:
         # A semi-join on the partition column: dynamic partition pruning reads only the
         # ranges the incoming rows touch.
         touched = fresh.select("key_range").distinct()
-        current = (spark.read.parquet(target).join(touched, "key_range", "left_semi")
+        current = (stored.join(touched, "key_range", "left_semi")
                    .select(*columns, "key_range", F.lit(0).alias("_src")))
         fresh = current.unionByName(fresh)
     merged = reliable_checkpoint(latest_per_key(fresh, key, version, prefer="_src").drop("_src"))
@@ -59,5 +53,6 @@ def upsert(incoming: DataFrame, target: str, key: str = "id", version: str = "wr
            .option("partitionOverwriteMode", "dynamic").partitionBy("key_range").parquet(target))
 
 
-def read_target(spark: SparkSession, target: str, columns) -> DataFrame:
-    return spark.read.parquet(target).select(*columns)
+def read_target(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The merged table; it has no rows, but its columns, if only empty exports were merged."""
+    return spark.read.schema(schema).parquet(target).select(*schema.names)

@@ -15,18 +15,16 @@ dropped for arriving late.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoplens.sources.tables import stored_table
+
 
 def _written_ids(spark: SparkSession, target: str, lo, hi) -> DataFrame | None:
-    try:
-        table = spark.read.parquet(target)
-    except AnalysisException:
-        return None
-    return table.where(F.col("id").between(lo, hi)).select("id")
+    table = stored_table(spark, target)
+    return None if table is None else table.where(F.col("id").between(lo, hi)).select("id")
 
 
 def append_new_lines(batch: DataFrame, target: str) -> None:
@@ -37,8 +35,6 @@ def append_new_lines(batch: DataFrame, target: str) -> None:
     rows.persist()
     try:
         lo, hi = rows.agg(F.min("id"), F.max("id")).first()
-        if lo is None:
-            return
         written = _written_ids(batch.sparkSession, target, lo, hi)
         fresh = rows if written is None else rows.join(written, "id", "left_anti")
         fresh.write.mode("append").parquet(target)

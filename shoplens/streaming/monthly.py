@@ -19,6 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.expressions import money, month_start
 
+CONTRIBUTION = "month date, warehouse_id bigint, revenue decimal(28,4), lines bigint"
+
 
 def unique_line_stream(lines: DataFrame) -> DataFrame:
     """The order-line stream with each id once, reduced to the columns the totals need."""
@@ -30,7 +32,7 @@ def batch_contribution(batch: DataFrame, pos_order: DataFrame) -> DataFrame:
     lo, hi = batch.agg(F.min("order_id"), F.max("order_id")).first()
     if lo is None:
         return batch.sparkSession.createDataFrame(
-            [], "month date, warehouse_id bigint, revenue decimal(28,4), lines bigint")
+            [], CONTRIBUTION)
     orders = (pos_order.where(F.col("id").between(lo, hi))
               .select(F.col("id").alias("order_id"), "date_order"))
     return (batch.join(orders, "order_id", "inner")
@@ -59,6 +61,6 @@ def maintain_monthly_sales(lines: DataFrame, pos_order: DataFrame, target: str,
 
 def current_monthly_sales(spark: SparkSession, target: str) -> DataFrame:
     """Totals per (month, warehouse): the sum of every recorded batch contribution."""
-    return (spark.read.parquet(target)
+    return (spark.read.schema(f"{CONTRIBUTION}, batch_id int").parquet(target)
                  .groupBy("month", "warehouse_id")
                  .agg(money(F.sum("revenue")).alias("revenue"), F.sum("lines").cast("long").alias("lines")))

@@ -78,7 +78,7 @@ def test_upsert_matches_latest_and_is_idempotent(spark, root, scratch_dir):
     other = os.path.join(scratch_dir, "lines_in_batches")
     for part in (lines.where(F.col("id") % 2 == 1), lines.where(F.col("id") % 2 == 0), lines):
         merge.upsert(part, other, bucket_width=500)
-    assert rows_of(merge.read_target(spark, other, lines.columns)) == first
+    assert rows_of(merge.read_target(spark, other, lines.schema)) == first
 
 
 def test_upsert_later_write_wins(spark, scratch_dir):
@@ -91,7 +91,7 @@ def test_upsert_later_write_wins(spark, scratch_dir):
                    "UNION ALL SELECT 2L, 'new', TIMESTAMP_NTZ'2024-01-03 00:00:00'")
     merge.upsert(v1, target)
     merge.upsert(v0, target)
-    got = sorted(tuple(r) for r in merge.read_target(spark, target, ["id", "name"]).collect())
+    got = sorted(tuple(r) for r in merge.read_target(spark, target, v1.schema).select("id", "name").collect())
     assert got == [(1, "a"), (2, "new")]
     assert spark.createDataFrame([], cols).columns == ["id", "name", "write_date"]
 
@@ -158,6 +158,21 @@ def test_streaming_monthly_sales_survives_restart(spark, root, scratch_dir):
     assert_same(got, duck(root), STREAMING_MONTHLY_SALES_SQL)
 
 
+def test_writing_jobs_accept_an_empty_export(spark, sf0001, scratch_dir):
+    table_root = os.path.join(scratch_dir, "tables")
+    for table in ("pos_order", "pos_order_line"):
+        read_table(spark, sf0001, table).limit(0).write.parquet(os.path.join(table_root, f"{table}.parquet"))
+    jobs = (io.order_line_upsert, streams.order_line_stream_ingest, streams.streaming_monthly_sales)
+    for job in jobs:
+        for _ in range(2):
+            assert job(spark, table_root, os.path.join(scratch_dir, job.__name__)).count() == 0
+    # Lines that arrive after the empty export are merged as usual.
+    lines = read_table(spark, sf0001, "pos_order_line")
+    target = os.path.join(scratch_dir, "order_line_upsert")
+    merge.upsert(lines, target)
+    assert merge.read_target(spark, target, lines.schema).count() == lines.select("id").distinct().count()
+
+
 def test_abc_xyz_job_writes_five_tables(spark, root, scratch_dir):
     target = os.path.join(scratch_dir, "job")
     got = classify.abc_xyz_job(spark, root, target)
