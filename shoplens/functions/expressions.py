@@ -7,6 +7,7 @@ code generation and can be pushed towards the scan where Spark allows it.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,15 +51,26 @@ def ntz(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def in_years(c: str | Column, first: int, last: int | None = None) -> Column:
-    """``c`` lies in calendar years ``first`` to ``last`` inclusive.
+def period_bounds(period: int | str) -> tuple[date, date]:
+    """First day of a year (``2023``), month (``'2023-05'``) or day (``'2023-05-17'``), and of the next one."""
+    parts = [int(part) for part in str(period).split("-")]
+    start = date(*(parts + [1, 1])[:3])
+    if len(parts) == 1:
+        return start, date(start.year + 1, 1, 1)
+    if len(parts) == 2:
+        return start, date(start.year + start.month // 12, start.month % 12 + 1, 1)
+    return start, start + timedelta(days=1)
+
+
+def in_period(c: str | Column, first: int | str, last: int | str | None = None) -> Column:
+    """``c`` lies in the periods ``first`` to ``last`` inclusive: years, months or days.
 
     Written as a half-open timestamp range so that Parquet scans can skip
     row groups by their statistics (``year(c) = y`` could not be pushed).
     """
-    last = first if last is None else last
+    start, end = period_bounds(first)[0], period_bounds(first if last is None else last)[1]
     c = col_of(c)
-    return (c >= ntz(f"{first:04d}-01-01 00:00:00")) & (c < ntz(f"{last + 1:04d}-01-01 00:00:00"))
+    return (c >= ntz(f"{start} 00:00:00")) & (c < ntz(f"{end} 00:00:00"))
 
 
 def month_start(c: str | Column) -> Column:

@@ -1,19 +1,19 @@
 """Fact tables: order lines, payments, stock and vendors joined to their dimensions.
 
-Join strategy. Copied rows agree in every column, so they are removed with a
-whole-row ``distinct``, whose partial aggregation collapses copies inside
-each map task before anything is shuffled; even a group of copies holding a
+Join strategy. Copied rows agree in every column, so they are removed by an
+aggregation whose partial step collapses copies inside each map task before
+anything is shuffled; even a group of copies holding a
 third of all rows then sends one row per task. Order lines and orders are
 both large, so they meet in a shuffle on ``order_id``, where adaptive
 execution splits an oversized order. Products, categories, warehouses and
-partners are dimensions: they are broadcast after a row-count check, which
-also keeps the very frequent products (a shopping bag is on about a tenth of
-all lines) away from any single shuffle partition.
+partners are dimensions: Spark broadcasts them while their size in bytes is
+below its threshold, and splits a very frequent product (a shopping bag is on
+about a tenth of all lines) when it has to shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,17 +26,29 @@ SALES_FACT_COLUMNS = (
 LINE_MEASURES = ("qty", "price_unit", "price_subtotal", "total_cost")
 
 
+PAYMENT_COLUMNS = ("payment_date", "amount", "payment_status", "customer_name", "card_type")
+
+
 def unique_rows(df: DataFrame, columns) -> DataFrame:
     """Rows of ``df`` reduced to ``columns``, each distinct row once.
 
-    Rows that share an id are exact copies, so this keeps each id once. The
-    whole-row ``distinct`` is a hash aggregation with a map-side partial step
-    (a keyed ``first()`` over text would need a sort, and de-duplicating after
-    a shuffle on another key would send a large group of copies to one task).
+    Rows that share an id are exact copies, so this keeps each id once. It works for text
+    columns too, where a ``first()`` per key would need a sort.
     """
     return df.select(*columns).distinct()
 
 
+def unique_lines(pos_order_line: DataFrame) -> DataFrame:
+    """Order lines with their join keys and measures, each id once.
+
+    Rows that share an id are exact copies, so any of them gives the measures. Spark
+    drops the measures that a query doesn't use before it shuffles; it couldn't if
+    they were grouping columns. Numbers keep this a hash aggregation.
+    """
+    return (pos_order_line.groupBy(F.col("id").alias("line_id"), "order_id", "product_id")
+            .agg(*[F.first(c).alias(c) for c in LINE_MEASURES]))
+
+
 def product_dim(product_product: DataFrame, product_template: DataFrame,
                 product_category: DataFrame, how: str = "inner") -> DataFrame:
     """Variants with their template and category: one row per variant."""
@@ -62,26 +74,31 @@ def orders_with_warehouse(pos_order: DataFrame, stock_warehouse: DataFrame,
 
 def sales_lines(pos_order_line: DataFrame, pos_order: DataFrame, product_product: DataFrame,
                 product_template: DataFrame, product_category: DataFrame,
-                stock_warehouse: DataFrame, how: str = "inner") -> DataFrame:
+                stock_warehouse: DataFrame, how: str = "inner",
+                of_products: Column | None = None) -> DataFrame:
     """The wide sales fact: every order line once, with its order, product and warehouse.
 
     ``how='inner'`` drops lines that miss any match; ``how='left'`` keeps every
     line and leaves the missing side NULL. The result carries ``vendor_id`` on
     top of :data:`SALES_FACT_COLUMNS`; unused columns are pruned by Spark.
+
+    ``of_products``, a condition on ``product_name``, ``category`` and the product ids,
+    keeps the lines of those products only, and does so before lines are shuffled.
     """
-    lines = unique_rows(pos_order_line, ["id", "order_id", "product_id", *LINE_MEASURES])
-    lines = lines.withColumnRenamed("id", "line_id")
     orders = orders_with_warehouse(pos_order, stock_warehouse, how)
     products = product_dim(product_product, product_template, product_category, how)
-    fact = (lines.join(orders, "order_id", how)
+    if of_products is not None:
+        products = products.where(of_products)
+        pos_order_line = pos_order_line.join(products.select("product_id"), "product_id", "left_semi")
+    fact = (unique_lines(pos_order_line).join(orders, "order_id", how)
                  .join(products, "product_id", how))
     return fact.select(*SALES_FACT_COLUMNS, "vendor_id")
 
 
-def sales_fact(t, how: str = "inner") -> DataFrame:
+def sales_fact(t, how: str = "inner", of_products: Column | None = None) -> DataFrame:
     """:func:`sales_lines` over a :class:`~shoplens.sources.tables.RetailTables`."""
     return sales_lines(t.pos_order_line, t.pos_order, t.product_product, t.product_template,
-                       t.product_category, t.stock_warehouse, how)
+                       t.product_category, t.stock_warehouse, how, of_products)
 
 
 def relax_joins(t) -> DataFrame:
@@ -104,20 +121,17 @@ def payment_method(card_type: str = "card_type"):
     return F.lower(F.regexp_replace(F.col(card_type), r"(?U)^\s+|\s+$", ""))
 
 
-def payment_fact(pos_payment: DataFrame, pos_order: DataFrame) -> DataFrame:
-    """Payments, each id once, joined to their orders, with a normalised method.
+def payment_fact(pos_payment: DataFrame, pos_order: DataFrame, columns=PAYMENT_COLUMNS) -> DataFrame:
+    """Payments, each id once, joined to their orders, with a normalised method for ``card_type``.
 
     Payments sharing an id are exact copies; they collapse map-side in a
-    whole-row ``distinct`` before the join shuffles on ``pos_order_id``.
+    ``distinct`` before the join shuffles on ``pos_order_id``. It compares all its
+    columns, text among them, so name the few ``columns`` that a query needs.
     """
-    payments = unique_rows(pos_payment.withColumnRenamed("id", "payment_id"),
-                           ["payment_id", "pos_order_id", "payment_date", "amount", "payment_status",
-                            "customer_name", "card_type"])
+    payments = unique_rows(pos_payment.withColumnRenamed("id", "payment_id"), ["payment_id", "pos_order_id", *columns])
     orders = pos_order.select(F.col("id").alias("pos_order_id"), "date_order")
-    return (payments.join(orders, "pos_order_id", "inner")
-                    .select("payment_id", "pos_order_id", "date_order", "payment_date", "amount",
-                            "payment_status", "customer_name",
-                            payment_method().alias("payment_method")))
+    shown = [payment_method().alias("payment_method") if c == "card_type" else c for c in columns]
+    return payments.join(orders, "pos_order_id", "inner").select("payment_id", "pos_order_id", "date_order", *shown)
 
 
 def stock_fact(stock_quant: DataFrame, stock_location: DataFrame, product_product: DataFrame,

@@ -1,11 +1,9 @@
 """Keyed merge of order-line exports into a target table.
 
-Without a table format that offers MERGE, the target is a Parquet table
-partitioned by ranges of the key (``id // bucket_width``). A merge rewrites
-only the ranges that the incoming rows touch, using dynamic partition
-overwrite: ids rise over time, so a new export touches few ranges. The
-merged ranges are checkpointed first, which cuts them loose from the files
-about to be replaced.
+The target is a Parquet table that only grows: a merge appends the rows that are new
+or later than what the table holds, and readers take the latest version of each key.
+Nothing stored is ever deleted or moved, so a merge that stops half-way loses no row,
+and running it again appends the rest. A repeated export appends nothing.
 """
 
 from __future__ import annotations
@@ -14,45 +12,39 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoplens.session import reliable_checkpoint
 from shoplens.sources.tables import stored_table
 
-BUCKET_WIDTH = 1_000_000
 
-
-def latest_per_key(df: DataFrame, key: str, version: str, prefer: str | None = None) -> DataFrame:
-    """One row per ``key``: the latest ``version``; on ties the lowest ``prefer`` wins."""
-    order = [F.col(version).desc()] + ([F.col(prefer).asc()] if prefer else [])
-    w = Window.partitionBy(key).orderBy(*order)
+def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
+    """One row per ``key``: the one with the latest ``version``."""
+    w = Window.partitionBy(key).orderBy(F.col(version).desc_nulls_last())
     return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
 
-def upsert(incoming: DataFrame, target: str, key: str = "id", version: str = "write_date",
-           bucket_width: int = BUCKET_WIDTH) -> None:
+def upsert(incoming: DataFrame, target: str, key: str = "id", version: str = "write_date") -> None:
     """Merge ``incoming`` into the Parquet table at ``target``.
 
     New keys are inserted; an existing key is replaced only by a strictly
     later ``version``; exact copies collapse. Reruns and any batch order give
     the same table.
+
+    Only keys and versions are compared with the target, and only in the range of keys
+    that arrived: keys rise over time, so Parquet statistics skip most of its files.
     """
     spark = incoming.sparkSession
-    columns = incoming.columns
-    bucket = F.floor(F.col(key) / F.lit(bucket_width)).cast("long").alias("key_range")
-    # Exact copies collapse map-side first, so a large group of copies never meets in one task.
-    fresh = incoming.distinct().select(*columns, bucket, F.lit(1).alias("_src"))
     stored = stored_table(spark, target)
     if stored is not None:
-        # A semi-join on the partition column: dynamic partition pruning reads only the
-        # ranges the incoming rows touch.
-        touched = fresh.select("key_range").distinct()
-        current = (stored.join(touched, "key_range", "left_semi")
-                   .select(*columns, "key_range", F.lit(0).alias("_src")))
-        fresh = current.unionByName(fresh)
-    merged = reliable_checkpoint(latest_per_key(fresh, key, version, prefer="_src").drop("_src"))
-    (merged.repartition("key_range").write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic").partitionBy("key_range").parquet(target))
-
-
-def read_target(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
-    """The merged table; it has no rows, but its columns, if only empty exports were merged."""
-    return spark.read.schema(schema).parquet(target).select(*schema.names)
+        lo, hi = incoming.agg(F.min(key), F.max(key)).first()
+        held = stored.where(F.col(key).between(lo, hi)).select(F.col(key).alias("_key"), F.col(version).alias("_held"))
+        known = (F.col(key) == F.col("_key")) & (F.col(version).isNull() | (F.col(version) <= F.col("_held")))
+        incoming = incoming.join(held, known, "left_anti")
+        if incoming.isEmpty():
+            return
+    # Exact copies collapse map-side first, so a large group of copies never meets in one task.
+    latest_per_key(incoming.distinct(), key, version).write.mode("append").parquet(target)
+
+
+def read_target(spark: SparkSession, target: str, schema: StructType, key: str = "id",
+                version: str = "write_date") -> DataFrame:
+    """The merged table: the latest version of each key; no rows if only empty exports were merged."""
+    return latest_per_key(spark.read.schema(schema).parquet(target), key, version)

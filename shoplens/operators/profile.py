@@ -8,8 +8,10 @@ exact quantile search.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,8 +94,7 @@ def histogram(df: DataFrame, column: str, bins: int = HISTOGRAM_BINS) -> DataFra
 def density_curve(df: DataFrame, column: str, points: int = DENSITY_POINTS) -> DataFrame:
     """Gaussian kernel density on an even grid over the range, Scott's bandwidth.
 
-    Every grid point is its own partial sum in one aggregation, so each task
-    reads its rows once and no pairs of rows and grid points are formed.
+    Each task reads its rows once and returns one partial sum for each grid point.
     """
     spark = df.sparkSession
     v = F.col(column).cast("double")
@@ -103,38 +104,37 @@ def density_curve(df: DataFrame, column: str, points: int = DENSITY_POINTS) -> D
         rows = [(j, float(g), None) for j, g in enumerate(grid)]
         return spark.createDataFrame(rows, "j int, x double, density double")
     h = s * n ** (-1 / 5)
-    norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    v_sql = f"CAST(`{column}` AS DOUBLE)"
-    sums = df.where(v.isNotNull()).selectExpr(
-        *[f"sum(exp(-0.5 * pow(({g!r} - {v_sql}) / {h!r}, 2))) AS d{j}" for j, g in enumerate(grid)])
-    pairs = F.expr("array(" + ", ".join(
-        f"named_struct('j', {j}, 'x', CAST({g!r} AS DOUBLE), 'density', d{j} * {norm!r})"
-        for j, g in enumerate(grid)) + ")")
-    return sums.select(F.inline(pairs))
+    centres = np.array(grid)[:, None]
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(points)
+        for batch in batches:
+            values = batch.column(0).to_numpy(zero_copy_only=False)
+            for i in range(0, len(values), 4096):
+                total += np.exp(-0.5 * ((centres - values[i : i + 4096]) / h) ** 2).sum(axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(points, dtype=np.int32)), pa.array(grid), pa.array(total)], ["j", "x", "total"])
+
+    sums = df.where(v.isNotNull()).select(v.alias("v")).mapInArrow(partial_sums, "j int, x double, total double")
+    return sums.groupBy("j", "x").agg((F.sum("total") / (n * h * math.sqrt(2 * math.pi))).alias("density"))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation for every ordered pair over rows where both are present.
 
-    NULL with fewer than two such rows or a constant side; one pass for all pairs.
+    NULL with fewer than two such rows or a constant side. Each row yields its pairs of
+    columns, which are summed up per task; an aggregate for each pair side by side would
+    be too wide for generated code.
     """
-    aggs = []
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    for k, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        x = F.when(both, F.col(a).cast("double"))
-        y = F.when(both, F.col(b).cast("double"))
-        aggs += [F.covar_samp(x, y).alias(f"c{k}"), F.stddev_samp(x).alias(f"sx{k}"),
-                 F.stddev_samp(y).alias(f"sy{k}")]
-    one = df.agg(*aggs)
-    cells = []
-    for k, (a, b) in enumerate(pairs):
-        den = F.col(f"sx{k}") * F.col(f"sy{k}")
-        corr = F.when(den > 0, F.col(f"c{k}") / den)
-        cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), corr.alias("corr")))
-        if a != b:
-            cells.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), corr.alias("corr")))
-    return one.select(F.inline(F.array(*cells)))
+    x, y = F.col("x"), F.col("y")
+    cells = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+             for i, a in enumerate(columns) for b in columns[i:]]
+    both = df.select(F.inline(F.array(*cells))).select("col_a", "col_b", F.when(y.isNotNull(), x).alias("x"), F.when(x.isNotNull(), y).alias("y"))
+    sums = both.groupBy("col_a", "col_b").agg(F.covar_samp(x, y).alias("c"), (F.stddev_samp(x) * F.stddev_samp(y)).alias("den"))
+    pair = sums.select("col_a", "col_b", F.when(F.col("den") > 0, F.col("c") / F.col("den")).alias("corr"))
+    mirrored = F.when(F.col("col_a") == F.col("col_b"), F.array("col_a")).otherwise(F.array("col_a", "col_b"))
+    return (pair.withColumn("side", F.explode(mirrored))
+                .select(F.col("side").alias("col_a"),
+                        F.when(F.col("side") == F.col("col_a"), F.col("col_b")).otherwise(F.col("col_a")).alias("col_b"), "corr"))
 
 
 def pivot_matrix(df: DataFrame, row: str, column: str, value: str, values: Sequence | None = None,
@@ -158,18 +158,15 @@ def chart_series(df: DataFrame, x: F.Column, series: str, y: str, how: str = "su
 def top_n_with_others(df: DataFrame, label: str, value: str, n: int = TOP_N) -> DataFrame:
     """The ``n`` largest labels by total value plus one ``Others`` row, with shares.
 
-    ``Others`` carries the remaining total and appears only when it is above 0.
-    The window runs over one row per label.
+    ``Others`` carries the remaining total and appears only when it is above 0. Only the
+    ``n`` labels kept are sorted in one task; the rest is the total less theirs.
     """
     per = (df.groupBy(F.col(label).alias("label")).agg(money(F.sum(value)).alias("value"))
              .where(F.col("value").isNotNull()))
-    ranked = per.withColumn("_r", F.row_number().over(
-        Window.orderBy(F.col("value").desc(), F.col("label").asc())))
-    other = F.col("_r") > n
-    folded = (ranked.groupBy(other.alias("_other"),
-                             F.when(other, F.lit(OTHERS)).otherwise(F.col("label")).alias("label"))
-                    .agg(money(F.sum("value")).alias("value"))
-                    .where(~F.col("_other") | (F.col("value") > 0)))
+    top = per.orderBy(F.col("value").desc(), F.col("label").asc()).limit(n)
+    everything = per.agg(F.sum("value")).scalar()
+    others = top.agg(money(everything - F.sum("value")).alias("value")).where("value > 0")
+    folded = top.unionByName(others.withColumn("label", F.lit(OTHERS)))
     total = F.sum("value").over(Window.partitionBy())
     return folded.select("label", "value", ratio(F.col("value") * 100, total).alias("share"))
 
@@ -177,14 +174,10 @@ def top_n_with_others(df: DataFrame, label: str, value: str, n: int = TOP_N) ->
 def result_preview(df: DataFrame, order: Sequence[str], rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first ``rows`` rows as JSON records, with the full row and column counts.
 
-    Meant for reports (aggregates): the row count is a window over the whole
-    report, computed in the same pass as the ordered head.
+    Only those rows are sorted out and turned into JSON; the count is an aggregate of its own.
     """
     record = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
-    counted = df.select(record.alias("record"), *order,
-                        F.count(F.lit(1)).over(Window.partitionBy()).alias("total_rows"))
-    head = counted.orderBy(*order).limit(rows)
-    w = Window.orderBy(*order)
-    return head.select(F.row_number().over(w).alias("row_number"), "record",
-                       F.col("total_rows").cast("long").alias("total_rows"),
-                       F.lit(len(df.columns)).alias("total_columns"))
+    total = df.agg(F.count(F.lit(1))).scalar()
+    head = df.orderBy(*order).limit(rows)
+    return head.select(F.row_number().over(Window.orderBy(*order)).alias("row_number"), record.alias("record"),
+                       total.alias("total_rows"), F.lit(len(df.columns)).alias("total_columns"))

@@ -10,22 +10,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import (
-    ci_equals, ci_in, in_years, money, month_start, period_start, ratio, sales_sums,
+    ci_equals, ci_in, in_period, money, month_start, period_start, ratio, sales_sums,
     squash, with_profit,
 )
 
 REPORT_COLUMNS = ("revenue", "quantity", "profit", "margin")
 
 
-def total_sales(fact: DataFrame, warehouse: str, category: str, year: int) -> DataFrame:
-    """One row: net sales and line count for a warehouse, a category and a year."""
+def total_sales(fact: DataFrame, warehouse: str, category: str, period: int | str,
+                basis: str = "net") -> DataFrame:
+    """One row: sales and line count for a warehouse, a category and a year, month or day.
+
+    ``basis='gross'`` sums quantity times unit price; ``'net'`` the subtotals after discount.
+    """
+    amount = {"net": F.col("price_subtotal"), "gross": F.col("qty") * F.col("price_unit")}[basis]
     kept = fact.where(ci_equals("warehouse", warehouse) & ci_equals("category", category)
-                      & in_years("date_order", year))
-    return kept.agg(money(F.sum("price_subtotal")).alias("total_sales"),
+                      & in_period("date_order", period))
+    return kept.agg(money(F.sum(amount)).alias("total_sales"),
                     F.count(F.lit(1)).alias("lines"))
 
 
@@ -123,10 +128,13 @@ def customer_insights(payments: DataFrame) -> DataFrame:
                       "first_purchase", "last_purchase")
 
 
-def compare_segments(fact: DataFrame, year_a: int, year_b: int,
+def compare_segments(fact: DataFrame, in_a: Column, in_b: Column,
                      keys: Sequence[str] = ("warehouse_id", "warehouse")) -> DataFrame:
-    """Revenue of two years side by side per ``keys``, with difference and ratio."""
-    in_a, in_b = in_years("date_order", year_a), in_years("date_order", year_b)
+    """Revenue of two segments side by side per ``keys``, with difference and ratio.
+
+    A segment is any condition on the fact, such as a period, a warehouse or a category;
+    a line that meets both counts in both.
+    """
     kept = fact.where(in_a | in_b)
     out = kept.groupBy(*keys).agg(
         money(F.coalesce(F.sum(F.when(in_a, F.col("price_subtotal"))), F.lit(0))).alias("revenue_a"),

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.functions.expressions import ci_equals, in_years
+from shoplens.functions.expressions import ci_equals, ci_in, in_period
 from shoplens.operators import facts
 from shoplens.operators import filters as f
 from shoplens.plans.facts import FACT_COLUMNS_SQL, SALES_FACT_CTE
@@ -23,27 +23,28 @@ def filter_ci_like(spark: SparkSession, root: str, text: str = "lamp") -> DataFr
     return f.filter_ci_like(RetailTables(spark, root).pos_order_line, "full_product_name", text)
 
 
-def filter_period(spark: SparkSession, root: str, year: int = 2022) -> DataFrame:
-    """Orders placed in calendar year ``year``."""
-    return f.filter_period(RetailTables(spark, root).pos_order, "date_order", year)
+def filter_period(spark: SparkSession, root: str, first: int | str = 2022, last: int | str | None = None) -> DataFrame:
+    """Orders placed in the years, months or days from ``first`` to ``last``."""
+    return f.filter_period(RetailTables(spark, root).pos_order, "date_order", first, last)
 
 
 def filter_entities(spark: SparkSession, root: str,
                     warehouses: Sequence[str] = ("north depot", "RIVERSIDE"),
                     categories: Sequence[str] = ("lighting", "Fans"), year: int = 2023) -> DataFrame:
     """Sales lines in any listed warehouse and any listed category within ``year``."""
-    fact = facts.sales_fact(RetailTables(spark, root))
+    fact = facts.sales_fact(RetailTables(spark, root), of_products=ci_in("category", categories) if categories else None)
     return f.filter_entities(fact, warehouses=warehouses, categories=categories,
-                             years=(year, year)).select(*facts.SALES_FACT_COLUMNS)
+                             period=(year, year)).select(*facts.SALES_FACT_COLUMNS)
 
 
 def relax_filters(spark: SparkSession, root: str, category: str = "lighting",
                   warehouse: str = "Nowhere Mall", year: int = 2023) -> DataFrame:
     """Lines meeting category, warehouse and year; else only the category, marked relaxed."""
-    fact = facts.sales_fact(RetailTables(spark, root))
+    # The category holds in the strict and in the weaker filter.
+    fact = facts.sales_fact(RetailTables(spark, root), of_products=ci_equals("category", category))
     conditions = [f.Condition(ci_equals("category", category), "name"),
                   f.Condition(ci_equals("warehouse", warehouse), "name"),
-                  f.Condition(in_years("date_order", year), "date")]
+                  f.Condition(in_period("date_order", year), "date")]
     return f.relax_filters(fact, conditions).select("line_id", "relaxation")
 
 

@@ -6,30 +6,31 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.functions.expressions import ci_equals, ci_in, in_period
 from shoplens.operators import facts
 from shoplens.operators import reports as r
 from shoplens.plans.facts import PAYMENTS_CTE, SALES_FACT_CTE, STOCK_CTE, VENDOR_LINES_CTE
 from shoplens.sources.tables import RetailTables
 
 
-def _fact(spark, root):
-    return facts.sales_fact(RetailTables(spark, root))
+def _fact(spark, root, of_products=None):
+    return facts.sales_fact(RetailTables(spark, root), of_products=of_products)
 
 
-def _vendor_lines(spark, root):
+def _vendor_lines(spark, root, of_products=None):
     t = RetailTables(spark, root)
-    return facts.vendor_fact(facts.sales_fact(t), t.res_partner)
+    return facts.vendor_fact(facts.sales_fact(t, of_products=of_products), t.res_partner)
 
 
-def _payments(spark, root):
+def _payments(spark, root, columns):
     t = RetailTables(spark, root)
-    return facts.payment_fact(t.pos_payment, t.pos_order)
+    return facts.payment_fact(t.pos_payment, t.pos_order, columns)
 
 
 def total_sales(spark: SparkSession, root: str, warehouse: str = "North Depot",
-                category: str = "Lighting", year: int = 2023) -> DataFrame:
-    """Net sales and line count for one warehouse, one category and one year."""
-    return r.total_sales(_fact(spark, root), warehouse, category, year)
+                category: str = "Lighting", period: int | str = 2023, basis: str = "net") -> DataFrame:
+    """Net or gross sales and line count for one warehouse, one category and one period."""
+    return r.total_sales(_fact(spark, root, ci_equals("category", category)), warehouse, category, period, basis)
 
 
 def sales_report(spark: SparkSession, root: str) -> DataFrame:
@@ -49,12 +50,12 @@ def vendor_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def vendor_sales_in_category(spark: SparkSession, root: str, category: str = "lighting") -> DataFrame:
     """Vendor measures restricted to one category, matched ignoring case."""
-    return r.vendor_sales(_vendor_lines(spark, root), category=category)
+    return r.vendor_sales(_vendor_lines(spark, root, ci_equals("category", category)), category=category)
 
 
 def sales_by_payment_method(spark: SparkSession, root: str) -> DataFrame:
     """Amount and number of payments per normalised payment method."""
-    return r.sales_by_payment_method(_payments(spark, root))
+    return r.sales_by_payment_method(_payments(spark, root, ["amount", "card_type"]))
 
 
 def inventory_position(spark: SparkSession, root: str) -> DataFrame:
@@ -78,17 +79,17 @@ def sales_time_series(spark: SparkSession, root: str, grain: str = "week") -> Da
 def product_performance(spark: SparkSession, root: str,
                         names: Sequence[str] = ("reusable shopping bag", "Eco Kettle")) -> DataFrame:
     """Report measures and orders for the named products."""
-    return r.product_performance(_fact(spark, root), names)
+    return r.product_performance(_fact(spark, root, ci_in("product_name", names)), names)
 
 
 def customer_insights(spark: SparkSession, root: str) -> DataFrame:
     """Orders, spend and purchase dates per normalised customer name."""
-    return r.customer_insights(_payments(spark, root))
+    return r.customer_insights(_payments(spark, root, ["payment_date", "amount", "customer_name"]))
 
 
 def compare_segments(spark: SparkSession, root: str, year_a: int = 2023, year_b: int = 2024) -> DataFrame:
     """Revenue of two years per warehouse, with difference and ratio."""
-    return r.compare_segments(_fact(spark, root), year_a, year_b)
+    return r.compare_segments(_fact(spark, root), in_period("date_order", year_a), in_period("date_order", year_b))
 
 
 def rank_top_n(spark: SparkSession, root: str, n: int = 10) -> DataFrame:

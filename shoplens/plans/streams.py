@@ -21,10 +21,10 @@ def order_line_stream_ingest(spark: SparkSession, root: str, target: str | None
 def streaming_monthly_sales(spark: SparkSession, root: str, target: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain monthly revenue and line counts per warehouse over the order-line stream."""
-    base = target or output_path(spark, "streaming_monthly_sales", root)
+    base = target or output_path(spark, "monthly_sales", root)
     lines = source.stream_table(spark, root, "pos_order_line", max_files_per_trigger)
     orders = RetailTables(spark, root).pos_order
-    monthly.maintain_monthly_sales(lines, orders, f"{base}/updates", f"{base}/_checkpoint").awaitTermination()
+    monthly.maintain_monthly_sales(lines, orders, f"{base}/updates", f"{base}/counted", f"{base}/_checkpoint").awaitTermination()
     return monthly.current_monthly_sales(spark, f"{base}/updates")
 
 

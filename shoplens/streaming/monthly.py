@@ -1,14 +1,15 @@
 """Monthly revenue per warehouse maintained over a stream of order lines.
 
-Lines are de-duplicated on id in streaming state (kept across restarts by
-the checkpoint), so every line counts once however often it is replayed.
-Each micro-batch is then joined to the orders it needs only: the orders
-table is read with a filter on the batch's range of order ids, which Parquet
-row-group statistics turn into skipped reads, since order ids rise as orders
-arrive. The batch's contribution per (month, warehouse) is written under its
-batch id, replacing that folder if the batch is replayed, and the current
-totals are the sum of all contributions. No watermark is set: a late line
-counts in its order's month however late it arrives.
+Every line counts once however often it is replayed. Which lines were counted is
+kept in a table of ids beside the totals, not in streaming state, so state doesn't grow
+with the data. A micro-batch drops the ids that earlier batches wrote there (only its own
+range of ids is read, since ids rise as lines arrive). What stays is joined to the orders
+it needs only: the orders table is read with a filter on the batch's range of order ids,
+which Parquet row-group statistics turn into skipped reads. The batch's ids and its
+contribution per (month, warehouse) are written under its batch id, replacing those
+folders if the batch is replayed, and the current totals are the sum of all
+contributions. No watermark is set: a late line counts in its order's month however
+late it arrives.
 """
 
 from __future__ import annotations
@@ -18,13 +19,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.expressions import money, month_start
+from shoplens.sources.tables import stored_table
 
 CONTRIBUTION = "month date, warehouse_id bigint, revenue decimal(28,4), lines bigint"
 
 
-def unique_line_stream(lines: DataFrame) -> DataFrame:
-    """The order-line stream with each id once, reduced to the columns the totals need."""
-    return lines.dropDuplicates(["id"]).select("id", "order_id", "warehouse_id", "price_subtotal")
+def uncounted_lines(batch: DataFrame, batch_id: int, counted: str) -> DataFrame:
+    """The lines of ``batch``, each id once, that no earlier batch has in the table ``counted``."""
+    lines = batch.select("id", "order_id", "warehouse_id", "price_subtotal").distinct()
+    earlier = stored_table(batch.sparkSession, counted)
+    if earlier is None:
+        return lines
+    lo, hi = batch.agg(F.min("id"), F.max("id")).first()
+    earlier = earlier.where((F.col("batch_id") < batch_id) & F.col("id").between(lo, hi))
+    return lines.join(earlier.select("id"), "id", "left_anti")
 
 
 def batch_contribution(batch: DataFrame, pos_order: DataFrame) -> DataFrame:
@@ -40,20 +48,20 @@ def batch_contribution(batch: DataFrame, pos_order: DataFrame) -> DataFrame:
                  .agg(money(F.sum("price_subtotal")).alias("revenue"), F.count(F.lit(1)).alias("lines")))
 
 
-def maintain_monthly_sales(lines: DataFrame, pos_order: DataFrame, target: str, checkpoint: str,
+def maintain_monthly_sales(lines: DataFrame, pos_order: DataFrame, target: str, counted: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Stream ``lines`` and record each micro-batch's updated groups under ``target``."""
+    """Stream ``lines``; record each micro-batch's groups in ``target`` and its ids in ``counted``."""
     def record(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        fresh = uncounted_lines(batch, batch_id, counted).persist()
         try:
-            (batch_contribution(batch, pos_order).withColumn("batch_id", F.lit(batch_id))
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id").parquet(target))
+            for part, path in ((fresh.select("id"), counted), (batch_contribution(fresh, pos_order), target)):
+                (part.withColumn("batch_id", F.lit(batch_id))
+                    .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("batch_id").parquet(path))
         finally:
-            batch.unpersist()
+            fresh.unpersist()
 
-    writer = (unique_line_stream(lines).writeStream.outputMode("append")
-              .foreachBatch(record).option("checkpointLocation", checkpoint))
+    writer = lines.writeStream.foreachBatch(record).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.functions.expressions import period_bounds
 from shoplens.operators import filters as f
-from shoplens.operators import profile
+from shoplens.operators import profile, reports
 
 
 def test_top_n_with_others(spark):
@@ -83,3 +85,25 @@ def test_correlation_constant_and_sparse(spark):
     got = {(r["col_a"], r["col_b"]): r["corr"] for r in profile.correlation_matrix(df, ["a", "b", "c"]).collect()}
     assert got[("a", "a")] == pytest.approx(1.0) and got[("a", "c")] is None and got[("c", "c")] is None
     assert got[("a", "b")] == pytest.approx(got[("b", "a")])
+
+
+def test_periods_are_years_months_or_days():
+    assert period_bounds(2023) == (date(2023, 1, 1), date(2024, 1, 1))
+    assert period_bounds("2023-12") == (date(2023, 12, 1), date(2024, 1, 1))
+    assert period_bounds("2024-02-29") == (date(2024, 2, 29), date(2024, 3, 1))
+
+
+def test_gross_sales_and_free_segments(spark):
+    # Made-up sales: the second line has a discount of 1.
+    fact = spark.sql("""
+        SELECT * FROM VALUES ('North', 'Fans', TIMESTAMP_NTZ'2023-05-31 23:59:59', 2, 3, 6),
+                             ('North', 'Fans', TIMESTAMP_NTZ'2023-05-01 00:00:00', 1, 5, 4),
+                             ('South', 'Fans', TIMESTAMP_NTZ'2023-06-01 00:00:00', 1, 9, 9)
+        AS t(warehouse, category, date_order, qty, price_unit, price_subtotal)""")
+    assert tuple(reports.total_sales(fact, "north", "fans", "2023-05").first()) == (10, 2)
+    assert tuple(reports.total_sales(fact, "north", "fans", "2023-05", "gross").first()) == (11, 2)
+    got = reports.compare_segments(fact, F.col("warehouse") == "North", F.col("warehouse") == "South", ["category"])
+    assert tuple(got.first()) == ("Fans", 10, 9, -1, 0.9)
+    shown = profile.result_preview(fact.select("warehouse", "price_subtotal"), ["price_subtotal"], 2).collect()
+    assert [(r.row_number, r.record, r.total_rows) for r in shown] == [
+        (1, '{"warehouse":"North","price_subtotal":4}', 3), (2, '{"warehouse":"North","price_subtotal":6}', 3)]

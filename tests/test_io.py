@@ -77,10 +77,27 @@ def test_upsert_matches_latest_and_is_idempotent(spark, root, scratch_dir):
     lines = read_table(spark, root, "pos_order_line")
     other = os.path.join(scratch_dir, "lines_in_batches")
     for part in (lines.where(F.col("id") % 2 == 1), lines.where(F.col("id") % 2 == 0), lines):
-        merge.upsert(part, other, bucket_width=500)
+        merge.upsert(part, other)
     assert rows_of(merge.read_target(spark, other, lines.schema)) == first
 
 
+def test_repeated_export_appends_nothing(spark, sf0001, scratch_dir):
+    target = os.path.join(scratch_dir, "lines")
+    io.order_line_upsert(spark, sf0001, target)
+    files = sorted(os.listdir(target))
+    io.order_line_upsert(spark, sf0001, target)
+    assert sorted(os.listdir(target)) == files
+
+
+def test_upsert_goes_on_after_a_stop(spark, sf0001, scratch_dir):
+    # Only some of the files of a merge arrived; the same merge again completes the table.
+    lines = read_table(spark, sf0001, "pos_order_line")
+    target = os.path.join(scratch_dir, "lines")
+    lines.where("id % 3 = 0").distinct().write.parquet(target)
+    merge.upsert(lines, target)
+    assert_same(merge.read_target(spark, target, lines.schema), duck(sf0001), ORDER_LINE_UPSERT_SQL)
+
+
 def test_upsert_later_write_wins(spark, scratch_dir):
     # Made-up versions of two lines.
     cols = "id long, name string, write_date timestamp_ntz"

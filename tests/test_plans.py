@@ -73,10 +73,27 @@ def test_copies_collapse_before_the_join_shuffle(spark, sf001):
     assert len(order_shuffles) == 2, plan
     assert "SortMergeJoin [order_id" in plan
     # The whole-row distinct aggregates partially before its own exchange.
-    partial = [i for i, ln in enumerate(lines) if "HashAggregate(keys=[" in ln and "functions=[]" in ln]
+    partial = [i for i, ln in enumerate(lines) if "HashAggregate(keys=[id#" in ln]
     assert len(partial) >= 2, plan
 
 
+def test_products_are_filtered_before_copies_collapse(spark, sf001):
+    plan = plan_of(reports.total_sales(spark, sf001))
+    below = plan[plan.index("partial_first(price_subtotal"):]
+    assert "LeftSemi" in below and "= lighting" in below
+
+
+def test_unused_measures_are_not_read(spark, sf001):
+    plan = plan_of(reports.rank_top_n(spark, sf001))
+    assert "price_subtotal" in plan and "total_cost" not in plan and "qty" not in plan
+
+
+def test_previews_sort_only_what_they_show(spark, sf001):
+    for job in (profile.result_preview, profile.top_n_with_others):
+        plan = plan_of(job(spark, sf001))
+        assert "TakeOrderedAndProject" in plan[plan.index("Window"):]
+
+
 @pytest.mark.parametrize("job", [reports.top_n_per_category, text.conversation_context])
 def test_per_group_limits_cut_before_the_shuffle(spark, sf001, job):
     plan = plan_of(job(spark, sf001))
