@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.sources.schema import RETAIL_TABLES
-from shoplens.sources.tables import RetailTables
+from shoplens.sources.tables import RetailTables, check_part_files
 
 
 def table_counts(name: str, df: DataFrame) -> DataFrame:
@@ -27,11 +27,12 @@ def table_counts(name: str, df: DataFrame) -> DataFrame:
 def retail_scan(spark: SparkSession, root: str, tables=RETAIL_TABLES) -> DataFrame:
     """Read every table with its declared schema, register it by name and report its counts.
 
-    A table whose stored columns differ from the declaration raises
+    A table with a part file whose columns differ from the declaration raises
     :class:`~shoplens.sources.tables.SchemaMismatch`.
     """
     t = RetailTables(spark, root)
     frames = {name: getattr(t, name) for name in tables}
     for name, df in frames.items():
+        check_part_files(spark, root, name)
         df.createOrReplaceTempView(name)
     return reduce(DataFrame.unionByName, [table_counts(n, df) for n, df in frames.items()])

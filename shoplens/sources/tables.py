@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cached_property
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoplens.session import session_memo
 from shoplens.sources.schema import RETAIL_TABLES, schema_of
@@ -55,6 +60,32 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return memo[key]
 
 
+def check_part_files(spark: SparkSession, root: str, table: str) -> None:
+    """Raise :class:`SchemaMismatch` if any part file of a table differs from the declaration.
+
+    Spark samples one file for a table's columns and fills those that another file lacks
+    with NULL. Here the executors read the footer of every file, with PyArrow, which must
+    be able to open the store. A table of one file needs no more than Spark's own check.
+    """
+    files = read_table(spark, root, table).inputFiles()
+    if len(files) < 2:
+        return
+    declared = str(_shape(schema_of(table)))
+
+    def differing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for url in batch.column(0).to_pylist():
+                store, path = FileSystem.from_uri(url)
+                stored = str(_shape(from_arrow_schema(pq.read_schema(path, filesystem=store), prefer_timestamp_ntz=True)))
+                if stored != declared:
+                    yield pa.RecordBatch.from_pydict({"file": [url], "columns": [stored]})
+
+    names = spark.createDataFrame([(file,) for file in files], "file string")
+    wrong = names.mapInArrow(differing, "file string, columns string").first()
+    if wrong:
+        raise SchemaMismatch(f"{table}: {wrong.file} has columns {wrong.columns}, declared are {declared}")
+
+
 def refresh_tables(spark: SparkSession) -> None:
     """Forget the session's checked readers and size checks, so files are listed again."""
     session_memo(spark).clear()

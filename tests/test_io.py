@@ -13,9 +13,9 @@ from shoplens.plans import classify, io, streams
 from shoplens.plans.io import (EXPORT_RESULT_SQL, ORDER_LINE_UPSERT_SQL, RETAIL_SCAN_SQL,
                                VALIDATE_ORDER_LINES_SQL)
 from shoplens.plans.streams import ORDER_LINE_STREAM_INGEST_SQL, STREAMING_MONTHLY_SALES_SQL
-from shoplens.sources import jdbc
+from shoplens.sources import jdbc, scan
 from shoplens.sources.schema import schema_of
-from shoplens.sources.tables import SchemaMismatch, read_table
+from shoplens.sources.tables import SchemaMismatch, read_table, refresh_tables
 from tests.compare import assert_same, duck, rows_of
 
 
@@ -37,8 +37,23 @@ def test_schema_mismatch_fails(spark, root, scratch_dir):
         read_table(spark, scratch_dir, "stock_warehouse")
 
 
+def test_every_part_file_is_checked(spark, sf0001, scratch_dir):
+    warehouses = read_table(spark, sf0001, "stock_warehouse")
+    folder = os.path.join(scratch_dir, "stock_warehouse.parquet")
+    for _ in range(2):
+        warehouses.coalesce(1).write.mode("append").parquet(folder)
+    scan.retail_scan(spark, scratch_dir, ["stock_warehouse"])
+    warehouses.drop("name").coalesce(1).write.parquet(os.path.join(scratch_dir, "lacking"))
+    for file in os.listdir(os.path.join(scratch_dir, "lacking")):
+        if file.endswith(".parquet"):
+            # The last name: Spark takes the columns from another file.
+            os.link(os.path.join(scratch_dir, "lacking", file), os.path.join(folder, f"z-{file}"))
+    refresh_tables(spark)
+    with pytest.raises(SchemaMismatch):
+        scan.retail_scan(spark, scratch_dir, ["stock_warehouse"])
+
+
 def test_refresh_sees_replaced_files(spark, scratch_dir):
-    from shoplens.sources.tables import refresh_tables
     folder = os.path.join(scratch_dir, "stock_warehouse.parquet")
     # Made-up warehouse rows, written twice to the same place.
     rows = "SELECT CAST({i} AS BIGINT) AS id, 'W{i}' AS name, CAST(NULL AS BIGINT) AS partner_id, " \
