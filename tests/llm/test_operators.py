@@ -173,6 +173,20 @@ def test_lines_of_many_pages_go(spark):
     assert got == {**{i: (f"{prose(i, 9)}\n\n", 1) for i in range(10)}, 10: ("Home | About", 0), 11: (None, 0), 12: ("Home | About", 0)}
 
 
+def test_near_copies_keep_their_lines(spark):
+    article = [prose(100 + i, 20).split() for i in range(6)]
+
+    def copy(seed: int) -> str:
+        lines = [list(x) for x in article]
+        lines[seed % 6][seed % 20] = f"new{seed}"
+        return "\n".join(map(" ".join, lines))
+
+    texts = [copy(i) for i in range(30)] + [f"{prose(200 + i, 40)}\n{prose(300 + i, 40)}" for i in range(60)]
+    docs = spark.createDataFrame([(i, f"Home | About\n{x}", "a") for i, x in enumerate(texts)], "doc_id long, text string, source string")
+    got = {r["doc_id"]: (r["text"], r["n_dropped"]) for r in line_dedup.drop_boilerplate(docs).collect()}
+    assert got == {i: (x, 1) for i, x in enumerate(texts)}
+
+
 def test_near_duplicates_equal_brute_force(spark, texts):
     pick = random.Random(8)
     base = prose(20, 90).split()
