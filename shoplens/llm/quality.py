@@ -16,16 +16,17 @@ SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 MIN_GROUP = 200
-SPREADS = 6.0
+SPREADS = 24.0
 
 # Ratio that each adaptive rule bounds, and the least distance of the bound from the median:
-# groups without any spread must not reject the first text that differs.
+# groups without any spread must not reject the first text that differs. It decides where most
+# texts have a ratio of zero, as with symbols, repeats and dup_lines in ordinary prose.
 RULES = {
     "symbols": ("n_symbols / word_chars", 0.05),
-    "capitals": ("n_capitals / word_chars", 0.25),
-    "repeats": ("n_repeat_words / n_words", 0.2),
+    "capitals": ("n_capitals / word_chars", 0.02),
+    "repeats": ("n_repeat_words / n_words", 0.18),
     "dup_lines": ("n_dup_lines / n_lines", 0.5),
-    "word_length": ("word_chars / n_words", 4.0),
+    "word_length": ("word_chars / n_words", 0.5),
 }
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
 
@@ -75,11 +76,14 @@ def _base_failed() -> Column:
 def adaptive_thresholds(measured: DataFrame) -> DataFrame:
     """Upper bounds of every rule per (lang, source), from mergeable quantile sketches.
 
-    The bound is the upper quartile plus ``SPREADS`` interquartile ranges. Groups with fewer
-    than ``MIN_GROUP`` texts use their language's sketch, merged from those of its sources,
-    or that of the whole corpus if the language is as rare.
+    The bound is the median plus ``SPREADS`` times its distance from the lower quartile, which
+    junk moves only once it is half of the texts. No source's bound is above that of its
+    language, so a source of mostly junk doesn't pass. Copies within a source (rows with the
+    same ``page``) count once. Groups with fewer than ``MIN_GROUP`` texts use their language's
+    sketch, merged from those of its sources, or that of the whole corpus if the language is
+    as rare.
     """
-    usable = measured.where(~_base_failed())
+    usable = measured.where(~_base_failed()).distinct()
     sketches = stored(
         usable.groupBy("lang", "source").agg(
             F.count("*").alias("n"), *(F.kll_sketch_agg_double(F.expr(ratio)).alias(rule) for rule, (ratio, _) in RULES.items())
@@ -92,13 +96,13 @@ def adaptive_thresholds(measured: DataFrame) -> DataFrame:
     joined = s.join(g, F.col("s.lang").eqNullSafe(F.col("g.lang"))).join(o)
 
     def bound(rule: str, least: float) -> Column:
-        sketch = (
-            F.when(F.col("s.n") >= MIN_GROUP, F.col(f"s.{rule}"))
-            .when(F.col("g.n") >= MIN_GROUP, F.col(f"g.{rule}"))
-            .otherwise(F.col(f"o.{rule}"))
-        )
-        low, mid, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
-        return F.greatest(high + SPREADS * (high - low), mid + least).alias(f"max_{rule}")
+        def limit(sketch: Column) -> Column:
+            low, mid = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5))
+            return mid + F.greatest(SPREADS * (mid - low), F.lit(least))
+
+        wide = limit(F.when(F.col("g.n") >= MIN_GROUP, F.col(f"g.{rule}")).otherwise(F.col(f"o.{rule}")))
+        own = F.when(F.col("s.n") >= MIN_GROUP, limit(F.col(f"s.{rule}")))
+        return F.least(own, wide).alias(f"max_{rule}")
 
     return joined.select("s.lang", "s.source", *(bound(rule, least) for rule, (_, least) in RULES.items()))
 
@@ -113,7 +117,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     the names of results are replaced.
     """
     docs = docs.drop(*MEASURES, "base_failed", "kept")
-    measured = docs.select("lang", "source", measure("text").alias("m")).select("lang", "source", "m.*")
+    measured = docs.select("lang", "source", F.xxhash64("text").alias("page"), measure("text").alias("m"))
+    measured = measured.select("lang", "source", "page", "m.*")
     bounds = stored(adaptive_thresholds(measured)).alias("b")
     within = F.lit(True)
     for rule, (ratio, _) in RULES.items():

@@ -158,6 +158,16 @@ def test_quality_measures_and_verdicts(spark, texts):
     assert got[len(texts)] == (False, False)
 
 
+def test_much_junk_does_not_raise_the_bounds(spark):
+    # Made-up texts; the junk ones have symbols in every word. Source c has one of them 400 times.
+    rows = []
+    for source, size, junk in (("a", 300, 120), ("b", 300, 210), ("c", 700, 0)):
+        rows += [(prose(i, 60).replace(" ", "$$ ") if i < junk else prose(i, 60), source, i < junk) for i in range(size)]
+    rows += [(prose(1, 60).replace(" ", "## "), "c", True)] * 400
+    docs = spark.createDataFrame(rows, "text string, source string, junk boolean").withColumn("lang", F.lit("en"))
+    assert quality.judge_quality(docs).where("kept = junk").count() == 0
+
+
 def test_chunks_catch_a_moved_passage_and_leave_the_rest(spark, texts):
     got = {r["doc_id"]: r for r in chunk_dedup.drop_repeated_chunks(table(spark, texts)).collect()}
     assert got[0]["text"] is None and got[1]["text"] == ""
