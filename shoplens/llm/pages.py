@@ -15,8 +15,9 @@ BLOCKS = set(
     "address article blockquote body caption center dd details dialog div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr"
     " li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-# Elements that never hold the article's text, and words that mark such parts in an element's
-# class, id or role.
+# Elements that don't hold the article's text, and words that mark such parts in an element's
+# class, id or role. A name marks a part only if its other words just say where or what it is:
+# "site-footer" does, "has-sidebar" and "category-social" don't.
 SKIPPED = set(
     "aside button dialog footer form head header iframe menu nav noscript object script select style svg template textarea".split()
 )
@@ -25,26 +26,50 @@ MARKED = set(
     " disclaimer footer header menu nav navbar navigation newsletter notice pagination popup promo related respond search share"
     " sidebar signup social sponsor sponsored subscribe widget".split()
 )
+PLACES = set(
+    "area articles author bar block body bottom box button buttons consent container desktop form global icons inner item items left"
+    " link links list mobile page post posts primary right secondary section site slot stories text title top trail unit widgets wrap"
+    " wrapper x".split()
+)
+COMMENTS = {"comment", "comments", "respond"}
 WORDS = re.compile("[a-z]+")
+# How an element is skipped: forms and marked parts may also be wrappers of the whole page.
+SHOWN, FORM, PART, NEVER = range(4)
+# What holds a block of text: nothing special, a form, an article in a marked part, or an article.
+PLAIN, IN_FORM, IN_PART, IN_ARTICLE = range(4)
 # A page that was cut off may end inside a tag.
 CUT_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")
 # An open paragraph ends where another block starts.
 CLOSES_P = BLOCKS - {"body", "td", "th", "tr", "tbody", "thead", "tfoot", "caption"}
 
 
+def _skipped(tag: str, attrs: list[tuple[str, str | None]]) -> int:
+    """How the element itself is skipped."""
+    if tag in ("html", "body"):
+        return SHOWN
+    if tag in SKIPPED and tag != "form":
+        return NEVER
+    names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower().split()
+    words = [set(WORDS.findall(name)) for name in names]
+    marks = set().union(*(x & MARKED for x in words if x <= MARKED | PLACES))
+    if marks:
+        return PART if marks.isdisjoint(COMMENTS) else NEVER
+    return FORM if tag == "form" else SHOWN
+
+
 class _Blocks(HTMLParser):
-    """Blocks of text outside skipped parts, each with whether an article holds it."""
+    """Blocks of text outside skipped parts, each with what holds it."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # tag, skipped, in an article
-        self.blocks: list[tuple[bool, str]] = []
+        self.open: list[tuple[str, int, int]] = []  # tag, how it is skipped, what holds its text
+        self.blocks: list[tuple[int, str]] = []
         self.parts: list[str] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((bool(self.open and self.open[-1][2]), text))
+            self.blocks.append((self.open[-1][2] if self.open else PLAIN, text))
         self.parts.clear()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -56,11 +81,14 @@ class _Blocks(HTMLParser):
             self._close("p", until=BLOCKS - {"p"})
         if tag in VOID:
             return
-        _, skipped, article = self.open[-1] if self.open else ("", False, False)
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        if tag not in ("html", "body"):
-            skipped = skipped or tag in SKIPPED or not MARKED.isdisjoint(WORDS.findall(names))
-        self.open.append((tag, skipped, article or tag in ("article", "main")))
+        _, skipped, holder = self.open[-1] if self.open else ("", SHOWN, PLAIN)
+        own = _skipped(tag, attrs)
+        if tag in ("article", "main") and own == SHOWN and skipped != NEVER:
+            holder = IN_PART if skipped == PART or holder == IN_PART else IN_ARTICLE
+            skipped = SHOWN
+        elif own == FORM and skipped == SHOWN and holder == PLAIN:
+            holder, own = IN_FORM, SHOWN
+        self.open.append((tag, max(skipped, own), holder))
 
     def _close(self, tag: str, until: set[str] = frozenset()) -> None:
         for at in range(len(self.open) - 1, -1, -1):
@@ -76,18 +104,22 @@ class _Blocks(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][1]):
+        if not self.open or self.open[-1][1] == SHOWN:
             self.parts.append(data)
 
 
 def main_text(html: str | None) -> str:
-    """The article's blocks, one a line; those of the whole page if it marks no article."""
+    """The article's blocks, one a line.
+
+    If the page marks no article, or only inside parts such as a sidebar, these are the blocks
+    of the page, its form or those articles, whichever have the longest text.
+    """
     parser = _Blocks()
     parser.feed(CUT_TAG.sub("", html or ""))
     parser.close()
     parser.end_block()
-    inside = [text for article, text in parser.blocks if article]
-    return "\n".join(inside or [text for _, text in parser.blocks])
+    texts = ["\n".join(text for holder, text in parser.blocks if holder == kind) for kind in (PLAIN, IN_FORM, IN_PART, IN_ARTICLE)]
+    return texts[IN_ARTICLE] or max(texts, key=len)
 
 
 @F.pandas_udf(T.StringType())

@@ -98,6 +98,19 @@ def test_main_text_of_a_page():
     assert [pages.main_text(x) for x in (None, "", "<p>a</p>b", "<article>a<p")] == ["", "", "a\nb", "a"]
 
 
+@pytest.mark.parametrize("page", [
+    "<form id='aspnetForm'><div class='site-menu'>Menu</div><article>{}</article></form>",
+    "<form><div><p>{}</p></div></form><p>Top</p>",
+    "<div class='has-sidebar'><main>{}</main><div class='sidebar'><article>Other story</article></div></div>",
+    "<div id='search-results'><p>{}</p></div>",
+    "<div class='sidebar'><article>{}</article></div>",
+    "<article class='post category-social'>{}<form>Your mail</form></article>",
+    "<main>{}<div class='comment-list'><article>Nice!</article></div><div id='comments'><form><article>Too</article></form></div></main>",
+])
+def test_wrappers_keep_the_article(page):
+    assert pages.main_text(page.format("The whole story")) == "The whole story"
+
+
 def test_counts_follow_edits():
     encoding = token_counts._encoding(tokenizer_file("byte_bpe_50k.tiktoken"))
     pick = random.Random(3)
