@@ -20,7 +20,8 @@ LENGTH = 50
 ANCHOR = 24
 # Segments without a string of this many bytes in common with another document aren't sorted.
 COMMON = 36
-# Bytes that one suffix array sorts, more only if one anchor has more.
+# Bytes that one suffix array sorts, at most twice as many. The segments of an anchor that has
+# more are compared string by string, in as many tasks as needed.
 BLOCK = 1_000_000
 
 
@@ -89,15 +90,21 @@ def shared_segments(table: DataFrame) -> DataFrame:
     return table.repartition("anchor").mapInArrow(run, "anchor long, digest long, doc_id long, start int, size int, first boolean")
 
 
-def with_common_string(texts: list[bytes], docs: np.ndarray) -> np.ndarray:
-    """Which texts have a string of ``COMMON`` bytes that a text of another document has, by hash."""
+def string_hashes(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of every string of ``length`` bytes within a text: the text's index, the start there and the hash."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.array([len(x) for x in texts])
+    ends = np.cumsum(sizes)
     owner = np.repeat(np.arange(len(texts)), sizes)
-    at = np.flatnonzero(np.arange(len(data)) + COMMON <= np.cumsum(sizes)[owner])
-    hashes = span_hashes(prefix_sums(data), at, at + COMMON)
+    at = np.flatnonzero(np.arange(len(data)) + length <= ends[owner])
+    return owner[at], at - (ends - sizes)[owner[at]], span_hashes(prefix_sums(data), at, at + length)
+
+
+def with_common_string(texts: list[bytes], docs: np.ndarray) -> np.ndarray:
+    """Which texts have a string of ``COMMON`` bytes that a text of another document has, by hash."""
+    owner, _, hashes = string_hashes(texts, COMMON)
     order = np.argsort(hashes)
-    owner, hashes = owner[at[order]], hashes[order]
+    owner, hashes = owner[order], hashes[order]
     groups = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
     common = np.minimum.reduceat(docs[owner], groups) != np.maximum.reduceat(docs[owner], groups)
     found = np.zeros(len(texts), bool)
@@ -167,6 +174,29 @@ def compare_segments(variants: DataFrame) -> DataFrame:
     return dealt.select("anchor", "doc_id", "start", "part").mapInArrow(run, "doc_id long, start int, size int")
 
 
+def compare_strings(variants: DataFrame) -> DataFrame:
+    """The same as ``compare_segments``, for anchors with too many segments for one task.
+
+    Every 50-byte string is a row of its own, and equal ones are aggregated before they are
+    shuffled, so no task needs all segments of an anchor.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, 5000) for i in range(0, batch.num_rows, 5000)):
+                owner, at, hashes = string_hashes(part.column("part").to_pylist(), LENGTH)
+                rows = part.select(["anchor", "doc_id", "start"]).take(pa.array(owner))
+                start = (rows.column("start").to_numpy() + at).astype(np.int32)
+                columns = [rows.column("anchor"), pa.array(hashes.view(np.int64)), rows.column("doc_id"), pa.array(start)]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "digest", "doc_id", "start"])
+
+    strings = variants.select("anchor", "doc_id", "start", "part").mapInArrow(run, "anchor long, digest long, doc_id long, start int")
+    strings = stored(strings)
+    least = strings.groupBy("anchor", "digest").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least != most")
+    found = strings.join(least, ["anchor", "digest"]).where("doc_id > least")
+    return found.select("doc_id", "start", F.lit(LENGTH).alias("size"))
+
+
 @F.pandas_udf(T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType())]))
 def _without(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
     rows = []
@@ -196,14 +226,17 @@ def drop_repeated_strings(docs: DataFrame) -> DataFrame:
     shared = stored(shared_segments(segment_table(docs)))
     copies = shared.where("not first").select("doc_id", "start", "size")
     asked = shared.where("first")
-    several = asked.groupBy("anchor").agg(F.min("digest").alias("x"), F.max("digest").alias("y")).where("x != y")
-    asked = asked.join(several.select("anchor"), "anchor")
+    several = asked.groupBy("anchor").agg(F.min("digest").alias("x"), F.max("digest").alias("y"), F.sum("size").alias("bytes")).where("x != y")
+    asked = asked.join(several.select("anchor", (F.col("bytes") > BLOCK).alias("large")), "anchor")
     texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("data"))
-    texts = texts.join(asked.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("s")), "doc_id")
-    parts = texts.select("doc_id", "data", F.explode("s").alias("s")).select(
-        "s.anchor", "doc_id", "s.start", F.expr("substring(data, s.start + 1, s.size)").alias("part")
-    )
-    spans = copies.union(compare_segments(parts))
+
+    def parts(asked: DataFrame) -> DataFrame:
+        found = texts.join(asked.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("s")), "doc_id")
+        return found.select("doc_id", "data", F.explode("s").alias("s")).select(
+            "s.anchor", "doc_id", "s.start", F.expr("substring(data, s.start + 1, s.size)").alias("part")
+        )
+
+    spans = copies.union(compare_segments(parts(asked.where("not large")))).union(compare_strings(parts(asked.where("large"))))
     spans = stored(spans.groupBy(F.col("doc_id").alias("_id")).agg(F.sort_array(F.collect_set(F.struct("start", "size"))).alias("_spans")))
     docs = docs.drop("kept", "n_removed", "n_spans")
     joined = docs.join(spans, docs["doc_id"] == spans["_id"], "left")

@@ -162,6 +162,27 @@ def test_repeated_strings_equal_a_scan_of_every_position(spark, texts):
     assert got == want
 
 
+def test_no_task_sorts_all_surroundings_of_a_phrase(spark, monkeypatch):
+    phrase = "x" + "".join(random.Random(5).choices("abcdefgh", k=44))
+    texts = [f"{prose(i, 12)}{'pq'[i % 2]}{phrase}{'rstuvw'[i % 6]}{i % 7}{prose(400 + i, 12)}" for i in range(150)]
+    sorted_parts = []
+    compare = substring_dedup.compare_segments
+
+    def watched(variants):
+        sorted_parts.extend(variants.groupBy("anchor").agg(F.sum(F.length("part")).alias("n")).collect())
+        return compare(variants)
+
+    monkeypatch.setattr(substring_dedup, "compare_segments", watched)
+    monkeypatch.setattr(substring_dedup, "BLOCK", 1000)
+    got = {r["doc_id"]: bytes(r["kept"]) for r in substring_dedup.drop_repeated_strings(table(spark, texts)).collect()}
+    assert all(r["n"] <= 1000 for r in sorted_parts)
+    seen: dict[bytes, int] = {}
+    for i, text in enumerate(texts):
+        data = text.encode()
+        gone = {k for j in range(len(data) - 49) if seen.setdefault(data[j : j + 50], i) < i for k in range(j, j + 50)}
+        assert got[i] == bytes(b for k, b in enumerate(data) if k not in gone)
+
+
 def test_quality_measures_and_verdicts(spark, texts):
     assert quality.text_measures("a b c d e\n#1 x\n#1 x\n\na b c d e")[:5] == (14, 16, 2, 2, 10)
     junk = " ".join(w + "$$$" for w in prose(9, 150).split())
