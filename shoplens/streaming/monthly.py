@@ -26,7 +26,7 @@ CONTRIBUTION = "month date, warehouse_id bigint, revenue decimal(28,4), lines bi
 
 def uncounted_lines(batch: DataFrame, batch_id: int, counted: str) -> DataFrame:
     """The lines of ``batch``, each id once, that no earlier batch has in the table ``counted``."""
-    lines = batch.select("id", "order_id", "warehouse_id", "price_subtotal").distinct()
+    lines = batch.select("id", "order_id", "warehouse_id", "price_subtotal").dropDuplicates(["id"])
     earlier = stored_table(batch.sparkSession, counted)
     if earlier is None:
         return lines

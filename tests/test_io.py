@@ -16,6 +16,7 @@ from shoplens.plans.streams import ORDER_LINE_STREAM_INGEST_SQL, STREAMING_MONTH
 from shoplens.sources import jdbc, scan
 from shoplens.sources.schema import schema_of
 from shoplens.sources.tables import SchemaMismatch, read_table, refresh_tables
+from shoplens.streaming import monthly
 from tests.compare import assert_same, duck, rows_of
 
 
@@ -173,6 +174,13 @@ def test_stream_ingest_survives_restart(spark, root, scratch_dir):
     assert_same(got, duck(root), ORDER_LINE_STREAM_INGEST_SQL)
 
 
+def test_versions_of_a_line_in_one_batch_count_once(spark, scratch_dir):
+    batch = spark.createDataFrame([(1, 7, 3, 5.0), (1, 7, 3, 6.0), (2, 7, 3, 5.0)],
+                                  "id long, order_id long, warehouse_id long, price_subtotal double")
+    found = monthly.uncounted_lines(batch, 0, f"{scratch_dir}/counted")
+    assert sorted(r["id"] for r in found.collect()) == [1, 2]
+
+
 def test_streaming_monthly_sales_survives_restart(spark, root, scratch_dir):
     paths = _split_source(spark, root, os.path.join(scratch_dir, "src"), 3)
     table_root = os.path.join(scratch_dir, "tables")
