@@ -193,7 +193,8 @@ def compare_strings(variants: DataFrame) -> DataFrame:
     strings = variants.select("anchor", "doc_id", "start", "part").mapInArrow(run, "anchor long, digest long, doc_id long, start int")
     strings = stored(strings)
     least = strings.groupBy("anchor", "digest").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least != most")
-    found = strings.join(least, ["anchor", "digest"]).where("doc_id > least")
+    # Written before the join: Spark can't split a common string's rows in the stage that aggregates them.
+    found = strings.join(stored(least), ["anchor", "digest"]).where("doc_id > least")
     return found.select("doc_id", "start", F.lit(LENGTH).alias("size"))
 
 
