@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
+    alignment,
     chunk_dedup,
     decontamination,
+    hard_negatives,
     line_dedup,
     near_duplicates,
+    packing,
     pages,
     quality,
     sentencepieces,
@@ -113,3 +116,26 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
         "n_spans",
         _digest(F.col("kept")).alias("kept_sha256"),
     )
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common their pairs are."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    model = tokenizer_file("piece_bpe_32k.model")
+    found = alignment.align_tokens(docs, tokenizer_file("byte_bpe_50k.tiktoken"), model).drop("text")
+    digest = F.when(F.col("n_groups") > 0, _digest(F.col("groups"))).otherwise("").alias("groups_sha256")
+    scored = alignment.score_links(found.select("*", digest).drop("groups"), alignment.vocabulary_size(model))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The pieces of every document in training windows beside their neighbours."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    pieces = packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"), {"<|endoftext|>": 50256})
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def hard_negative_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; a seventh of the labels is changed first, as if they were wrong."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(_table(spark, root, "embeddings").withColumn("label", moved))

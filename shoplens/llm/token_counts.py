@@ -19,13 +19,14 @@ SEGMENT = 512
 TREE = "struct<chars:array<int>,sums:array<int>>"
 
 
-def _encoding(ranks: bytes):
+def rank_encoding(ranks: bytes, special: dict[str, int] | None = None):
+    """The byte-level BPE of a tiktoken rank file; strings in ``special`` are known when they are allowed."""
     import base64
 
     import tiktoken
 
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens=special or {})
 
 
 def cut(text: str) -> list[str]:
@@ -103,7 +104,7 @@ def count_tokens(docs: DataFrame, ranks: bytes) -> DataFrame:
 
     @F.pandas_udf(TREE)
     def build(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoding = _encoding(ranks)
+        encoding = rank_encoding(ranks)
         for text in batches:
             yield pd.DataFrame([build_tree(x or "", encoding) for x in text], columns=["chars", "sums"])
 
@@ -120,7 +121,7 @@ def recount_tokens(docs: DataFrame, ranks: bytes) -> DataFrame:
 
     @F.pandas_udf(f"struct<text:string,tree:{TREE},n_encoded:long>")
     def update(batches: Iterator[tuple[pd.Series, pd.DataFrame, pd.Series]]) -> Iterator[pd.DataFrame]:
-        encoding = _encoding(ranks)
+        encoding = rank_encoding(ranks)
         for text, tree, edits in batches:
             rows = [revise(*row, encoding) for row in zip(text, tree["chars"], tree["sums"], edits, strict=True)]
             yield pd.DataFrame(rows, columns=["text", "tree", "n_encoded"])

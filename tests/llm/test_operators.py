@@ -112,7 +112,7 @@ def test_wrappers_keep_the_article(page):
 
 
 def test_counts_follow_edits():
-    encoding = token_counts._encoding(tokenizer_file("byte_bpe_50k.tiktoken"))
+    encoding = token_counts.rank_encoding(tokenizer_file("byte_bpe_50k.tiktoken"))
     pick = random.Random(3)
     for seed in range(60):
         text = prose(seed, 400) if seed else ""
