@@ -127,6 +127,8 @@ def anchors_of(blocks: DataFrame, every: int, n: int) -> DataFrame:
             for row in frame.itertuples():
                 points, ids, labels = _table(row.vectors, len(row.vec_ids)), row.vec_ids, row.labels
                 at = np.flatnonzero(ids % every == 0)
+                if not len(at):
+                    continue
                 other = (labels[at, None] == labels) & (at[:, None] != np.arange(len(ids)))
                 scores = np.sort(np.where(other, points[at] @ points.T, -np.inf), axis=1)
                 least = scores[:, -n] if len(ids) >= n else np.full(len(at), -np.inf)
@@ -183,10 +185,10 @@ def search(anchors: DataFrame, blocks: DataFrame, same_label: bool, n: int) -> D
                 alone = inside & (row.first_labels == row.last_labels)
                 meets = (highest[:, :, None] >= least[:, None]) & (lowest[:, :, None] <= most[:, None])
                 needed = meets.any(2) & (inside if same_label else ~alone)
-                yield pd.DataFrame([
-                    [row.blocks[i], row.anchor_ids[at], row.anchor_labels[at], *(x[at].tobytes() for x in (points, least, most))]
-                    for i, at in enumerate(needed.T) if at.any()
-                ], columns=range(6))
+                wanted = [[row.blocks[i], row.anchor_ids[at], row.anchor_labels[at], *(x[at].tobytes() for x in (points, least, most))]
+                          for i, at in enumerate(needed.T) if at.any()]
+                if wanted:
+                    yield pd.DataFrame(wanted)
 
     def pick(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

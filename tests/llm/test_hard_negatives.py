@@ -48,6 +48,12 @@ def test_equals_brute_force_with_copies_and_odd_rows(spark):
 def test_no_vectors(spark):
     assert hard_negatives.mine_hard_negatives(spark.createDataFrame([], SCHEMA)).count() == 0
     assert hard_negatives.mine_hard_negatives(spark.createDataFrame([(100, [1.0], 1, "x")], SCHEMA)).count() == 0
+    assert hard_negatives.mine_hard_negatives(spark.createDataFrame([(101, [1.0], 1, "x"), (102, [1.0], 2, "x")], SCHEMA)).count() == 0
+
+
+def test_blocks_without_anchors(spark):
+    rows = [(i if i % 100 else i + 1, vector, label, x) for i, vector, label, x in rows_of(300, 3, 5)] + rows_of(1, 3, 6)
+    assert {tuple(x) for x in hard_negatives.mine_hard_negatives(spark.createDataFrame(rows, SCHEMA)).collect()} == brute_force(rows)
 
 
 def test_curve_visits_each_cell_once_in_steps_of_one():
