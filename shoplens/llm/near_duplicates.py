@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.hashing import BYTE_VALUES, mix, prefix_sums, span_hashes
-from shoplens.llm.storage import stored
+from shoplens.llm.storage import settle, stored
 
 SHINGLE = 5
 # Two documents link if the shared shingles are this many percent of all of theirs.
@@ -179,7 +179,7 @@ def link_bands(bands: DataFrame, sets: DataFrame) -> DataFrame:
 
     def merge(labels: DataFrame, a: Column, b: Column, met: DataFrame) -> DataFrame:
         pairs = met.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
-        return join_components(labels, stored(linked_pairs(pairs, sets)))
+        return settle(lambda: join_components(labels, stored(linked_pairs(pairs, sets))))
 
     leaders = bands.groupBy("key").agg(F.min("doc_id").alias("lead"))
     first = bands.join(leaders, "key").groupBy("doc_id").agg(F.min("lead").alias("lead")).where("doc_id != lead")
@@ -220,8 +220,12 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     Words are runs without ASCII white space, with A-Z in lower case. ``component_id`` is the
     smallest doc_id that links reach. Texts without words have no shingles and no links. Rows
     with the same id are one document, which links by any of its texts; a row without an id
-    has no component.
+    has no component. Very long texts are read whole. Other columns of ``docs`` are ignored.
     """
+    return settle(_group, docs)
+
+
+def _group(docs: DataFrame) -> DataFrame:
     texts = stored(_each_text(docs, "a long, b long, keys array<long>", _signatures))
     # Equal sets are one document from here on, under the smallest id.
     usable = texts.where("n > 0 and doc_id is not null")

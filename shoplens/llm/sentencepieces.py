@@ -11,11 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from shoplens.llm.batches import text_slices
+
 MARK = "▁"
 CHUNK = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-# Words kept per worker process; a full table is emptied, which costs time, never results.
-TABLE_WORDS = 600_000
-ROWS = 500
+# Bytes of words, ids and texts that a worker process keeps, with about 200 for the objects of each
+# word; a full table is emptied, which costs time, never results.
+TABLE_BYTES = 30_000_000
 
 
 class ChunkTable:
@@ -27,9 +29,10 @@ class ChunkTable:
     ids as the bytes of 32-bit integers.
     """
 
-    def __init__(self, model: bytes) -> None:
+    def __init__(self, model: bytes, decodes: bool = True) -> None:
         from sentencepiece import SentencePieceProcessor
 
+        self.decodes, self.size = decodes, 0
         self.model = SentencePieceProcessor(model_proto=model)
         pieces = map(self.model.id_to_piece, range(self.model.get_piece_size()))
         self.splits = self.model.normalize("a") == f"{MARK}a" and not any(MARK in x.lstrip(MARK) for x in pieces)
@@ -45,48 +48,52 @@ class ChunkTable:
 
     def _segment(self, words: set[str]) -> None:
         """Add distinct words to the table."""
-        if len(self.ids) + len(words) > TABLE_WORDS:
+        if self.size > TABLE_BYTES:
             self.ids.clear()
             self.texts.clear()
+            self.size = 0
         missing = [x for x in words if x not in self.ids]
         found = self.model.encode([x.replace(MARK, " ") for x in missing], num_threads=1)
         if "" in missing:  # a lone marker: the library adds none to an empty text
             found[missing.index("")] = self.model.encode("a ")[len(self.model.encode("a")) :]
-        for word, ids, text in zip(missing, found, self.model.decode(found), strict=True):
+        for word, ids in zip(missing, found, strict=True):
             self.ids[word] = array("i", ids).tobytes()
-            self.texts[word] = f" {text}"
+            self.size += 200 + 2 * len(word) + 4 * len(ids)
+        if self.decodes:
+            self.texts.update(zip(missing, [f" {text}" for text in self.model.decode(found)], strict=True))
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[str]]:
-        """All ids of each text, and what they decode to."""
+        """All ids of each text, and what they decode to, if the table ``decodes``."""
         if not self.splits:
             ids = self.model.encode(texts, num_threads=1)
-            return [np.array(x, np.int32) for x in ids], self.model.decode(ids)
+            return [np.array(x, np.int32) for x in ids], self.model.decode(ids) if self.decodes else []
         cut = [self._cut(text) for text in texts]
         self._segment(set().union(*cut))
         ids = [np.frombuffer(b"".join(map(self.ids.__getitem__, words)), np.int32) for words in cut]
+        if not self.decodes:
+            return ids, []
         return ids, ["".join(map(self.texts.__getitem__, words))[1:] for words in cut]
 
 
-def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, decode: bool = True) -> DataFrame:
     """``docs`` with ``ids``, the piece ids of the whole ``text``, and ``decoded``, their text.
 
     ``model`` is the content of a SentencePiece model file. The ids equal those of the
     library's ``encode`` without begin and end ids, and ``decoded`` is its ``decode(ids)``.
     Null and empty texts have no ids and decode to an empty text. Existing columns named ids
-    or decoded are replaced.
+    or decoded are replaced. Without ``decode`` there is no ``decoded``, which saves its memory.
     """
     docs = docs.drop("ids", "decoded")
-    schema = T.StructType([*docs.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
-    at = docs.columns.index("text")
+    results = [T.StructField("ids", T.ArrayType(T.IntegerType())), *[T.StructField("decoded", T.StringType())] * decode]
+    schema = T.StructType([*docs.schema.fields, *results])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = ChunkTable(model)
-        for batch in batches:
-            for part in (batch.slice(i, ROWS) for i in range(0, batch.num_rows, ROWS)):
-                found, texts = table.encode([text or "" for text in part.column(at).to_pylist()])
-                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-                ids = pa.ListArray.from_arrays(ends, np.concatenate(found))
-                columns = [*part.columns, ids, pa.array(texts, pa.string())]
-                yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, "ids", "decoded"])
+        table = ChunkTable(model, decode)
+        for part in text_slices(batches, "text"):
+            found, texts = table.encode([text or "" for text in part.column("text").to_pylist()])
+            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(ends, np.concatenate(found))
+            columns = [*part.columns, ids, *[pa.array(texts, pa.string())] * decode]
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return docs.mapInArrow(run, schema)

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame
 
 from shoplens.session import shared_dir
 
+# Folders written since the innermost settle() began; outside of one nothing is noted.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
 
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
@@ -17,5 +22,23 @@ def stored(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/shoplens/llm/{uuid.uuid4().hex}"
+    if (noted := _written.get()) is not None:
+        noted.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def settle(make: Callable[..., DataFrame], *args) -> DataFrame:
+    """Store the result of ``make(*args)`` and delete the tables that it stored on the way."""
+    outer = _written.set([])
+    try:
+        result = make(*args)
+        own = _written.get()
+    finally:
+        _written.reset(outer)
+    kept = stored(result)
+    spark = result.sparkSession
+    for path in own:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    return kept

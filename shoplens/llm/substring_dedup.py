@@ -18,8 +18,6 @@ from shoplens.llm.suffix_array import suffix_array
 LENGTH = 50
 # Each string belongs to the least hash of its substrings of this many bytes, its anchor.
 ANCHOR = 24
-# Segments without a string of this many bytes in common with another document aren't sorted.
-COMMON = 36
 # Bytes that one suffix array sorts, at most twice as many. The segments of an anchor that has
 # more are compared string by string, in as many tasks as needed.
 BLOCK = 1_000_000
@@ -101,8 +99,8 @@ def string_hashes(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarr
 
 
 def with_common_string(texts: list[bytes], docs: np.ndarray) -> np.ndarray:
-    """Which texts have a string of ``COMMON`` bytes that a text of another document has, by hash."""
-    owner, _, hashes = string_hashes(texts, COMMON)
+    """Which texts have a 50-byte string that a text of another document has, by hash."""
+    owner, _, hashes = string_hashes(texts, LENGTH)
     order = np.argsort(hashes)
     owner, hashes = owner[order], hashes[order]
     groups = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
