@@ -98,6 +98,11 @@ def period_start(c: str | Column, grain: str) -> Column:
         raise ValueError(f"unknown grain {grain!r}; use one of {sorted(grains)}") from None
 
 
+def seconds_between(start: str, stop: str) -> Column:
+    """Seconds from one local timestamp to another, with their fractions."""
+    return F.expr(f"cast(cast({stop} - {start} as interval second) as decimal(18, 6))").cast("double")
+
+
 # --- arithmetic ----------------------------------------------------------
 
 def ratio(num: str | Column, den: str | Column) -> Column:

@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.functions.expressions import seconds_between
+from shoplens.functions.ordering import last_known
+
 # Regular-expression flags: ignore case, Unicode case folding and Unicode
 # character classes, so \s and \d behave as in Python's re module.
 FLAGS = "(?iU)"
@@ -293,3 +296,30 @@ def conversation_context(chat: DataFrame, messages: int = HISTORY_MESSAGES) -> D
         F.array_sort(F.collect_list(F.struct("turn", "id", piece.alias("piece")))).alias("ms"))
     return grouped.select("session_id", F.size("ms").alias("messages"),
                           F.array_join(F.col("ms.piece"), "").alias("context"))
+
+
+def exchanges(chat: DataFrame) -> DataFrame:
+    """One row per question: its report type, and what followed before the session's next question.
+
+    A session is ordered by ``turn``, then ``id``; rows before its first question belong to none.
+    ``answered_at`` is when the first answer was created, blank ones included.
+    """
+    answer, (query_type, _) = F.col("role") == "assistant", intent_columns()
+    question = F.struct("id", "created_at", query_type.alias("query_type"))
+    rows = chat.select("session_id", "turn", "id", "role", "created_at", (answer & sql_block().isNotNull()).alias("has_sql"),
+                       F.when(F.col("role") == "user", question).alias("question"))
+    rows = last_known(rows, "session_id", ["turn", "id"], "question").where("question is not null")
+    first = F.min(F.when(answer, F.struct("turn", "id", "created_at")))
+    return rows.groupBy("session_id", "question").agg(
+        first["created_at"].alias("answered_at"), F.max("has_sql").alias("has_sql"),
+        F.max(F.col("role") == "error").alias("has_error")).select(
+        "question.*", "session_id", "answered_at", "has_sql", "has_error")
+
+
+def question_outcomes(chat: DataFrame, patience: int = 25) -> DataFrame:
+    """Per report type, how many questions got an answer, SQL or an error, and how many waited over ``patience`` seconds."""
+    waited = exchanges(chat).withColumn("waited", seconds_between("created_at", "answered_at"))
+    return waited.groupBy("query_type").agg(
+        F.count("*").alias("questions"), F.count("answered_at").alias("answered"), F.count_if("has_sql").alias("with_sql"),
+        F.count_if("has_error").alias("with_error"), F.avg("waited").alias("answer_seconds"),
+        F.count_if(F.col("waited") > patience).alias("late"))

@@ -58,6 +58,11 @@ def question_intent_counts(spark: SparkSession, root: str) -> DataFrame:
     return tx.question_intent_counts(_chat(spark, root))
 
 
+def question_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """How well the logged questions of each report type were answered, and how fast."""
+    return tx.question_outcomes(_chat(spark, root))
+
+
 def conversation_context(spark: SparkSession, root: str) -> DataFrame:
     """Each session's last eight messages as one labelled text."""
     return tx.conversation_context(_chat(spark, root))
@@ -136,3 +141,20 @@ SELECT id,
        THEN trim(regexp_extract(content, '(?s)```sql\s*(.*?)\s*```', 1), ' ' || chr(9) || chr(10) || chr(13))
   END AS sql
 FROM chat_log WHERE role = 'assistant'"""
+
+QUESTION_OUTCOMES_SQL = f"""
+WITH types AS ({CLASSIFY_INTENT_SQL}), blocks AS ({EXTRACT_SQL_BLOCK_SQL}),
+numbered AS (
+  SELECT *, COUNT(*) FILTER (WHERE role = 'user') OVER (
+    PARTITION BY session_id ORDER BY turn, id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS exchange
+  FROM chat_log),
+exchanges AS (
+  SELECT MIN(id) FILTER (WHERE role = 'user') AS id, MIN(created_at) FILTER (WHERE role = 'user') AS asked,
+         arg_min(created_at, (turn, id)) FILTER (WHERE role = 'assistant') AS answered,
+         BOOL_OR(role = 'assistant' AND id IN (SELECT id FROM blocks WHERE sql IS NOT NULL)) AS has_sql,
+         BOOL_OR(role = 'error') AS has_error
+  FROM numbered WHERE exchange > 0 GROUP BY session_id, exchange)
+SELECT query_type, COUNT(*) AS questions, COUNT(answered) AS answered, COUNT(*) FILTER (WHERE has_sql) AS with_sql,
+       COUNT(*) FILTER (WHERE has_error) AS with_error, AVG((epoch_us(answered) - epoch_us(asked)) / 1e6) AS answer_seconds,
+       COUNT(*) FILTER (WHERE epoch_us(answered) - epoch_us(asked) > 25e6) AS late
+FROM exchanges JOIN types USING (id) GROUP BY query_type"""

@@ -56,16 +56,16 @@ def duck_rows(con, sql: str):
     return rel.columns, sorted((tuple(norm(x) for x in r) for r in rel.fetchall()), key=_key)
 
 
-def close(a, b) -> bool:
+def close(a, b, abs_tol: float = 1e-9) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=abs_tol)
     return a == b
 
 
-def assert_same(df, con, sql: str):
+def assert_same(df, con, sql: str, abs_tol: float = 1e-9):
     names, expected = duck_rows(con, sql)
     assert list(df.columns) == list(names), (df.columns, names)
     got = rows_of(df)
     assert len(got) == len(expected), (len(got), len(expected))
     for g, e in zip(got, expected):
-        assert all(close(a, b) for a, b in zip(g, e)), (g, e)
+        assert all(close(a, b, abs_tol) for a, b in zip(g, e)), (g, e)
