@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import money, ratio
 from shoplens.functions.selection import select_ranks
+from shoplens.session import reliable_checkpoint
 
 HISTOGRAM_BINS = 20
 DENSITY_POINTS = 200
@@ -137,14 +138,14 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                         F.when(F.col("side") == F.col("col_a"), F.col("col_b")).otherwise(F.col("col_a")).alias("col_b"), "corr"))
 
 
-def pivot_matrix(df: DataFrame, row: str, column: str, value: str, values: Sequence | None = None,
+def pivot_matrix(df: DataFrame, row: str | Sequence[str], column: str, value: str, values: Sequence | None = None,
                  agg: str = "sum") -> DataFrame:
     """Reshape ``(row, column, value)`` into one column per ``column`` value.
 
     Repeated cells are combined with ``agg``. Passing ``values`` fixes the
     output columns and spares Spark a pass to find them.
     """
-    grouped = df.groupBy(row)
+    grouped = df.groupBy(*([row] if isinstance(row, str) else row))
     grouped = grouped.pivot(column, list(values)) if values is not None else grouped.pivot(column)
     return grouped.agg(getattr(F, agg)(value))
 
@@ -161,8 +162,9 @@ def top_n_with_others(df: DataFrame, label: str, value: str, n: int = TOP_N) ->
     ``Others`` carries the remaining total and appears only when it is above 0. Only the
     ``n`` labels kept are sorted in one task; the rest is the total less theirs.
     """
-    per = (df.groupBy(F.col(label).alias("label")).agg(money(F.sum(value)).alias("value"))
-             .where(F.col("value").isNotNull()))
+    per = df.groupBy(F.col(label).alias("label")).agg(money(F.sum(value)).alias("value"))
+    # Read three times: for the largest, for the total and for what is left.
+    per = reliable_checkpoint(per.where(F.col("value").isNotNull()))
     top = per.orderBy(F.col("value").desc(), F.col("label").asc()).limit(n)
     everything = per.agg(F.sum("value")).scalar()
     others = top.agg(money(everything - F.sum("value")).alias("value")).where("value > 0")
@@ -176,6 +178,7 @@ def result_preview(df: DataFrame, order: Sequence[str], rows: int = PREVIEW_ROWS
 
     Only those rows are sorted out and turned into JSON; the count is an aggregate of its own.
     """
+    df = reliable_checkpoint(df)  # counted and sorted
     record = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
     total = df.agg(F.count(F.lit(1))).scalar()
     head = df.orderBy(*order).limit(rows)

@@ -298,28 +298,32 @@ def conversation_context(chat: DataFrame, messages: int = HISTORY_MESSAGES) -> D
                           F.array_join(F.col("ms.piece"), "").alias("context"))
 
 
-def exchanges(chat: DataFrame) -> DataFrame:
-    """One row per question: its report type, and what followed before the session's next question.
+def number_exchanges(chat: DataFrame) -> DataFrame:
+    """``chat`` with ``question_id``, the question that each row belongs to.
 
-    A session is ordered by ``turn``, then ``id``; rows before its first question belong to none.
-    ``answered_at`` is when the first answer was created, blank ones included.
+    An exchange is a question and what follows in its session, by ``turn`` and ``id``, before the next
+    one. Rows before a session's first question belong to none and are left out.
     """
-    answer, (query_type, _) = F.col("role") == "assistant", intent_columns()
-    question = F.struct("id", "created_at", query_type.alias("query_type"))
-    rows = chat.select("session_id", "turn", "id", "role", "created_at", (answer & sql_block().isNotNull()).alias("has_sql"),
-                       F.when(F.col("role") == "user", question).alias("question"))
-    rows = last_known(rows, "session_id", ["turn", "id"], "question").where("question is not null")
-    first = F.min(F.when(answer, F.struct("turn", "id", "created_at")))
-    return rows.groupBy("session_id", "question").agg(
-        first["created_at"].alias("answered_at"), F.max("has_sql").alias("has_sql"),
-        F.max(F.col("role") == "error").alias("has_error")).select(
-        "question.*", "session_id", "answered_at", "has_sql", "has_error")
+    asked = chat.withColumn("question_id", F.when(F.col("role") == "user", F.col("id")))
+    return last_known(asked, "session_id", ["turn", "id"], "question_id").where("question_id is not null")
+
+
+def exchange_times() -> list[Column]:
+    """Per exchange, when its question and its first answer were created; blank answers count."""
+    answer = F.struct("turn", "id", "created_at")
+    return [F.min(F.when(F.col("id") == F.col("question_id"), F.col("created_at"))).alias("asked_at"),
+            F.min(F.when(F.col("role") == "assistant", answer))["created_at"].alias("answered_at")]
 
 
 def question_outcomes(chat: DataFrame, patience: int = 25) -> DataFrame:
     """Per report type, how many questions got an answer, SQL or an error, and how many waited over ``patience`` seconds."""
-    waited = exchanges(chat).withColumn("waited", seconds_between("created_at", "answered_at"))
-    return waited.groupBy("query_type").agg(
+    rows = chat.select("session_id", "turn", "id", "role", "created_at",
+                       F.when(F.col("role") == "user", intent_columns()[0]).alias("query_type"),
+                       ((F.col("role") == "assistant") & sql_block().isNotNull()).alias("has_sql"))
+    exchanges = number_exchanges(rows).groupBy("session_id", "question_id").agg(
+        *exchange_times(), F.max("query_type").alias("query_type"), F.max("has_sql").alias("has_sql"),
+        F.max(F.col("role") == "error").alias("has_error"))
+    return exchanges.withColumn("waited", seconds_between("asked_at", "answered_at")).groupBy("query_type").agg(
         F.count("*").alias("questions"), F.count("answered_at").alias("answered"), F.count_if("has_sql").alias("with_sql"),
         F.count_if("has_error").alias("with_error"), F.avg("waited").alias("answer_seconds"),
         F.count_if(F.col("waited") > patience).alias("late"))

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions.expressions import ci_equals, ci_in, in_period
-from shoplens.operators import facts
+from shoplens.operators import customers, facts
 from shoplens.operators import reports as r
 from shoplens.plans.facts import PAYMENTS_CTE, SALES_FACT_CTE, STOCK_CTE, VENDOR_LINES_CTE
+from shoplens.session import output_path
 from shoplens.sources.tables import RetailTables
 
 
@@ -87,6 +88,18 @@ def customer_insights(spark: SparkSession, root: str) -> DataFrame:
     return r.customer_insights(_payments(spark, root, ["payment_date", "amount", "customer_name"]))
 
 
+def active_customers(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Estimated distinct customers of the last 7, 30 and 365 days, for every day, from stored daily summaries."""
+    target = target or output_path(spark, "customer_days", root)
+    customers.summarize_days(RetailTables(spark, root).pos_payment, target)
+    return customers.active_customers(spark, target)
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each first month come back in every later month."""
+    return customers.customer_retention(_payments(spark, root, ["payment_date", "amount", "customer_name"]))
+
+
 def compare_segments(spark: SparkSession, root: str, year_a: int = 2023, year_b: int = 2024) -> DataFrame:
     """Revenue of two years per warehouse, with difference and ratio."""
     return r.compare_segments(_fact(spark, root), in_period("date_order", year_a), in_period("date_order", year_b))
@@ -236,3 +249,16 @@ SELECT *, CASE WHEN SUM(revenue) OVER (PARTITION BY month) = 0 THEN NULL
                ELSE 100.0 * CAST(revenue AS DOUBLE) / CAST(SUM(revenue) OVER (PARTITION BY month) AS DOUBLE)
           END AS month_share
 FROM per"""
+
+CUSTOMER_RETENTION_SQL = rf"""
+WITH {PAYMENTS_CTE},
+named AS (
+  SELECT lower(regexp_replace(regexp_replace(customer_name, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')) AS customer,
+         date_trunc('month', payment_date) AS month, amount FROM pay),
+monthly AS (SELECT customer, month, SUM(amount) AS spend FROM named WHERE customer <> '' GROUP BY 1, 2),
+placed AS (SELECT *, MIN(month) OVER (PARTITION BY customer) AS cohort FROM monthly),
+cohorts AS (SELECT cohort, COUNT(*) AS cohort_size FROM placed WHERE month = cohort GROUP BY 1),
+months AS (SELECT *, unnest(generate_series(cohort, (SELECT MAX(month) FROM monthly), INTERVAL 1 MONTH)) AS month FROM cohorts)
+SELECT CAST(m.cohort AS DATE) AS cohort, CAST(datediff('month', m.cohort, m.month) AS INTEGER) AS months_since, cohort_size,
+       COUNT(customer) AS active, COUNT(customer) / cohort_size AS retention, CAST(COALESCE(SUM(spend), 0) AS DECIMAL(28,4)) AS spend
+FROM months m LEFT JOIN placed p ON p.cohort = m.cohort AND p.month = m.month GROUP BY m.cohort, m.month, cohort_size"""

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplens.operators import facts, questions
+from shoplens.operators import facts, names, questions
 from shoplens.operators import text as tx
 from shoplens.sources.tables import RetailTables
 
@@ -58,6 +59,14 @@ def question_intent_counts(spark: SparkSession, root: str) -> DataFrame:
     return tx.question_intent_counts(_chat(spark, root))
 
 
+def resolve_question_names(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of the warehouses, categories and vendors that each logged question names."""
+    t = RetailTables(spark, root)
+    vendors = t.res_partner.where("supplier_rank > 0").select("id", F.col("display_name").alias("name"))
+    index = names.name_index(warehouse=t.stock_warehouse, category=t.product_category, vendor=vendors)
+    return names.resolve_names(tx.user_questions(t.chat_log), index)
+
+
 def question_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """How well the logged questions of each report type were answered, and how fast."""
     return tx.question_outcomes(_chat(spark, root))

@@ -86,6 +86,13 @@ def test_export_round_trip_and_replace(spark, root, scratch_dir):
     assert rows_of(io.export_result(spark, root, target)) == before
 
 
+def test_empty_report_reads_back_with_its_columns(spark, sf0001, scratch_dir):
+    for table in ("pos_order", "pos_order_line", "product_product", "product_template", "product_category", "stock_warehouse"):
+        read_table(spark, sf0001, table).limit(0).write.parquet(os.path.join(scratch_dir, f"{table}.parquet"))
+    found = io.export_result(spark, scratch_dir, os.path.join(scratch_dir, "export"))
+    assert found.columns == ["warehouse_id", "warehouse", "month", "revenue", "year"] and found.count() == 0
+
+
 def test_upsert_matches_latest_and_is_idempotent(spark, root, scratch_dir):
     target = os.path.join(scratch_dir, "lines")
     first = rows_of(io.order_line_upsert(spark, root, target))
@@ -198,6 +205,28 @@ def test_streaming_monthly_sales_survives_restart(spark, root, scratch_dir):
     assert_same(got, duck(root), STREAMING_MONTHLY_SALES_SQL)
 
 
+def test_streaming_monthly_sales_counts_lines_whose_order_comes_later(spark, root, scratch_dir):
+    paths = _split_source(spark, root, os.path.join(scratch_dir, "src"), 3)
+    table_root = os.path.join(scratch_dir, "tables")
+    orders = read_table(spark, root, "pos_order")
+    stored = os.path.join(table_root, "pos_order.parquet")
+    staged = os.path.join(table_root, "pos_order_line.parquet")
+    target = os.path.join(scratch_dir, "monthly")
+    _stage(paths, 1, staged)
+    orders.where("id % 2 = 0").write.parquet(stored)
+    streams.streaming_monthly_sales(spark, table_root, target)
+    orders.where("id % 4 = 1").write.mode("append").parquet(stored)
+    later = staged + "_later"
+    _stage(paths[1:], 2, later)
+    for f in os.listdir(later):
+        os.link(os.path.join(later, f), os.path.join(staged, "later-" + f))
+    streams.streaming_monthly_sales(spark, table_root, target)
+    # The last orders come after all lines: no further batch runs.
+    orders.where("id % 4 = 3").write.mode("append").parquet(stored)
+    for _ in range(2):
+        assert_same(streams.streaming_monthly_sales(spark, table_root, target), duck(root), STREAMING_MONTHLY_SALES_SQL)
+
+
 def test_writing_jobs_accept_an_empty_export(spark, sf0001, scratch_dir):
     table_root = os.path.join(scratch_dir, "tables")
     for table in ("pos_order", "pos_order_line"):

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from shoplens.functions.selection import select_ranks
+from shoplens.operators import profile as profile_operators
 from shoplens.plans import profile as jobs
 from tests.compare import assert_same, duck
 
@@ -87,3 +88,9 @@ def test_result_preview(spark, root):
     assert all(r["total_columns"] == 8 for r in rows)
     first = rows[0]["record"]
     assert re.match(r'^\{"categ_id":\d+,"category":.*"orders":\d+\}$', first)
+
+
+def test_pivot_keeps_rows_of_equal_names_apart(spark):
+    rows = spark.createDataFrame([(1, "North", 2023, 5), (2, "North", 2023, 7), (1, "North", 2024, 1)], "id int, name string, year int, v int")
+    found = profile_operators.pivot_matrix(rows, ["id", "name"], "year", "v", values=[2023, 2024]).collect()
+    assert sorted(map(tuple, found)) == [(1, "North", 5, 1), (2, "North", 7, None)]
