@@ -14,8 +14,10 @@ from pyspark.sql import types as T
 from shoplens.llm.hashing import prefix_sums, span_hashes
 from shoplens.llm.storage import stored
 
-# A chunk ends where the rolling hash is below this: once in 40 bytes.
-CUT_BELOW = np.uint32(2**32 // 40)
+# A chunk ends where the rolling hash is below this, unless it was so within the last few bytes:
+# once in 42 bytes. Runs of one character, which cut everywhere or nowhere, are cut at full length.
+CUT_BELOW = np.uint32(2**32 // 33)
+SHORTEST, LONGEST = 8, 1024
 # Shorter runs of repeated chunks stay: a few common words in a row repeat by chance.
 LEAST_RUN = 48
 # The rolling hash adds one table value for each of the last 16 bytes, shifted by its age.
@@ -25,16 +27,25 @@ GEAR = np.random.default_rng(20_240).integers(0, 2**32, 256, dtype=np.uint32)
 def boundaries(data: np.ndarray) -> np.ndarray:
     """Start of the first chunk and ends of all chunks of a text's bytes.
 
-    A boundary depends on the sixteen bytes before it only, so text inserted elsewhere moves
-    chunks but does not change them. No boundary splits a character.
+    A boundary depends on the few bytes before it only, so text inserted elsewhere moves
+    chunks but does not change them. Only chunks of ``LONGEST`` bytes are cut by their length.
+    No boundary splits a character.
     """
     gear = GEAR[data]
     for age in (1, 2, 4, 8):
         gear[age:] += gear[:-age] << np.uint32(age)
     # Multiplying spreads the oldest bytes, which have only reached the high bits.
     cut = gear * np.uint32(0x9E3779B1) < CUT_BELOW
-    inside = np.flatnonzero(cut[:-1] & (data[1:] & 0xC0 != 0x80)) + 1
-    return np.concatenate([[0], inside, [len(data)]]) if len(data) else np.zeros(1, np.int64)
+    found = np.flatnonzero(cut[:-1]) + 1
+    found = found[np.diff(found, prepend=-SHORTEST) >= SHORTEST]
+    ends = np.concatenate([[0], found, [len(data)]]) if len(data) else np.zeros(1, np.int64)
+    pieces = np.maximum(np.diff(ends) - 1, 0) // LONGEST
+    if pieces.any():
+        steps = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces) + 1
+        ends = np.union1d(ends, np.repeat(ends[:-1], pieces) + steps * LONGEST)
+    for _ in range(3):  # back to where the character starts
+        ends[1:-1] -= data[ends[1:-1]] & 0xC0 == 0x80
+    return np.unique(ends)
 
 
 def chunk_table(docs: DataFrame) -> DataFrame:

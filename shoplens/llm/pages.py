@@ -16,10 +16,11 @@ BLOCKS = set(
     " li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 # Elements that don't hold the article's text, and words that mark such parts in an element's
-# class, id or role. A name marks a part only if its other words just say where or what it is:
-# "site-footer" does, "has-sidebar" and "category-social" don't.
+# class, id or role. A name marks a part if such a word ends it ("user-comments"), or if its other
+# words just say where or what it is ("sponsored-content"). Names that describe a page or file it
+# under a subject mark nothing: "has-sidebar", "category-social".
 SKIPPED = set(
-    "aside button dialog footer form head header iframe menu nav noscript object script select style svg template textarea".split()
+    "aside button dialog footer form head header iframe menu nav noscript object script select style svg template textarea title".split()
 )
 MARKED = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies copyright"
@@ -27,10 +28,13 @@ MARKED = set(
     " sidebar signup social sponsor sponsored subscribe widget".split()
 )
 PLACES = set(
-    "area articles author bar block body bottom box button buttons consent container desktop form global icons inner item items left"
+    "area articles author bar block body bottom box button buttons consent container content desktop form global icons inner item items left"
     " link links list mobile page post posts primary right secondary section site slot stories text title top trail unit widgets wrap"
     " wrapper x".split()
 )
+DESCRIBES = set("category has is no not tag with without".split())
+# All that may stand in the head; anything else ends one that was left open.
+IN_HEAD = set("base head html link meta noscript script style template title".split())
 COMMENTS = {"comment", "comments", "respond"}
 WORDS = re.compile("[a-z]+")
 # How an element is skipped: forms and marked parts may also be wrappers of the whole page.
@@ -50,8 +54,8 @@ def _skipped(tag: str, attrs: list[tuple[str, str | None]]) -> int:
     if tag in SKIPPED and tag != "form":
         return NEVER
     names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower().split()
-    words = [set(WORDS.findall(name)) for name in names]
-    marks = set().union(*(x & MARKED for x in words if x <= MARKED | PLACES))
+    words = [x for name in names if (x := WORDS.findall(name)) and DESCRIBES.isdisjoint(x)]
+    marks = set().union(*(MARKED.intersection(x) for x in words if x[-1] in MARKED or MARKED | PLACES >= set(x)))
     if marks:
         return PART if marks.isdisjoint(COMMENTS) else NEVER
     return FORM if tag == "form" else SHOWN
@@ -73,6 +77,8 @@ class _Blocks(HTMLParser):
         self.parts.clear()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in BLOCKS or tag in SKIPPED:
             self.end_block()
         elif tag == "br":
@@ -98,12 +104,19 @@ class _Blocks(HTMLParser):
             if self.open[at][0] in until:
                 return
 
+    def _end_head(self) -> None:
+        """End the head if it is the innermost open element: authors may leave out its end tag."""
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS or tag in SKIPPED:
             self.end_block()
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self.open or self.open[-1][1] == SHOWN:
             self.parts.append(data)
 
@@ -128,5 +141,8 @@ def _extract(html: pd.Series) -> pd.Series:
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """``pages`` with ``text`` taken from ``html``; null or empty pages have an empty text."""
+    """``pages`` with ``text`` taken from the whole ``html``; null or empty pages have an empty text.
+
+    An existing column named text is replaced.
+    """
     return pages.withColumn("text", _extract("html"))

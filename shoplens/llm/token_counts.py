@@ -45,19 +45,24 @@ def build_tree(text: str, encoding) -> tuple[list[int], list[int]]:
     (as many as the next power of two), and node 1 is the total.
     """
     parts = cut(text)
-    width = 1 << (len(parts) - 1).bit_length()
-    leaves = [len(encoding.encode_ordinary(part)) for part in parts]
+    return [len(part) for part in parts], add_up([len(encoding.encode_ordinary(part)) for part in parts])
+
+
+def add_up(leaves: list[int]) -> list[int]:
+    """The tree over the counts of its leaves."""
+    width = 1 << (len(leaves) - 1).bit_length()
     sums = [0] * width + leaves + [0] * (width - len(leaves))
     for node in range(width - 1, 0, -1):
         sums[node] = sums[2 * node] + sums[2 * node + 1]
-    return [len(part) for part in parts], sums
+    return sums
 
 
 def apply_edit(text: str, chars: list[int], sums: list[int], start: int, stop: int, new: str, encoding) -> tuple[str, int]:
     """Replace ``text[start:stop]`` by ``new`` and update the tree in place.
 
     Only the leaves that the edit touches are encoded, with those whose cut lies within a
-    character of it; their new total goes to the first of them and the others become empty.
+    character of it. Their new text is cut into leaves again, so later edits stay as cheap; leaves
+    that are left over become empty, and if there are too few the tree is added up anew.
     Returns the edited text and the number of characters encoded.
     """
     ends, total = [], 0
@@ -72,10 +77,15 @@ def apply_edit(text: str, chars: list[int], sums: list[int], start: int, stop: i
         first -= 1
     low, high = ends[first] - chars[first], ends[last]
     region = text[low:start] + new + text[stop:high]
-    width = len(sums) // 2
-    for leaf in range(first, last + 1):
-        chars[leaf] = len(region) if leaf == first else 0
-        count = len(encoding.encode_ordinary(region)) if leaf == first else 0
+    width, parts = len(sums) // 2, cut(region)
+    counts = [len(encoding.encode_ordinary(part)) for part in parts]
+    if len(parts) > last - first + 1:
+        leaves = sums[width : width + len(chars)]
+        leaves[first : last + 1], chars[first : last + 1] = counts, map(len, parts)
+        sums[:] = add_up(leaves)
+    for leaf in range(first, last + 1) if len(parts) <= last - first + 1 else ():
+        at = leaf - first
+        chars[leaf], count = (len(parts[at]), counts[at]) if at < len(parts) else (0, 0)
         change, node = count - sums[width + leaf], width + leaf
         while node and change:
             sums[node] += change
@@ -116,7 +126,8 @@ def recount_tokens(docs: DataFrame, ranks: bytes) -> DataFrame:
 
     ``edits`` is an array of (start, stop, new) in characters of the text before any edit, in
     ascending order and without overlaps; null means none. ``n_encoded`` is the number of
-    characters that had to be encoded again. Positions beyond the text mean its end.
+    characters that had to be encoded again; an existing column of that name is replaced. Positions
+    beyond the text mean its end.
     """
 
     @F.pandas_udf(f"struct<text:string,tree:{TREE},n_encoded:long>")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,6 +112,41 @@ def test_wrappers_keep_the_article(page):
     assert pages.main_text(page.format("The whole story")) == "The whole story"
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title></head><body><article><p>{}</article>",
+    "<html><head><title>T</title><body><article><p>{}</p></article>",
+    "<title>T</title><article>{}</article>",
+    "<head><meta charset=utf-8><title>T</title><p>{}",
+    "<head><title>T</title>{}",
+    '<body><p>{}</p><div class="user-comments">Nice!</div><div class="sponsored-content">Buy</div>',
+    '<article class="post tag-menu"><p>{}</p><section id="reader-comments"><p>First!</section></article>',
+    '<div class="page with-sidebar"><div>{}</div></div>',
+])
+def test_left_out_end_tags_and_marked_parts(page):
+    assert pages.main_text(page.format("The whole story")) == "The whole story"
+
+
+def test_chunks_have_bounded_sizes():
+    texts = ["4" * 50_000, "h" * 50_000, "ab" * 20_000, "é" * 9_000, prose(3, 5000), "x", ""]
+    for text in texts:
+        data = np.frombuffer(text.encode(), np.uint8)
+        ends = chunk_dedup.boundaries(data)
+        sizes = np.diff(ends)
+        assert ends[0] == 0 and ends[-1] == len(data) and (sizes <= chunk_dedup.LONGEST + 3).all() and len(sizes) <= len(data) / 8 + 2
+        assert "".join(bytes(data[a:b]).decode() for a, b in zip(ends, ends[1:])) == text
+
+
+def test_large_insertion_is_cut_into_leaves():
+    encoding = token_counts.rank_encoding(tokenizer_file("byte_bpe_50k.tiktoken"))
+    text, long = prose(1, 2000), f" {prose(2, 30_000)}"
+    chars, sums = token_counts.build_tree(text, encoding)
+    text, _ = token_counts.apply_edit(text, chars, sums, 5000, 5000, long, encoding)
+    for at in (5100, 90_000, 5000 + len(long), 100, 60_000):
+        text, encoded = token_counts.apply_edit(text, chars, sums, at, at + 1, "Q w", encoding)
+        assert encoded < 4 * token_counts.SEGMENT
+        assert sums[1] == len(encoding.encode_ordinary(text)) and sum(chars) == len(text)
+
+
 def test_counts_follow_edits():
     encoding = token_counts.rank_encoding(tokenizer_file("byte_bpe_50k.tiktoken"))
     pick = random.Random(3)
