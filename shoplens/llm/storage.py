@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from shoplens.session import shared_dir
 
-# Folders written since the innermost settle() began; outside of one nothing is noted.
-_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+# Tables stored since the innermost settle() began, with their folders; outside of one nothing is noted.
+_written: ContextVar[list[tuple[DataFrame, str]] | None] = ContextVar("written", default=None)
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -22,10 +22,11 @@ def stored(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/shoplens/llm/{uuid.uuid4().hex}"
-    if (noted := _written.get()) is not None:
-        noted.append(path)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    if (noted := _written.get()) is not None:
+        noted.append((table, path))
+    return table
 
 
 def settle(make: Callable[..., DataFrame], *args) -> DataFrame:
@@ -36,9 +37,13 @@ def settle(make: Callable[..., DataFrame], *args) -> DataFrame:
         own = _written.get()
     finally:
         _written.reset(outer)
-    kept = stored(result)
+    around = _written.get() or []
+    if kept := [x for x in own if x[0] is result]:
+        around += kept
+    elif not any(table is result for table, _ in around):
+        result = stored(result)
     spark = result.sparkSession
-    for path in own:
+    for path in (path for table, path in own if table is not result):
         folder = spark._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-    return kept
+    return result
