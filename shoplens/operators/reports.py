@@ -17,6 +17,7 @@ from shoplens.functions.expressions import (
     ci_equals, ci_in, in_period, money, month_start, period_start, ratio, sales_sums,
     squash, with_profit,
 )
+from shoplens.operators.facts import orders_with_warehouse, product_dim, unique_rows
 
 REPORT_COLUMNS = ("revenue", "quantity", "profit", "margin")
 
@@ -143,6 +144,25 @@ def compare_segments(fact: DataFrame, in_a: Column, in_b: Column,
                .withColumn("ratio", ratio("revenue_b", "revenue_a")))
 
 
+def discount_report(t) -> DataFrame:
+    """List price, discount given and net sales per category and the discount written on the line.
+
+    Lines without a net amount are left out; those without a discount form a group apart from 0.
+    Net sales are as recorded, so the discount given may differ from the percentage.
+    """
+    columns = ["id", "order_id", "product_id", "discount", "qty", "price_unit", "price_subtotal"]
+    lines = unique_rows(t.pos_order_line.where("price_subtotal is not null"), columns)
+    sold = (lines.join(orders_with_warehouse(t.pos_order, t.stock_warehouse), "order_id")
+            .join(product_dim(t.product_product, t.product_template, t.product_category), "product_id"))
+    sums = sold.groupBy("categ_id", "category", "discount").agg(
+        F.count("*").alias("lines"), money(F.sum("qty")).alias("quantity"),
+        F.sum(F.col("qty") * F.col("price_unit")).cast("decimal(38,8)").alias("gross_sales"),
+        money(F.sum("price_subtotal")).alias("net_sales"))
+    # At 38 digits the difference would lose its last decimal places.
+    given = F.col("gross_sales").cast("decimal(36,8)") - F.col("net_sales")
+    return sums.withColumn("discount_given", given.cast("decimal(38,8)"))
+
+
 def _ranked(per_item: DataFrame, measure: str, ascending: bool, n: int, key: str) -> DataFrame:
     order = F.col(measure).asc() if ascending else F.col(measure).desc()
     top = per_item.orderBy(order, F.col(key).asc()).limit(n)

@@ -105,6 +105,18 @@ def compare_segments(spark: SparkSession, root: str, year_a: int = 2023, year_b:
     return r.compare_segments(_fact(spark, root), in_period("date_order", year_a), in_period("date_order", year_b))
 
 
+def compare_warehouses(spark: SparkSession, root: str, a: str = "North Depot", b: str = "Harbor Store",
+                       first: int | str = "2023-10-15", last: int | str = "2024-03-14") -> DataFrame:
+    """Revenue of two warehouses per category between two days, both included, with difference and ratio."""
+    sold = _fact(spark, root).where(in_period("date_order", first, last))
+    return r.compare_segments(sold, ci_equals("warehouse", a), ci_equals("warehouse", b), ["categ_id", "category"])
+
+
+def discount_report(spark: SparkSession, root: str) -> DataFrame:
+    """Gross sales, discount given and net sales per category and discount rate."""
+    return r.discount_report(RetailTables(spark, root))
+
+
 def rank_top_n(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The best-selling variants by revenue."""
     return r.rank_top_n(_fact(spark, root), n)
@@ -219,6 +231,25 @@ SELECT *, CAST(revenue_b - revenue_a AS DECIMAL(28,4)) AS difference,
        CASE WHEN revenue_a = 0 THEN NULL ELSE CAST(revenue_b AS DOUBLE) / CAST(revenue_a AS DOUBLE) END AS ratio
 FROM seg"""
 
+COMPARE_WAREHOUSES_SQL = f"""
+WITH {SALES_FACT_CTE},
+per AS (
+  SELECT categ_id, category,
+    CAST(COALESCE(SUM(price_subtotal) FILTER (WHERE lower(warehouse) = 'north depot'), 0) AS DECIMAL(28,4)) AS revenue_a,
+    CAST(COALESCE(SUM(price_subtotal) FILTER (WHERE lower(warehouse) = 'harbor store'), 0) AS DECIMAL(28,4)) AS revenue_b
+  FROM fact WHERE CAST(date_order AS DATE) BETWEEN '2023-10-15' AND '2024-03-14' AND lower(warehouse) IN ('north depot', 'harbor store')
+  GROUP BY 1, 2)
+SELECT *, CAST(revenue_b - revenue_a AS DECIMAL(28,4)) AS difference,
+       CASE WHEN revenue_a <> 0 THEN CAST(revenue_b AS DOUBLE) / CAST(revenue_a AS DOUBLE) END AS ratio
+FROM per"""
+
+DISCOUNT_REPORT_SQL = f"""
+WITH {SALES_FACT_CTE}
+SELECT f.categ_id, f.category, l.discount, COUNT(*) AS lines, CAST(SUM(f.qty) AS DECIMAL(28,4)) AS quantity,
+       CAST(SUM(f.qty * f.price_unit) AS DECIMAL(38,8)) AS gross_sales, CAST(SUM(f.price_subtotal) AS DECIMAL(28,4)) AS net_sales,
+       CAST(SUM(f.qty * f.price_unit) - SUM(f.price_subtotal) AS DECIMAL(38,8)) AS discount_given
+FROM fact f JOIN lines l ON l.id = f.line_id WHERE f.price_subtotal IS NOT NULL GROUP BY 1, 2, 3"""
+
 RANK_TOP_N_SQL = f"""
 WITH {SALES_FACT_CTE},
 per AS (SELECT product_id, CAST(SUM(price_subtotal) AS DECIMAL(28,4)) AS revenue FROM fact GROUP BY 1)
