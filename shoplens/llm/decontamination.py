@@ -11,8 +11,6 @@ from shoplens.llm.storage import stored
 
 WINDOW = 10
 SHINGLE = 5
-# Benchmark windows that are broadcast at once, in bytes of text; more are joined in blocks.
-BLOCK_BYTES = 16_000_000
 ROW = ["doc_id", "version"]
 
 
@@ -36,17 +34,44 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     return items.select("item_id", F.explode(F.transform(starts, lambda i: F.slice("words", i, size))).alias("window")).distinct()
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("version"), "text")
+
+
 def _document_shingles(docs: DataFrame, width: int) -> DataFrame:
-    texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("version"), words(F.col("text")).alias("words"))
-    positions = texts.select(*ROW, "words", F.posexplode("words").alias("at", "word"))
-    return positions.where(F.col("at") <= F.size("words") - width).withColumn("shingle", _shingle(F.col("at"), width))
+    positions = _texts(docs).withColumn("words", words(F.col("text"))).select(*ROW, "words", F.posexplode("words").alias("at", "word"))
+    fitting = positions.where(F.col("at") <= F.size("words") - width)
+    return fitting.select(*ROW, "at", F.size("words").alias("n_words"), _shingle(F.col("at"), width).alias("shingle"))
+
 
+def _candidates(docs: DataFrame, windows: DataFrame, width: int) -> DataFrame | None:
+    """Places (doc_id, version, id, start) where a document has the rarest shingle of a window; None without windows.
 
-def _blocks(table: DataFrame, size: Column) -> list[DataFrame]:
-    """``table`` in parts of about ``BLOCK_BYTES``, each small enough to broadcast."""
-    total = table.agg(F.sum(size)).first()[0] or 0
-    n = total // BLOCK_BYTES + 1
-    return [table.where(F.pmod(F.xxhash64("window"), F.lit(n)) == i) for i in range(n)] if n > 1 else [table]
+    Only hashes meet the documents' words: eight bytes for each word of the benchmark. Spark broadcasts
+    them while they are small and shuffles both sides beyond that, so documents are read twice at any size.
+    """
+    fits = F.size("window") >= width if width == SHINGLE else F.size("window") == width
+    shingles = stored(
+        windows.where(fits)
+        .select("id", F.size("window").alias("size"), F.col("window").alias("words"), F.posexplode("window").alias("offset", "_word"))
+        .where(F.col("offset") <= F.col("size") - width)
+        .select("id", "size", "offset", _shingle(F.col("offset"), width).alias("shingle"))
+    )
+    if shingles.isEmpty():
+        return None
+    in_documents = _document_shingles(docs, width)
+    counts = in_documents.join(stored(shingles.select("shingle").distinct()), "shingle").groupBy("shingle").count()
+    rarest = F.min(F.struct("count", "shingle", "offset"))
+    # A window with a shingle that no document has occurs nowhere.
+    prefix = stored(
+        shingles.join(counts, "shingle", "left")
+        .withColumn("count", F.coalesce("count", F.lit(0)))
+        .groupBy("id", "size").agg(rarest.alias("rarest")).where("rarest.count > 0")
+        .select("id", "size", "rarest.shingle", "rarest.offset")
+    )
+    start = F.col("at") - F.col("offset")
+    places = in_documents.join(prefix, "shingle").where((start >= 0) & (start + F.col("size") <= F.col("n_words")))
+    return places.select(*ROW, "id", "size", start.alias("start"))
 
 
 def find_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
@@ -56,35 +81,19 @@ def find_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
     the one that is rarest in the documents. The window's place then follows from the
     shingle's, must lie within the text, and is compared word by word.
     """
-    windows = windows.select("window").distinct()
-    found = []
-    for width in range(1, SHINGLE + 1):
-        fits = F.size("window") >= width if width == SHINGLE else F.size("window") == width
-        sized = stored(
-            windows.where(fits)
-            .select("window", F.col("window").alias("words"), F.posexplode("window").alias("offset", "_word"))
-            .where(F.col("offset") <= F.size("words") - width)
-            .select("window", "offset", _shingle(F.col("offset"), width).alias("shingle"))
-        )
-        text_bytes = F.octet_length(F.array_join("window", " ")) + 16
-        for part in _blocks(sized, text_bytes) if not sized.isEmpty() else []:
-            shingles = _document_shingles(docs, width)
-            counts = shingles.join(F.broadcast(part.select("shingle").distinct()), "shingle").groupBy("shingle").count()
-            rarest = F.min(F.struct("count", "shingle", "offset"))
-            # A window with a shingle that no document has occurs nowhere.
-            prefix = stored(
-                part.join(counts, "shingle", "left")
-                .withColumn("count", F.coalesce("count", F.lit(0)))
-                .groupBy("window").agg(rarest.alias("rarest")).where("rarest.count > 0")
-                .select("window", "rarest.shingle", "rarest.offset")
-            )
-            start, size = F.col("at") - F.col("offset"), F.size("window")
-            hits = shingles.join(F.broadcast(prefix), "shingle").where(
-                (start >= 0) & (start + size <= F.size("words")) & (F.slice("words", F.greatest(start + 1, F.lit(1)), size) == F.col("window"))
-            )
-            found.append(hits.select(*ROW, start.alias("start"), (start + size).alias("stop"), "window"))
-    empty = docs.select("doc_id", F.lit(0).cast("long").alias("version"), F.lit(0).alias("start"), F.lit(0).alias("stop"), F.array(F.lit("")).alias("window"))
-    return reduce(DataFrame.unionByName, found) if found else empty.where(F.lit(False))
+    windows = stored(windows.select("window").distinct().withColumn("id", F.monotonically_increasing_id()))
+    found = [places for width in range(1, SHINGLE + 1) if (places := _candidates(docs, windows, width)) is not None]
+    if not found:
+        empty = docs.select("doc_id", F.lit(0).cast("long").alias("version"), F.lit(0).alias("start"), F.lit(0).alias("stop"), F.array(F.lit("")).alias("window"))
+        return empty.where(F.lit(False))
+    places = stored(reduce(DataFrame.unionByName, found).distinct())
+    held = places.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "id", "size", "start")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))
+    # Only texts with a candidate are cut into words again.
+    texts = _texts(docs).join(stored(held.select("_id", "_version").distinct()), same, "left_semi").select(*ROW, words(F.col("text")).alias("words"))
+    passages = texts.join(held, same).select(*ROW, "id", "start", (F.col("start") + F.col("size")).alias("stop"),
+                                             F.slice("words", F.col("start") + 1, F.col("size")).alias("passage"))
+    return passages.join(windows, "id").where("passage = window").select(*ROW, "start", "stop", "window")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -68,7 +68,16 @@ def test_shards_share_keys_evenly_and_move_little(spark):
     assert {r["doc_id"]: r["n"] for r in placed} == {None: 10, **dict.fromkeys(range(7), 1)}
 
 
-def test_contamination_equals_a_scan_of_every_position(spark, texts):
+@pytest.fixture(params=["10MB", "-1"])
+def broadcast_limit(spark, request):
+    """With the limit at -1 Spark shuffles every join, as it does for a benchmark too large to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_contamination_equals_a_scan_of_every_position(spark, texts, broadcast_limit):
     items = [(1, texts[5]), (2, "ONE  two!"), (10, prose(5, 200)[300:420]), (3, None), (4, "..."), (None, "x"), (5, "É é É")]
     texts = [*texts, "É é é", "É, é; É", "oneone two one two one"]
     found = decontamination.find_contamination(table(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
