@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -11,81 +11,135 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.llm.hashing import prefix_sums, span_hashes
+from shoplens.llm.hashing import mix, prefix_sums, span_hashes
 from shoplens.llm.storage import stored
 from shoplens.llm.suffix_array import suffix_array
 
 LENGTH = 50
 # Each string belongs to the least hash of its substrings of this many bytes, its anchor.
 ANCHOR = 24
-# Bytes that one suffix array sorts, at most twice as many. The segments of an anchor that has
+# Substrings of that size within a string.
+INSIDE = LENGTH - ANCHOR + 1
+# A string has at least this many bytes on one side of its anchor.
+SIDE = (LENGTH - ANCHOR) // 2
+# Bits of the hash of each side, which a segment's key holds below the hash of its anchor.
+SIDE_BITS = 12
+# Bytes that are compared at once, at most twice as many. The segments of an anchor that has
 # more are compared string by string, in as many tasks as needed.
 BLOCK = 1_000_000
+# Anchors share a suffix array until it has this many bytes: small ones stay in the processor's cache.
+SORTED = 20_000
+
+
+def _least_inside(values: np.ndarray) -> np.ndarray:
+    """The least of each ``INSIDE`` consecutive values."""
+    width = 1
+    while 2 * width <= INSIDE:
+        values = np.minimum(values[:-width], values[width:])
+        width *= 2
+    return np.minimum(values[: len(values) - (INSIDE - width)], values[INSIDE - width :])
 
 
 def segments(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, start, stop and hash of each run of 50-byte strings with the same anchor.
+    """Key, start, stop and hash of each run of 50-byte strings with the same anchor.
 
     Equal strings have equal anchors wherever they stand, so only segments with the same
-    anchor can share one.
+    anchor can share one. They also share the ``SIDE`` bytes before or behind the anchor. The
+    key holds hashes of the anchor and of both sides; a side that the segment doesn't have is 0,
+    and both are 0 if the anchor stands in the segment more than once.
     """
     if len(data) < LENGTH:
         none = np.empty(0, np.int64)
         return none, none, none, none
     sums = prefix_sums(data)
     at = np.arange(len(data) - ANCHOR + 1)
-    least = span_hashes(sums, at, at + ANCHOR)
-    width, inside = 1, LENGTH - ANCHOR + 1
-    while 2 * width <= inside:
-        least = np.minimum(least[:-width], least[width:])
-        width *= 2
-    least = np.minimum(least[: len(least) - (inside - width)], least[inside - width :])
-    starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    stops = np.concatenate([starts[1:], [len(least)]]) + LENGTH - 1
-    return least[starts].view(np.int64), starts, stops, span_hashes(sums, starts, stops).view(np.int64)
+    # The last six bits tell where an anchor stands; turned round, they find the other end of a tie.
+    hashes = span_hashes(sums, at, at + ANCHOR) & ~np.uint64(63)
+    place = (at & 63).astype(np.uint64)
+    least = _least_inside(hashes | place)
+    tied = (least ^ np.uint64(63)) != _least_inside(hashes | (place ^ np.uint64(63)))
+    anchor = least >> np.uint64(6)
+    starts = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
+    ends = np.concatenate([starts[1:], [len(least)]])
+    stops = ends + LENGTH - 1
+    once = (ends - starts <= INSIDE) & (least[starts] == least[ends - 1]) & ~np.logical_or.reduceat(tied, starts)
+    found = starts + (((least[starts] & np.uint64(63)).astype(np.int64) - starts) & 63)
+    key = mix(anchor[starts]) >> np.uint64(2 * SIDE_BITS)
+    for first, last in ((found - SIDE, found), (found + ANCHOR, found + ANCHOR + SIDE)):
+        inside = np.flatnonzero(once & (first >= starts) & (last <= stops))
+        side = np.zeros(len(starts), np.uint64)
+        side[inside] = span_hashes(sums, first[inside], last[inside]) % np.uint64(2**SIDE_BITS - 1) + np.uint64(1)
+        key = key << np.uint64(SIDE_BITS) | side
+    return key.view(np.int64), starts, stops, span_hashes(sums, starts, stops).view(np.int64)
 
 
 def segment_table(docs: DataFrame) -> DataFrame:
-    """The segments of every document: anchor, digest, doc_id, start and size."""
+    """The segments of every document: key, digest, doc_id, start and size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 found = [segments(np.frombuffer(x, np.uint8)) for x in part.column("text").cast(pa.binary()).to_pylist()]
-                anchor, start, stop, digest = (np.concatenate(x) for x in zip(*found, strict=True))
+                key, start, stop, digest = (np.concatenate(x) for x in zip(*found, strict=True))
                 row = pa.array(np.repeat(np.arange(part.num_rows), [len(x[0]) for x in found]))
-                columns = [anchor, digest, part.column("doc_id").take(row), start.astype(np.int32), (stop - start).astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["anchor", "digest", "doc_id", "start", "size"])
+                columns = [key, digest, part.column("doc_id").take(row), start.astype(np.int32), (stop - start).astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "digest", "doc_id", "start", "size"])
 
     rows = docs.where("text is not null and doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(run, "anchor long, digest long, doc_id long, start int, size int")
+    return rows.mapInArrow(run, "key long, digest long, doc_id long, start int, size int")
+
+
+def _in_several(groups: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """For each row, whether its group has rows of several documents."""
+    order = np.argsort(groups)
+    groups, docs = groups[order], docs[order]
+    new = np.concatenate([[True], groups[1:] != groups[:-1]])
+    at = np.flatnonzero(new)
+    found = np.empty(len(order), bool)
+    found[order] = (np.minimum.reduceat(docs, at) != np.maximum.reduceat(docs, at))[np.cumsum(new) - 1]
+    return found
+
+
+def may_share(key: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Which segments may share a string with a different document's, by anchor and sides."""
+    if not len(key):
+        return np.empty(0, bool)
+    side = 2**SIDE_BITS - 1
+    before, behind, anchor = key >> SIDE_BITS & side, key & side, key >> 2 * SIDE_BITS
+    found = (before > 0) & _in_several(key >> SIDE_BITS, docs)
+    found |= (behind > 0) & _in_several(anchor << SIDE_BITS | behind, docs)
+    # Where an anchor repeats within a segment, its sides say nothing about the others.
+    repeated = anchor[(before == 0) & (behind == 0)]
+    return found | np.isin(anchor, repeated) if len(repeated) else found
 
 
 def shared_segments(table: DataFrame) -> DataFrame:
-    """Segments of anchors that several documents have; ``first`` is whether no earlier
-    document has the same segment, ``alone`` whether the anchor has no other segment."""
+    """Segments that may have a string of another document; ``first`` is whether no earlier
+    document has the same segment."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches, schema)
         if not rows.num_rows:
             return
-        anchor, digest, doc = (rows.column(c).to_numpy() for c in ("anchor", "digest", "doc_id"))
-        order = np.lexsort((doc, digest, anchor))
-        anchor, digest, doc = anchor[order], digest[order], doc[order]
-        new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])
-        new_digest = new_anchor | np.concatenate([[True], digest[1:] != digest[:-1]])
-        at = np.flatnonzero(new_anchor)
-        several = np.minimum.reduceat(doc, at) != np.maximum.reduceat(doc, at)
-        alone = np.add.reduceat(new_digest.astype(np.int64), at) == 1
-        of = np.cumsum(new_anchor) - 1
-        first = doc == doc[np.flatnonzero(new_digest)][np.cumsum(new_digest) - 1]
-        # A first segment without others at its anchor stays: nothing is left to ask.
-        useful = several[of] & ~(first & alone[of])
-        kept = rows.take(pa.array(order[useful])).append_column("first", pa.array(first[useful]))
+        key, digest, doc = (rows.column(c).to_numpy() for c in ("key", "digest", "doc_id"))
+        anchor = key >> 2 * SIDE_BITS
+        # Segments whose anchor no other document has are most of them.
+        several = np.flatnonzero(_in_several(anchor, doc))
+        order = several[np.lexsort((doc[several], digest[several], anchor[several]))]
+        if not len(order):
+            return
+        key, anchor, digest, doc = key[order], anchor[order], digest[order], doc[order]
+        new = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (digest[1:] != digest[:-1])])
+        first = doc == doc[np.flatnonzero(new)][np.cumsum(new) - 1]
+        useful = ~first
+        useful[first] = may_share(key[first], doc[first])
+        kept = rows.take(pa.array(order[useful])).select(["digest", "doc_id", "start", "size"])
+        kept = kept.add_column(0, "anchor", pa.array(anchor[useful])).append_column("first", pa.array(first[useful]))
         yield from kept.to_batches(max_chunksize=100_000)
 
-    schema = pa.schema([("anchor", pa.int64()), ("digest", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()), ("size", pa.int32())])
-    return table.repartition("anchor").mapInArrow(run, "anchor long, digest long, doc_id long, start int, size int, first boolean")
+    schema = pa.schema([("key", pa.int64()), ("digest", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()), ("size", pa.int32())])
+    dealt = table.repartition(F.shiftright("key", 2 * SIDE_BITS))
+    return dealt.mapInArrow(run, "anchor long, digest long, doc_id long, start int, size int, first boolean")
 
 
 def string_hashes(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -98,16 +152,15 @@ def string_hashes(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarr
     return owner[at], at - (ends - sizes)[owner[at]], span_hashes(prefix_sums(data), at, at + length)
 
 
-def with_common_string(texts: list[bytes], docs: np.ndarray) -> np.ndarray:
-    """Which texts have a 50-byte string that a text of another document has, by hash."""
-    owner, _, hashes = string_hashes(texts, LENGTH)
-    order = np.argsort(hashes)
-    owner, hashes = owner[order], hashes[order]
-    groups = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-    common = np.minimum.reduceat(docs[owner], groups) != np.maximum.reduceat(docs[owner], groups)
-    found = np.zeros(len(texts), bool)
-    found[owner[np.repeat(common, np.diff([*groups, len(owner)]))]] = True
-    return found
+def shared_runs(texts: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of 50-byte strings that a text of another document has, by hash: text's index, start and stop."""
+    owner, at, hashes = string_hashes(texts, LENGTH)
+    found = np.flatnonzero(_in_several(hashes, docs[owner]))
+    owner, at = owner[found], at[found]
+    breaks = np.flatnonzero((owner[1:] != owner[:-1]) | (at[1:] != at[:-1] + 1)) + 1
+    first = np.concatenate([[0], breaks])[: len(found)]
+    last = np.concatenate([breaks - 1, [len(found) - 1]])[: len(found)]
+    return owner[first], at[first], at[last] + LENGTH
 
 
 def covered_starts(texts: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
@@ -137,6 +190,28 @@ def covered_starts(texts: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
     return [x - begin for x, begin in zip(np.split(found, np.searchsorted(found, begins[1:])), begins, strict=True)]
 
 
+def covered_spans(groups: Iterable[dict[bytes, int]]) -> dict[bytes, list[tuple[int, int]]]:
+    """Start and size of the parts of each text that another text of its group, with a smaller document, has."""
+    spans: dict[bytes, list[tuple[int, int]]] = {}
+    some: dict[bytes, int] = {}
+    size = 0
+
+    def sort() -> None:
+        for text, found in zip(some, covered_starts(list(some), np.array(list(some.values()))), strict=True):
+            runs = np.split(found, np.flatnonzero(np.diff(found) != 1) + 1) if len(found) else []
+            spans[text] = [(int(run[0]), len(run) + LENGTH - 1) for run in runs]
+
+    for group in groups:
+        some |= group
+        size += sum(map(len, group))
+        if size > SORTED:
+            sort()
+            some, size = {}, 0
+    if some:
+        sort()
+    return spans
+
+
 def compare_segments(variants: DataFrame) -> DataFrame:
     """Spans (doc_id, start, size) of ``variants`` (anchor, doc_id, start, part) that earlier ones have."""
 
@@ -155,15 +230,19 @@ def compare_segments(variants: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in blocks(batches):
-            _, docs, starts, texts = zip(*rows, strict=True)
-            likely = np.flatnonzero(with_common_string(texts, np.array(docs)))
-            if not len(likely):
-                continue
-            docs, starts, texts = ([column[i] for i in likely] for column in (docs, starts, texts))
+            anchors, docs, starts, texts = zip(*rows, strict=True)
+            runs = zip(*(x.tolist() for x in shared_runs(texts, np.array(docs))), strict=True)
+            found = [(anchors[i], docs[i], starts[i] + first, texts[i][first:last]) for i, first, last in runs]
+            # Equal runs are sorted once, for the first document that has them; those of later ones are covered.
+            least: dict[int, dict[bytes, int]] = {}
+            for anchor, doc, _, text in found:
+                group = least.setdefault(anchor, {})
+                group[text] = min(doc, group.get(text, doc))
+            covered = covered_spans(least.values())
             spans = []
-            for doc, start, found in zip(docs, starts, covered_starts(texts, np.array(docs)), strict=True):
-                for run in np.split(found, np.flatnonzero(np.diff(found) != 1) + 1) if len(found) else []:
-                    spans.append((doc, start + int(run[0]), len(run) + LENGTH - 1))
+            for anchor, doc, start, text in found:
+                for at, size in [(0, len(text))] if doc > least[anchor][text] else covered[text]:
+                    spans.append((doc, start + at, size))
             if spans:
                 columns = (pa.array(x, kind) for x, kind in zip(zip(*spans, strict=True), (pa.int64(), pa.int32(), pa.int32()), strict=True))
                 yield pa.RecordBatch.from_arrays(list(columns), ["doc_id", "start", "size"])

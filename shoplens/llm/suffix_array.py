@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
 
+import numpy as np
 
-def suffix_array(text: Sequence[int]) -> list[int]:
+
+def suffix_array(text: bytes) -> list[int]:
     """Starts of all suffixes of ``text`` in ascending order; a suffix sorts before its extensions.
 
     The first part groups suffixes by their longest Lyndon prefix. It starts from groups by
@@ -16,21 +17,38 @@ def suffix_array(text: Sequence[int]) -> list[int]:
     whose prefix ends where it starts take the next places of their groups.
     """
     n = len(text)
-    order = sorted(range(n), key=text.__getitem__)
-    place, start, size = [0] * n, [0] * n, [0] * (n + 1)
-    first = 0
-    for at, i in enumerate(order):
-        if at and text[i] != text[order[at - 1]]:
-            first = at
-        place[i], start[i] = at, first
-        size[first] += 1
+    symbols = np.frombuffer(text, np.uint8)
+    counts = np.bincount(symbols, minlength=256)
+    firsts = np.cumsum(counts) - counts
+    by_symbol = np.argsort(symbols, kind="stable")
+    places = np.empty(n, np.int64)
+    places[by_symbol] = np.arange(n)
+    sizes = np.zeros(n + 1, np.int64)
+    sizes[firsts[counts > 0]] = counts[counts > 0]
+    order, place, start, size = by_symbol.tolist(), places.tolist(), firsts[symbols].tolist(), sizes.tolist()
     smaller = [-1] * n  # the nearest earlier suffix in a smaller group
 
     end = n - 1
     while end >= 0:
-        group = start[order[end]]
+        i = order[end]
+        group = start[i]
+        if group == end:  # one suffix alone prolongs one other at most
+            p = i - 1
+            while p >= 0 and start[p] > group:
+                p = smaller[p]
+            smaller[i] = p
+            if p >= 0 and size[start[p]] > 1:
+                old = start[p]
+                last = old + size[old] - 1
+                other, at = order[last], place[p]
+                order[at], place[other] = other, at
+                order[last], place[p] = p, last
+                size[old] -= 1
+                start[p], size[last] = last, 1
+            end -= 1
+            continue
         times: dict[int, int] = defaultdict(int)
-        for i in sorted(order[group : end + 1]) if end > group else (order[end],):
+        for i in sorted(order[group : end + 1]):
             p = i - 1
             while p >= 0 and start[p] > group:
                 p = smaller[p]

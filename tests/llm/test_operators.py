@@ -228,6 +228,33 @@ def test_no_task_sorts_all_surroundings_of_a_phrase(spark, monkeypatch):
         assert got[i] == bytes(b for k, b in enumerate(data) if k not in gone)
 
 
+def test_short_common_phrases_are_not_compared(spark, monkeypatch):
+    pick = random.Random(8)
+    phrase, *around = ("".join(pick.choices("abcdefghijklmnop", k=k)) for k in [26] + [60] * 80)
+    texts = [before + phrase + behind for before, behind in zip(around[::2], around[1::2], strict=True)]
+    compared = []
+    compare = substring_dedup.compare_segments
+
+    def watched(variants):
+        compared.append(variants.count())
+        return compare(variants)
+
+    monkeypatch.setattr(substring_dedup, "compare_segments", watched)
+    assert all(r["n_removed"] == 0 for r in substring_dedup.drop_repeated_strings(table(spark, texts)).collect())
+    assert compared == [0]
+
+
+def test_repeated_strings_in_periodic_texts(spark):
+    pick = random.Random(12)
+    parts = ["-" * 70, "ab" * 40, "abc" * 20, "x" * 30, "=-" * 13, "".join(pick.choices("abcdefgh", k=26)) * 3, "".join(pick.choices("abcdefgh", k=45))]
+    texts = ["".join(part[pick.randint(0, 9) :] for part in pick.choices(parts, k=6)) for _ in range(60)]
+    got = {r["doc_id"]: bytes(r["kept"]) for r in substring_dedup.drop_repeated_strings(table(spark, texts)).collect()}
+    seen: dict[str, int] = {}
+    for i, text in enumerate(texts):
+        gone = {k for j in range(len(text) - 49) if seen.setdefault(text[j : j + 50], i) < i for k in range(j, j + 50)}
+        assert got[i] == "".join(c for k, c in enumerate(text) if k not in gone).encode()
+
+
 def test_quality_measures_and_verdicts(spark, texts):
     assert quality.text_measures("a b c d e\n#1 x\n#1 x\n\na b c d e")[:5] == (14, 16, 2, 2, 10)
     junk = " ".join(w + "$$$" for w in prose(9, 150).split())
