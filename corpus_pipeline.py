@@ -48,9 +48,9 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents with their token ids."""
-    found = sentencepieces.encode_pieces(docs, jobs.tokenizer_file("piece_bpe_32k.model"), decode=False)
-    return found.select(*docs.columns, "ids", F.size("ids").cast("long").alias("n_tokens"))
+    """Documents with their token ids and the text that these decode to."""
+    found = sentencepieces.encode_pieces(docs, jobs.tokenizer_file("piece_bpe_32k.model"))
+    return found.select(*docs.columns, "ids", F.size("ids").cast("long").alias("n_tokens"), "decoded")
 
 
 STAGES = [

@@ -26,7 +26,7 @@ class ChunkTable:
     Pieces have the white-space marker at their start only, so no merge joins two marked
     words and each can be segmented alone. Texts of a model with other pieces, or without a
     marker at their start, are segmented whole. Words are kept without their first marker,
-    ids as the bytes of 32-bit integers.
+    ids as the bytes of 32-bit integers, and decoded texts where they differ from the word.
     """
 
     def __init__(self, model: bytes, decodes: bool = True) -> None:
@@ -60,7 +60,10 @@ class ChunkTable:
             self.ids[word] = array("i", ids).tobytes()
             self.size += 200 + 2 * len(word) + 4 * len(ids)
         if self.decodes:
-            self.texts.update(zip(missing, [f" {text}" for text in self.model.decode(found)], strict=True))
+            for word, text in zip(missing, self.model.decode(found), strict=True):
+                if text != word:
+                    self.texts[word] = text
+                    self.size += 200 + 2 * len(text)
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[str]]:
         """All ids of each text, and what they decode to, if the table ``decodes``."""
@@ -72,7 +75,8 @@ class ChunkTable:
         ids = [np.frombuffer(b"".join(map(self.ids.__getitem__, words)), np.int32) for words in cut]
         if not self.decodes:
             return ids, []
-        return ids, ["".join(map(self.texts.__getitem__, words))[1:] for words in cut]
+        changed = self.texts
+        return ids, [" ".join(words if changed.keys().isdisjoint(words) else [changed.get(x, x) for x in words]) for words in cut]
 
 
 def encode_pieces(docs: DataFrame, model: bytes, decode: bool = True) -> DataFrame:

@@ -29,6 +29,7 @@ def test_keeps_one_of_each_clean_text(spark, scratch_dir):
     found = run(spark, scratch_dir, rows).collect()
     assert sorted((x.doc_id is None, x.doc_id or 0) for x in found) == [*((False, i) for i in range(8)), (True, 0), (True, 0)]
     assert {x.text for x in found} == {*texts, prose(50), prose(51)} and all(x.n_tokens == len(x.ids) > 0 for x in found)
+    assert all(x.decoded == x.text for x in found)
 
 
 def test_no_documents(spark, scratch_dir):
