@@ -69,6 +69,10 @@ def measure(text: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([text_measures(x) for x in text], columns=list(MEASURES), dtype="int64")
 
 
+# Else Spark runs it once more for each filter on its results, in Python workers of their own.
+measure = measure.asNondeterministic()
+
+
 def _base_failed() -> Column:
     return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 

@@ -21,6 +21,7 @@ from shoplens.llm import (
     token_counts,
 )
 from shoplens.llm.jobs import tokenizer_file
+from shoplens.llm.storage import stored
 from shoplens.llm.suffix_array import suffix_array
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, kept string, shard string"
@@ -37,6 +38,10 @@ def table(spark, texts):
     return spark.createDataFrame(rows, COLUMNS)
 
 
+def physical_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture(scope="module")
 def texts() -> list[str | None]:
     shared = prose(1, 60)
@@ -264,6 +269,13 @@ def test_quality_measures_and_verdicts(spark, texts):
     assert got[len(texts)] == (False, False)
 
 
+def test_bounds_measure_each_text_once(spark, texts, monkeypatch):
+    plans = []
+    monkeypatch.setattr(quality, "stored", lambda df: plans.append(physical_plan(df)) or stored(df))
+    quality.judge_quality(table(spark, texts))
+    assert "n_words" in plans[0] and plans[0].count("ArrowEvalPython") == 1
+
+
 def test_much_junk_does_not_raise_the_bounds(spark):
     # Made-up texts; the junk ones have symbols in every word. Source c has one of them 400 times.
     rows = []
