@@ -24,6 +24,8 @@ GROUPS = 128
 PROBES = 50
 # Turns in which those documents first meet one random member of each main component only.
 MEETINGS = 1
+# Bits of the bitmap of ids that have candidates: 8 MB at most, whatever the number of documents.
+ID_BITS = 2**26
 
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 LOWER_VALUES = BYTE_VALUES.copy()
@@ -214,6 +216,21 @@ def link_bands(bands: DataFrame, sets: DataFrame) -> DataFrame:
         probes *= 4
 
 
+def with_ids(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is among the ``members``.
+
+    Most documents have no candidate. A bitmap of hashed ids drops nearly all of them where they
+    are read, so the exact join behind it shuffles few other texts. With far more members than
+    ``ID_BITS`` the bitmap drops less, and the result is the same.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
+    position = F.bitmap_bit_position(bit)
+    held = members.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(position).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (position / 8).cast("int") + 1, 1)), 16, 10).cast("long")
+    likely = (F.bitmap_bucket_number(bit) == F.col("bucket")) & (F.getbit(byte, (position % 8).cast("int")) == 1)
+    return docs.join(F.broadcast(stored(held)), likely, "left_semi").join(members, "doc_id", "left_semi")
+
+
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs``.
 
@@ -234,7 +251,7 @@ def _group(docs: DataFrame) -> DataFrame:
     shared = bands.groupBy("key").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).where("x != y").select("key")
     bands = stored(bands.join(shared, "key").select("key", "doc_id").distinct())
     members = bands.select("doc_id").distinct()
-    sets = stored(_each_text(docs.join(members, "doc_id", "left_semi"), "counts array<int>, shingles array<long>", _points))
+    sets = stored(_each_text(with_ids(docs.select("doc_id", "text"), members), "counts array<int>, shingles array<long>", _points))
     labels = link_bands(bands, sets)
     # Ids that hold several texts join the groups of all of them.
     copies = usable.join(groups.drop("keys"), ["n", "a", "b"]).select(F.col("doc_id").alias("b"), F.col("least").alias("a"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import time
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -332,3 +334,33 @@ def test_near_duplicates_equal_brute_force(spark, texts):
                 component = [low if c == high else c for c in component]
     got = near_duplicates.group_near_duplicates(table(spark, texts)).orderBy("doc_id").collect()
     assert [tuple(r) for r in got] == [(i, len(s), component[i]) for i, s in enumerate(sets)]
+
+
+@pytest.mark.parametrize("bits", [2**26, 2**16, 8])
+def test_only_texts_with_candidates_are_shuffled(spark, monkeypatch, bits):
+    monkeypatch.setattr(near_duplicates, "ID_BITS", bits)
+    ids = [None, *range(-300, 300), 2**40, -(2**62)]
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids] * 2, "doc_id long, text string")
+    members = docs.where("doc_id % 7 = 0").select("doc_id").distinct()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = near_duplicates.with_ids(docs, members)
+        assert "BroadcastHashJoin" in physical_plan(found) and "SortMergeJoin" in physical_plan(found)
+        assert sorted(x.doc_id for x in found.collect()) == sorted(i for i in ids if i is not None and i % 7 == 0 for _ in range(2))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*")}
+
+    before = files()
+    stored(spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count())
+    stop = time.monotonic() + 10  # they are deleted in the background
+    while files() - before and time.monotonic() < stop:
+        time.sleep(0.1)
+    assert not files() - before
