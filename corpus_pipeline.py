@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import decontamination, jobs, line_dedup, near_duplicates, quality, sentencepieces
+from shoplens.llm.batches import BATCH_ROWS, limit_batches
 from shoplens.llm.storage import stored
 from shoplens.session import shared_dir
 
@@ -19,6 +20,7 @@ def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the quality rules."""
+    limit_batches(spark)
     return quality.judge_quality(docs).where("kept").select(docs.columns)
 
 
@@ -32,6 +34,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
     Of rows that repeat an id one stays, and of rows without an id one for each text.
     """
+    limit_batches(spark)
     groups = near_duplicates.group_near_duplicates(docs)
     others = groups.where("doc_id != component_id").select("doc_id")
     docs = docs.join(stored(others), "doc_id", "left_anti").select(docs.columns)
@@ -49,6 +52,7 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with their token ids and the text that these decode to."""
+    limit_batches(spark)
     found = sentencepieces.encode_pieces(docs, jobs.tokenizer_file("piece_bpe_32k.model"))
     return found.select(*docs.columns, "ids", F.size("ids").cast("long").alias("n_tokens"), "decoded")
 
@@ -66,7 +70,11 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply every stage to the documents below ``root``; each result is written and read again."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     folder = f"{shared_dir(spark)}/shoplens/corpus/{uuid.uuid4().hex}"
-    for name, stage in STAGES:
-        stage(spark, docs, root).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    batch_rows = spark.conf.get(BATCH_ROWS)
+    try:
+        for name, stage in STAGES:
+            stage(spark, docs, root).write.parquet(f"{folder}/{name}")
+            docs = spark.read.parquet(f"{folder}/{name}")
+    finally:
+        spark.conf.set(BATCH_ROWS, batch_rows)
     return docs

@@ -5,6 +5,11 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from shoplens.llm import sentencepieces
+from shoplens.llm.batches import BATCH_ROWS, ROWS
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -34,3 +39,22 @@ def test_keeps_one_of_each_clean_text(spark, scratch_dir):
 
 def test_no_documents(spark, scratch_dir):
     assert run(spark, scratch_dir, []).count() == 0
+
+
+def test_hands_python_few_texts_at_once(spark, scratch_dir, monkeypatch):
+    def batch_sizes(docs, model):
+        def run(batches):
+            for batch in batches:
+                sizes = pa.array([[batch.num_rows]] * batch.num_rows, pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], sizes], ["doc_id", "ids"])
+
+        sizes = docs.select("doc_id").mapInArrow(run, "doc_id long, ids array<int>")
+        return docs.join(sizes, "doc_id").withColumn("decoded", F.col("text"))
+
+    monkeypatch.setattr(sentencepieces, "encode_pieces", batch_sizes)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("pieces", corpus_pipeline.pieces)])
+    before = spark.conf.get(BATCH_ROWS)
+    rows = [(i, "text", "en", "site", 4) for i in range(12 * ROWS)]
+    found = run(spark, scratch_dir, rows)
+    assert found.count() == len(rows) and found.agg(F.max(F.col("ids")[0])).first()[0] <= ROWS
+    assert spark.conf.get(BATCH_ROWS) == before
